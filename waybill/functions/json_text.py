@@ -17,8 +17,8 @@ _MARKER_KEY = "waybill: end of text"
 _MARKER = f'{{"{_MARKER_KEY}": "yes"}}'
 _MARKER_FIELD = T.StructField(_MARKER_KEY, T.StringType())
 
-# A number with a fraction or exponent and more digits than a double keeps.
-_LONG_FRACTION = r"[:,\[]\s*-?(?=[0-9.]{17})[0-9]+[.eE]"
+# How deeply nested an object may be and still be cut out of an array by a pattern.
+_DEEPEST_CUT = 16
 
 
 def _enclosed(text: Column, element: T.DataType, marker: str, single_quotes: bool) -> Column:
@@ -61,14 +61,21 @@ def count_objects(text: Column) -> Column:
     return F.get(F.transform(F.array(scan), length), 0)
 
 
-def split_objects(text: Column) -> Column:
-    """The elements of a JSON array, each as JSON text of the same value.
+def _object_pattern(depth: int) -> str:
+    """Matches an object inside valid JSON. No quantifier gives anything back, so matching takes linear time."""
+    nested = f"|{_object_pattern(depth - 1)}" if depth > 1 else ""
+    return r'\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+"' + nested + r")*+\}"
 
-    Splitting as text keeps key order but passes fractions through a double. The rare array with a longer number
-    is split as a variant instead, which holds it as a decimal.
+
+def split_objects(text: Column, length: Column) -> Column:
+    """The objects of an array whose ``length`` is known from ``count_objects``, each as it was written.
+
+    They are cut out of the text, because Spark's parser would respell them and pass fractions through a double.
+    The parser takes over only where an object is nested too deeply to be cut out.
     """
-    as_variants = F.transform(F.try_parse_json(text).cast("array<variant>"), lambda element: F.to_json(element))
-    return F.coalesce(F.when(text.rlike(_LONG_FRACTION), as_variants), F.from_json(text, "array<string>"))
+    cut = F.regexp_extract_all(text, F.lit(rf"\G[\s\[,]*+({_object_pattern(_DEEPEST_CUT)})"), 1)
+    if_complete = F.get(F.filter(F.array(cut), lambda objects: F.array_size(objects) == length), 0)
+    return F.coalesce(if_complete, F.from_json(text, "array<string>"))
 
 
 def swap_quotes(text: Column) -> Column:

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 
 def boundaries_up_to(value: Column, boundaries: Sequence[object], kind: str = "bigint") -> Column:
-    """How many of the ascending ``boundaries``, of SQL type ``kind``, are at or below a value.
+    """How many of the ``boundaries``, of SQL type ``kind``, are at or below a value.
 
     This is a binary search in one array literal, so thousands of boundaries cost a dozen comparisons per row.
     """
-    table = F.from_json(F.lit(json.dumps(list(boundaries), default=datetime.isoformat)), f"array<{kind}>")
+    text = json.dumps(list(boundaries), default=datetime.isoformat)
+    table = F.sort_array(F.from_json(F.lit(text), f"array<{kind}>"))
     steps = F.lit([2**bit for bit in reversed(range(max(len(boundaries), 1).bit_length()))])
 
     def search(target: Column) -> Column:
@@ -24,5 +25,6 @@ def boundaries_up_to(value: Column, boundaries: Sequence[object], kind: str = "b
 
         return F.aggregate(steps, F.lit(0), advance)
 
-    # Binding the value to a lambda argument evaluates it once instead of at every step.
-    return F.transform(F.array(value), search)[0]
+    # Binding the value to a lambda argument evaluates it once instead of at every step. Declaring the result
+    # non-null lets the optimizer answer null tests on it without searching.
+    return F.coalesce(F.transform(F.array(value), search)[0], F.lit(0))

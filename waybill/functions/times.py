@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 # The end of validity that marks a dimension row as current.
 END_OF_TIME = datetime(2099, 12, 31)
 
-_EPOCH = datetime(1970, 1, 1)
-
 
 def instant(value: datetime) -> Column:
     """A literal time without a zone."""
@@ -58,11 +56,6 @@ def minutes_between(start: Column, end: Column) -> Column:
     return micros_between(start, end) / 60_000_000
 
 
-def epoch_micros(moment: Column) -> Column:
-    """Microseconds since 1970-01-01 00:00."""
-    return micros_between(instant(_EPOCH), moment)
-
-
 def format_seconds(moment: Column) -> Column:
     """The time as ``yyyy-MM-dd HH:mm:ss``; the fraction is cut off."""
     return F.substring_index(moment.cast("string"), ".", 1)

@@ -32,7 +32,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a scan or checkpoint for broadcast if it is measured to fit; otherwise the join shuffles it."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
 
 
 def join_lookup(

@@ -19,8 +19,15 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
 
 
 def spread(scan: DataFrame, unique_column: str) -> DataFrame:
-    """Deal a small scan out to all cores before costly work on each row. Large scans and streams stay as they are."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() > cores:
+    """Deal out a scan that would keep at most half of the cores busy, before costly work on each row.
+
+    Larger scans and streams stay as they are.
+    """
+    if scan.isStreaming:
         return scan
-    return scan.repartition(cores, unique_column)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    busy = scan.rdd.getNumPartitions()
+    if cores / 2 < busy <= cores * 2:
+        # A Parquet row group cannot be split, so many of these partitions may be empty.
+        busy = scan.select(F.spark_partition_id()).distinct().count()
+    return scan if busy > cores / 2 else scan.repartition(cores, unique_column)

@@ -5,19 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from waybill.operators.running import number_rows
+
 _DIRECTIONS = {"asc": F.asc, "desc": F.desc}
 
+# Up to this position, a page is cut from the first rows of each task. Beyond it those would swamp the merging task.
+_LAST_SHALLOW_ROW = 10_000
+
 
 def sorted_page(rows: DataFrame, sort_field: str, direction: str, tie_key: str, limit: int, offset: int) -> DataFrame:
     """The ``limit`` rows after the first ``offset``, with their ``row_no`` in the whole order.
 
-    The unique ``tie_key`` makes the order total, so consecutive pages neither share nor skip a row. The table is
-    not sorted: every task keeps only its first ``offset + limit`` rows.
+    The unique ``tie_key``, in the same direction, makes the order total, so consecutive pages neither share nor
+    skip a row. An early page needs no shuffle of the table; for a late one all rows are numbered.
     """
     if direction not in _DIRECTIONS:
         raise ValueError(f"direction must be one of {list(_DIRECTIONS)}, not {direction!r}")
-    order = [_DIRECTIONS[direction](sort_field), F.asc(tie_key)]
-    page = rows.orderBy(*order).offset(offset).limit(limit)
-    # The window runs over the one page.
-    row_no = F.row_number().over(Window.orderBy(*order)).cast("bigint") + offset
+    fields = list(dict.fromkeys([sort_field, tie_key]))
+    if offset + limit > _LAST_SHALLOW_ROW:
+        row_no = F.col("_place") if direction == "asc" else rows.count() + 1 - F.col("_place")
+        page = number_rows(rows, fields, "_place").where(row_no.between(offset + 1, offset + limit))
+    else:
+        order = [_DIRECTIONS[direction](field) for field in fields]
+        page = rows.orderBy(*order).offset(offset).limit(limit)
+        # The window runs over the one page.
+        row_no = F.row_number().over(Window.orderBy(*order)).cast("bigint") + offset
     return page.select(row_no.alias("row_no"), *rows.columns)

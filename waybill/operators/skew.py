@@ -7,13 +7,13 @@ routes every row the same way. They decide only which task gets a row, never a r
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.search import boundaries_up_to
-from waybill.functions.times import epoch_micros
 
 SLICE = "_slice"
 
@@ -22,6 +22,8 @@ MAX_SLICES = 100_000
 
 _SLICES_PER_PARTITION = 4
 _PROBES_PER_SLICE = 32
+_KEY_HASH = "_key_hash"
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -32,39 +34,37 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
 def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add the column ``SLICE``: a number that rises with ``order`` within a hot key, and null for other keys.
 
-    The ``order`` columns are non-null integers or times. Rows that tie on all of them share a slice, so the last
-    one should be unique. Without ``keys`` the whole table is one hot key. ``rows`` is read twice to place the
-    cuts, so it should be a scan or a checkpoint.
+    Rows that tie on all ``order`` columns share a slice, so the last one should be unique. Without ``keys`` the
+    whole table is one hot key. ``rows`` is read twice to place the cuts, so it should be a scan or a checkpoint.
     """
     cuts = _find_cuts(rows, keys, order)
-    number = boundaries_up_to(_position(rows, keys, order), cuts, "array<bigint>")
+    position = _position(keys, order)
+    number = boundaries_up_to(position, cuts, kind=rows.select(position).dtypes[0][1])
     return rows.withColumn(SLICE, F.when(_is_hot(keys, cuts), number) if keys else number)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
+    return F.xxhash64(*keys) if keys else F.lit(0)
 
 
-def _position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
-    """The row's key and place as an array of integers, which compare in the order of the rows."""
-    types = dict(rows.dtypes)
-    places = [epoch_micros(F.col(name)) if types[name] == "timestamp_ntz" else F.col(name) for name in order]
-    return F.array(_key_hash(keys), *places)
+def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(_key_hash(keys).alias(_KEY_HASH), *order)
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[list[int]]:
-    """The positions at which a hot key starts a new slice, ascending."""
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[dict]:
+    """The positions at which a hot key starts a new slice."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(partitions * _SLICES_PER_PARTITION, MAX_SLICES) * _PROBES_PER_SLICE
     probes = rows.select(*keys, *order).sample(wanted / max(rows.count(), wanted), seed=0)
-    within_key = Window.partitionBy(F.col("position")[0]).orderBy("position")
+    within_key = Window.partitionBy(F.col("position")[_KEY_HASH]).orderBy("position")
     cuts = (
-        probes.select(_position(rows, keys, order).alias("position"))
+        probes.select(_position(keys, order).alias("position"))
         .withColumn("probe_no", F.row_number().over(within_key))
         .where(F.col("probe_no") % _PROBES_PER_SLICE == 0)
+        .select(F.to_json("position", _EXACT_TIMES))
     )
-    return sorted(cut.position for cut in cuts.collect())[:MAX_SLICES]
+    return [json.loads(cut) for (cut,) in cuts.collect()[:MAX_SLICES]]
 
 
-def _is_hot(keys: Sequence[str], cuts: list[list[int]]) -> Column:
-    return _key_hash(keys).isin(sorted({cut[0] for cut in cuts})) if cuts else F.lit(False)
+def _is_hot(keys: Sequence[str], cuts: list[dict]) -> Column:
+    return _key_hash(keys).isin(sorted({cut[_KEY_HASH] for cut in cuts})) if cuts else F.lit(False)

@@ -86,8 +86,10 @@ def heavy_couriers(rows: DataFrame, share: float) -> DataFrame:
         F.call_function("approx_top_k_accumulate", F.col("courier_id"), tracked).alias("sketch"),
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    # Spark cannot merge zero sketches; grouping by a constant gives no row for an empty input instead.
     return (
-        partial.agg(F.sum("rows").alias("rows"), merged.alias("sketch"))
+        partial.groupBy(F.lit("all"))
+        .agg(F.sum("rows").alias("rows"), merged.alias("sketch"))
         .select("rows", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), reported)))
         .where(F.col("count") >= F.col("rows") * (0.75 * share))
         .select(F.col("item").alias("courier_id"), F.col("count").alias("rows_estimate"))

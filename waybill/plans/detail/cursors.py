@@ -53,7 +53,7 @@ def save_cursor(tx: Transaction, workflow: Workflow, cursor: int) -> None:
     row = rows.setdefault(workflow.key, {"id": next_id, "workflow_key": workflow.key, "workflow_settings": "{}"})
     settings = _as_object(row["workflow_settings"]) | {CURSOR_SETTING: cursor}
     row["workflow_settings"] = json.dumps(settings, sort_keys=True, ensure_ascii=False)
-    tx.replace(WORKFLOW_SETTINGS, literal_rows(tx.spark, list(rows.values()), WORKFLOW_SETTINGS.schema).coalesce(1))
+    tx.replace(WORKFLOW_SETTINGS, literal_rows(tx.spark, list(rows.values()), WORKFLOW_SETTINGS.schema))
 
 
 def backlog(log: DataFrame, cursor: int, up_to: int | None = None) -> DataFrame:

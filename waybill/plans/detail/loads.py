@@ -26,6 +26,8 @@ DETAIL_TABLES = (RAW_COURIERS, RAW_DELIVERIES, WORKFLOW_SETTINGS, COURIERS, DELI
 
 DONE, BLOCKED, FAILED, SKIPPED = "done", "blocked", "failed", "skipped"
 
+_WAS_BLOCKED = f"{DELIVERY_LOAD.key}.was_blocked"
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -76,10 +78,11 @@ def load_deliveries(warehouse: Warehouse, up_to: int | None = None) -> LoadResul
     """Load the delivery log from its cursor, at most up to the log id ``up_to`` or the first unknown courier."""
     with warehouse.transaction() as tx:
         cursor = read_cursor(tx.read(WORKFLOW_SETTINGS), DELIVERY_LOAD)
-        batch = parse_delivery_batch(backlog(tx.read(RAW_DELIVERIES), cursor, up_to))
-        blocking = find_blocking_row(batch, tx.read(COURIERS))
+        batch, blocking = _gate(tx, backlog(tx.read(RAW_DELIVERIES), cursor, up_to))
         accepted = batch.where(F.col("id") < blocking.id) if blocking else batch
         result = _store_if_valid(tx, DELIVERY_LOAD, cursor, accepted, lambda: upsert_facts(tx, accepted).inserted)
+        if result.outcome != FAILED:
+            tx.marks[_WAS_BLOCKED] = blocking is not None
     if blocking is None or result.outcome == FAILED:
         return result
     log.warning("%s waits at row %s for courier %r", DELIVERY_LOAD.key, blocking.id, blocking.courier_id)
@@ -95,6 +98,22 @@ def load_detail_store(warehouse: Warehouse) -> tuple[LoadResult, LoadResult]:
     return couriers, LoadResult(DELIVERY_LOAD.key, SKIPPED, cursor, cursor)
 
 
+def _gate(tx: Transaction, rows: DataFrame) -> tuple[DataFrame, Row | None]:
+    """Parse the backlog and find its blocking row.
+
+    A blocked load is retried on every schedule while its backlog grows. So after a blocked run only the first row
+    is parsed, and the rest only if that row no longer blocks.
+    """
+    attempts = [rows]
+    if tx.marks.get(_WAS_BLOCKED):
+        attempts.insert(0, rows.where(F.col("id") == rows.agg(F.min("id")).first()[0]))
+    for attempt in attempts:
+        batch = parse_delivery_batch(attempt)
+        if blocking := find_blocking_row(batch, tx.read(COURIERS)):
+            break
+    return batch, blocking
+
+
 def _store_if_valid(
     tx: Transaction, workflow: Workflow, cursor: int, batch: DataFrame, store: Callable[[], int]
 ) -> LoadResult:

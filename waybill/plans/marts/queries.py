@@ -85,7 +85,8 @@ def warehouse_end_to_end(
 def late_data_restatement(spark: SparkSession, folder: str, *, root: str | None = None) -> DataFrame:
     """Load the backlog, rebuild the ledger, and list what has to be paid or recovered per changed courier-month."""
     warehouse = Warehouse.over(spark, folder, loads.DETAIL_TABLES, root)
-    old = monthly_ledger(warehouse.read(DELIVERIES), warehouse.read(COURIERS))
+    with warehouse.transaction() as tx:
+        old = tx.read(LEDGER) if tx.has(LEDGER) else refresh.rebuild_ledger(tx).rows
     loads.load_couriers(warehouse)
     loads.load_deliveries(warehouse)
     with warehouse.transaction() as tx:

@@ -1,12 +1,13 @@
 WITH landed_couriers AS (
-    SELECT id, s.courier_id, courier_name FROM ${stage_couriers} s JOIN ${read_courier_feed} r USING (page_id, record_no)
+    SELECT id, s.courier_id, courier_name
+    FROM ${stage_couriers} s JOIN ${read_courier_feed} r USING (page_id, record_no)
 ),
 couriers AS (SELECT courier_id, arg_min(courier_name, id) AS courier_name FROM landed_couriers GROUP BY courier_id),
 payloads AS (SELECT id, object_value::JSON AS doc FROM ${stage_deliveries}),
 accepted AS (
     FROM ${delivery_fields}
-    QUALIFY coalesce(id < min(id) FILTER (courier_id IS NOT NULL AND courier_id NOT IN (SELECT courier_id FROM couriers))
-        OVER (), true)
+    QUALIFY coalesce(id < min(id) FILTER (
+        courier_id IS NOT NULL AND courier_id NOT IN (SELECT courier_id FROM couriers)) OVER (), true)
 ),
 facts AS (
     FROM accepted

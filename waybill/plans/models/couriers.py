@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.times import hour_of_week, minutes_between, settlement_period
 from waybill.operators.effects import adjusted_means
 from waybill.operators.running import number_rows
 from waybill.session import checkpointed
-from waybill.tables import COURIER_MONTH, SETTLEMENT_PERIOD
+from waybill.tables import COURIER_MONTH
 
 SLOW_MINUTES = 60
 
@@ -48,7 +48,8 @@ def segment_couriers(facts: DataFrame, segments: int, fewest_deliveries: int) ->
         )
         .where(F.col("deliveries") >= fewest_deliveries)
     )
-    if profiles.isEmpty():
+    # K-means needs at least two different points.
+    if len(profiles.drop("courier_id").distinct().take(2)) < 2:
         return profiles.withColumn("segment", F.lit(1))
 
     assembler = VectorAssembler(inputCols=["volume", "rate_avg", "tipped_share", "slow_share"], outputCol="measures")
@@ -84,26 +85,32 @@ def unusual_months(facts: DataFrame, ledger: DataFrame, flag_above: float) -> Da
         worst.reason.alias("reason"),
         (worst.score > flag_above).alias("is_flagged"),
     )
-    order = {"_score": -F.floor(F.log1p("score") * 1e12), "_courier": F.xxhash64("courier_id")}
-    ranked = number_rows(scored.withColumns(order), [*order, *SETTLEMENT_PERIOD], "place").drop(*order)
+    ranked = number_rows(scored.withColumn("_rank", -F.col("score")), ["_rank", *COURIER_MONTH], "place").drop("_rank")
     payouts = ledger.select(*COURIER_MONTH, "courier_name", "orders_count", "courier_reward_sum")
     return payouts.join(ranked, COURIER_MONTH)
 
 
 def _surprises(facts: DataFrame) -> DataFrame:
-    """How far each month's means lie from the courier's other months, scaled by the evidence on both sides."""
-    sums = [F.sum(column).cast("double").alias(name) for name, column in _WATCHED.items()]
-    count = F.col("deliveries")
-    months = facts.groupBy("courier_id", *settlement_period("order_ts"))
-    totals = checkpointed(months.agg(F.count("*").alias("deliveries"), *sums))
-    usual = totals.agg(*(F.zeroifnull(F.sum(name) / F.sum(count)).alias(name) for name in _WATCHED)).first()
+    """How far each month's means lie from what is expected of the courier, scaled by the evidence on both sides.
 
-    # The window runs over a courier's months, not over the deliveries.
-    courier = Window.partitionBy("courier_id")
-    evidence = F.sum(count).over(courier) - count + _PRIOR_DELIVERIES
+    A courier's own level is the median of their months, so one odd month does not make the others look odd. It
+    counts by the deliveries of the other months; a newcomer is measured against the average courier.
+    """
+    means = [F.avg(F.col(column).cast("decimal(19,5)")).cast("double").alias(name) for name, column in _WATCHED.items()]
+    count = F.col("deliveries")
+    months = checkpointed(
+        facts.groupBy("courier_id", *settlement_period("order_ts")).agg(F.count("*").alias("deliveries"), *means)
+    )
+    usual = months.agg(*(F.zeroifnull(F.sum(count * F.col(name)) / F.sum(count)) for name in _WATCHED)).first()
+    # These groups hold a courier's months, not the deliveries.
+    levels = months.groupBy("courier_id").agg(
+        F.sum(count).alias("all_deliveries"), *(F.median(name).alias(f"own_{name}") for name in _WATCHED)
+    )
+    others = F.col("all_deliveries") - count
+    evidence = others + _PRIOR_DELIVERIES
 
-    def surprise(name: str) -> Column:
-        expected = (F.sum(name).over(courier) - F.col(name) + _PRIOR_DELIVERIES * usual[name]) / evidence
-        return ((F.col(name) / count - expected) / F.sqrt(1 / count + 1 / evidence)).alias(name)
+    def surprise(name: str, average: float) -> Column:
+        expected = (others * F.col(f"own_{name}") + _PRIOR_DELIVERIES * average) / evidence
+        return ((F.col(name) - expected) / F.sqrt(1 / count + 1 / evidence)).alias(name)
 
-    return totals.select(*COURIER_MONTH, *map(surprise, _WATCHED))
+    return months.join(levels, "courier_id").select(*COURIER_MONTH, *map(surprise, _WATCHED, usual))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.session import checkpointed
@@ -16,6 +16,12 @@ from waybill.session import checkpointed
 # A day counts half as much as one four weeks later.
 _DAILY_DECAY = 0.5 ** (1 / 28)
 
+# A day above this multiple of the restaurant's median day is a one-off, and teaches only up to that multiple.
+_ONE_OFF_MULTIPLE = 5
+
+# In the shared weekday pattern, no restaurant weighs more than one with this many orders on its median day.
+_PATTERN_DAILY_ORDERS = 50
+
 _WEEK = range(7)
 
 
@@ -31,8 +37,10 @@ def forecast_orders(closed_orders: DataFrame, start: date, days: int) -> DataFra
     )
     # The day before the start has age 0. Days whose ages leave the same remainder by 7 share a weekday.
     age = F.date_diff(F.lit(start), "forecast_date") - 1
-    weighted = F.col("actual_orders") * F.pow(_DAILY_DECAY, age)
-    history = counts.where(age >= 0).select("restaurant_id", age.alias("age"), weighted.alias("orders"))
+    # The window runs over one row per day.
+    median_day = F.median("actual_orders").over(Window.partitionBy("restaurant_id"))
+    weighted = F.least("actual_orders", F.col("median_day") * _ONE_OFF_MULTIPLE) * F.pow(_DAILY_DECAY, age)
+    history = counts.where(age >= 0).withColumn("median_day", median_day).withColumns({"age": age, "orders": weighted})
 
     pattern = _weekday_pattern(history)
     oldest = F.greatest(F.max("age"), F.lit(max(_WEEK)))
@@ -58,10 +66,11 @@ def _weight_of_weekday(weekday: int, oldest: Column) -> Column:
 
 def _weekday_pattern(history: DataFrame) -> Sequence[float]:
     """The mean orders of all restaurants together on each weekday; a weekday not seen yet gets the others' mean."""
+    orders = F.col("orders") * F.least(F.lit(1.0), _PATTERN_DAILY_ORDERS / F.col("median_day"))
     means = history.agg(
         *(
             F.try_divide(
-                F.sum(F.when(F.col("age") % 7 == weekday, F.col("orders")).otherwise(0.0)),
+                F.sum(F.when(F.col("age") % 7 == weekday, orders).otherwise(0.0)),
                 _weight_of_weekday(weekday, F.max("age")),
             )
             for weekday in _WEEK

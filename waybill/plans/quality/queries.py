@@ -68,10 +68,10 @@ def check_delivery_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The business keys that repeat, and whether their rows are copies or contradict each other."""
-    conflicts = {
-        f"{table.name}.{key}": key_conflicts(read_table(spark, folder, table), [key]).withColumnRenamed(key, "key_value")
-        for table, key in BUSINESS_KEYS
-    }
+    conflicts = {}
+    for table, key in BUSINESS_KEYS:
+        rows = read_table(spark, folder, table).withColumnRenamed(key, "key_value")
+        conflicts[f"{table.name}.{key}"] = key_conflicts(rows, ["key_value"])
     return _stacked("key_name", conflicts)
 
 

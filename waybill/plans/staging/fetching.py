@@ -70,8 +70,8 @@ def fetch_feeds(
     selections: Sequence[Selection],
     run_ts: datetime,
     paging: Paging = DEFAULT_PAGING,
-) -> None:
-    """Read each selection as a new fetch and append all responses to ``feed_pages``."""
+) -> DataFrame:
+    """Read each selection as a new fetch, append all responses to ``feed_pages``, and return them."""
     with warehouse.transaction() as tx:
         last_fetch = tx.read(FEED_PAGES).agg(F.max("fetch_id")).first()[0] or 0
         spans = [
@@ -79,6 +79,7 @@ def fetch_feeds(
             for fetch_id, selection in enumerate(selections, start=last_fetch + 1)
         ]
         _store(tx, read_spans(literal_rows(tx.spark, spans, _SPAN_SCHEMA), service, paging), run_ts)
+        return tx.read(FEED_PAGES).where(F.col("fetch_id") > last_fetch)
 
 
 def resume_fetches(

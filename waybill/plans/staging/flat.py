@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 
 def _typed_records(responses: DataFrame, pages: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    records = read_records(page_records(responses, pages.select("page_id", "run_ts")), fields)
+    records = read_records(page_records(responses, pages.select("page_id", "run_ts", "record_count")), fields)
     return records.select("page_id", "record_no", "run_ts", *(field.column for field in fields))
 
 

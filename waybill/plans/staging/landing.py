@@ -128,7 +128,8 @@ def _with_last_ids(pages: DataFrame, highest_id: int) -> DataFrame:
     """Add the log id that precedes each page's first record. Numbering pages spares the records a shuffle."""
     sliced = with_slices(pages, [], _ARRIVAL_ORDER)
     counted = with_running(sliced, [], _ARRIVAL_ORDER, earlier=sum_before(F.col("record_count")))
-    return checkpointed(counted.select("page_id", "run_ts", "is_new", (F.col("earlier") + highest_id).alias("last_id")))
+    last_id = (F.col("earlier") + highest_id).alias("last_id")
+    return checkpointed(counted.select("page_id", "run_ts", "record_count", "is_new", last_id))
 
 
 def _withdraw(tx: Transaction, feed: Feed, pages: DataFrame) -> None:

@@ -1,7 +1,7 @@
 WITH runs AS (
     SELECT feed_name, run_ts, count(*) AS responses,
            coalesce(sum(records) FILTER (is_counted AND page_offset < end_offset), 0)::BIGINT AS records_landed
-    FROM ${judged_pages}
+    FROM ${counted_pages}
     WHERE feed_name = 'couriers' OR (feed_name = 'deliveries' AND to_ts IS NULL)
     GROUP BY ALL
 )

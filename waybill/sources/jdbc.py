@@ -16,7 +16,9 @@ log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.waybill.jdbc.url"
 
-_SHORTEST_TEXT_COLUMN = 255
+# A column with longer text than the common databases take as VARCHAR gets the database's unbounded text type.
+_SHORTEST_VARCHAR, _LONGEST_VARCHAR = 255, 4000
+
 _BATCH_ROWS = 10_000
 _COPY_ATTEMPTS = 3
 
@@ -59,12 +61,14 @@ class Database:
         """
         texts = [column for column, kind in rows.dtypes if kind == "string"]
         expected, *widths = rows.agg(F.count("*"), *(F.max(F.octet_length(column)) for column in texts)).first()
+        declared = [
+            f"`{column}` VARCHAR({max(width or 0, _SHORTEST_VARCHAR)})"
+            for column, width in zip(texts, widths, strict=True)
+            if (width or 0) <= _LONGEST_VARCHAR
+        ]
         options = {"batchsize": _BATCH_ROWS, "numPartitions": self.connections}
-        if texts:
-            options["createTableColumnTypes"] = ", ".join(
-                f"`{column}` VARCHAR({max(width or 0, _SHORTEST_TEXT_COLUMN)})"
-                for column, width in zip(texts, widths, strict=True)
-            )
+        if declared:
+            options["createTableColumnTypes"] = ", ".join(declared)
         for _ in range(_COPY_ATTEMPTS):
             rows.write.options(**options).jdbc(self.url, name, mode="overwrite", properties=dict(self.properties))
             (stored,) = self._ask(rows.sparkSession, f"SELECT COUNT(*) AS row_count FROM {name}")

@@ -133,8 +133,7 @@ class Transaction(Snapshot):
         if table.dated_by is None:
             rows.write.parquet(path)
             return [Folder(path)]
-        # Rebalancing gathers small months into few files and splits large ones over many tasks.
-        rows.withColumn(_MONTH, _month_of(table)).hint("rebalance", _MONTH).write.partitionBy(_MONTH).parquet(path)
+        rows.withColumn(_MONTH, _month_of(table)).write.partitionBy(_MONTH).parquet(path)
         return [Folder(f"{path}/{name}", int(name.split("=")[1])) for name in self._files.names(f"{path}/{_MONTH}=*")]
 
     def _commit_text(self) -> str:
@@ -186,4 +185,18 @@ class Warehouse:
     def compact(self, table: Table) -> None:
         """Gather the many small folders that appends leave into new, evenly sized files."""
         with self.transaction() as tx:
-            tx.replace(table, tx.read(table).hint("rebalance"))
+            month = _month_of(table) if table.dated_by else F.lit(0)
+            # Rebalancing puts a small month into one task and splits a large one over many.
+            tx.replace(table, tx.read(table).withColumn(_MONTH, month).hint("rebalance", _MONTH))
+
+    def unused_folders(self, table: Table) -> list[str]:
+        """The table's data folders that the newest commit does not name: old versions and those of stopped jobs.
+
+        Nothing here deletes. They can be removed once no job is running and no reader needs an earlier commit.
+        """
+        used = {folder.path for folder in self.snapshot().folders(table)}
+        base = f"{self.root}/{table.name}"
+        paths = [f"{base}/{name}" for name in self.files.names(f"{base}/v*")]
+        if table.dated_by:
+            paths = [f"{path}/{month}" for path in paths for month in self.files.names(f"{path}/{_MONTH}=*")]
+        return [path for path in paths if path not in used]

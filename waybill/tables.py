@@ -121,6 +121,20 @@ SALE_LINES = Table(
     {"order_id": "bigint", "total_sum": MONEY, "bonus_payment": MONEY, "bonus_grant": MONEY},
 )
 
+INPUT_TABLES = (
+    FEED_PAGES,
+    RAW_COURIERS,
+    RAW_DELIVERIES,
+    FLAT_DELIVERIES,
+    WORKFLOW_SETTINGS,
+    COURIERS,
+    DELIVERIES,
+    RESTAURANTS,
+    TIMESTAMPS,
+    ORDERS,
+    SALE_LINES,
+)
+
 # Marts
 
 LEDGER_TYPES = {
