@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same, session_settings, tuples
 from waybill.functions.search import boundaries_up_to
-from waybill.operators import running
+from waybill.operators import joins, running
 from waybill.operators.effects import adjusted_means
 from waybill.operators.graph import connected_components, count_partners
-from waybill.operators.joins import fits_broadcast, join_lookup
+from waybill.operators.joins import fits_broadcast, join_batch, join_lookup
 from waybill.operators.paging import sorted_page
 from waybill.operators.skew import SLICE, hot_keys, with_slices
 from waybill.session import checkpointed
@@ -77,6 +77,27 @@ def test_a_lookup_too_large_to_broadcast_joins_the_same(spark, skewed, no_broadc
     assert_same(join_lookup(rows, lookup, ["key"], how), rows.join(lookup, "key", how).toArrow())
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("most_words", [2**22, 100, 10])
+def test_a_batch_joins_the_same_through_a_roomy_a_crowded_or_no_filter(
+    spark, skewed, no_broadcasts, monkeypatch, how, most_words
+):
+    monkeypatch.setattr(joins, "_MOST_WORDS", most_words)
+    table = skewed.select(F.nullif("id", F.lit(20)).alias("id"), "value")
+    batch = spark.range(0, 2 * ROWS, 40).withColumn("found", F.lit(True))
+    assert_same(join_batch(table, batch, ["id"], how), table.join(batch, "id", how).toArrow())
+
+
+def test_the_filter_holds_back_nearly_all_rows_outside_the_batch(spark, skewed):
+    candidates, _ = joins._sift(skewed, spark.range(1000), ["id"])
+    assert 1000 <= candidates.count() < 1000 + ROWS / 100
+
+
+def test_keys_of_different_types_are_refused(spark, skewed):
+    with pytest.raises(TypeError, match="join key id"):
+        join_lookup(skewed, spark.range(3).select(F.col("id").cast("int")), ["id"])
+
+
 def test_broadcasts_are_decided_by_measured_size(spark):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64KB"}):
         assert fits_broadcast(spark.range(100).withColumn("text", F.lit("short")))

@@ -1,11 +1,15 @@
-"""Joins that broadcast only what has been measured, and that keep hot keys out of the shuffle."""
+"""Joins that broadcast only what is measured or bounded, and that keep as many rows as they can out of the shuffle.
+
+Their inputs are read more than once, so they should be scans or checkpoints. ``how`` is an inner or any left join.
+"""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.operators.skew import hot_keys
@@ -13,11 +17,11 @@ from waybill.operators.skew import hot_keys
 _BYTES_PER_FIELD = 16
 _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** _SIZE_UNITS.index(unit)
+# The Bloom filter is a table of 64-bit words, each key setting a few bits in one of them. With 4 keys to a word it
+# lets through 0.5% of other keys. At its largest it holds 32 MB of bits; with 24 keys to a word it is not worth it.
+_BITS_PER_KEY = 4
+_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 24
+_MOST_WORDS = 2**22
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -31,7 +35,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a scan or checkpoint for broadcast if it is measured to fit; otherwise the join shuffles it."""
+    """Mark rows for broadcast if they are measured to fit, and otherwise for a shuffle."""
     return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
 
 
@@ -45,14 +49,60 @@ def join_lookup(
     """Join rows to a lookup that has one row per key, however unevenly the rows use the keys.
 
     A small lookup is broadcast. Otherwise only its rows for hot keys are, which ``skew.MAX_SLICES`` bounds: rows
-    with a hot key are joined where they lie, and the others are shuffled.
-
-    Both sides are read more than once, so they should be scans or checkpoints. If ``rows`` is costly, pass a
-    cheaper DataFrame with the same key values as ``keys_like``. ``how`` is an inner or any left join.
+    with a hot key are joined where they lie, and the others are shuffled. If ``rows`` is costly, pass a cheaper
+    DataFrame with the same key values as ``keys_like``, in which the hot keys are then looked for.
     """
-    keys = list(keys)
+    keys = _checked_keys(rows, lookup, keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     is_hot = hot_keys(rows if keys_like is None else keys_like, keys)
     in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
-    return in_place.unionByName(rows.where(~is_hot).join(lookup.hint("merge"), keys, how))
+    others = rows.where(~is_hot)
+    if how == "left_semi":
+        others, _ = _sift(others, lookup, keys)
+    return in_place.unionByName(others.join(lookup.hint("merge"), keys, how))
+
+
+def join_batch(table: DataFrame, batch: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join a large table without hot keys to a batch that concerns only a part of it.
+
+    A small batch is broadcast. Otherwise a Bloom filter of its keys is, and only the rows that pass are shuffled.
+    """
+    keys = _checked_keys(table, batch, keys)
+    if fits_broadcast(batch):
+        return table.join(F.broadcast(batch), keys, how)
+    candidates, unmatched = _sift(table, batch, keys)
+    joined = candidates.join(batch.hint("merge"), keys, how)
+    return joined if how in ("inner", "left_semi") else joined.unionByName(unmatched, allowMissingColumns=True)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** _SIZE_UNITS.index(unit)
+
+
+def _checked_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[str]:
+    """Both sides are split by a hash of their keys, and equal values of different types hash differently."""
+    for key in keys:
+        if left.schema[key].dataType != right.schema[key].dataType:
+            raise TypeError(f"The join key {key} has a different type on each side")
+    return list(keys)
+
+
+def _sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows, where they lie, into those whose key may be in ``wanted`` and those whose key certainly is not."""
+    count = wanted.count()
+    if count > _MOST_WORDS * _MOST_KEYS_PER_WORD:
+        return rows, rows.where(F.lit(False))
+    key_hash = F.xxhash64(*keys)
+
+    def bit(number: int) -> Column:
+        place = F.shiftright(key_hash, 6 * number).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+    word = F.shiftrightunsigned(key_hash, 6 * _BITS_PER_KEY) % min(count // _KEYS_PER_WORD + 1, _MOST_WORDS)
+    bits = reduce(lambda some, more: some.bitwiseOR(more), map(bit, range(_BITS_PER_KEY)))
+    bloom = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")

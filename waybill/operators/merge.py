@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.joins import broadcast_if_small
+from waybill.operators.joins import join_batch
 from waybill.session import checkpointed
 
 
@@ -33,8 +33,8 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: str, *extras: Colu
 
 
 def matching(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key is in ``wanted``. If those keys are few, the stored rows are not shuffled."""
-    return stored.join(broadcast_if_small(wanted.select(*keys)), list(keys), "left_semi")
+    """The stored rows whose key is in ``wanted``."""
+    return join_batch(stored, wanted.select(*keys), keys, "left_semi")
 
 
 def look_up(stored: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,8 +43,8 @@ def look_up(stored: DataFrame, requests: DataFrame, keys: Sequence[str]) -> Data
 
 
 def without(stored: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key is not in ``unwanted``. If those keys are few, the stored rows are not shuffled."""
-    return stored.join(broadcast_if_small(unwanted.select(*keys)), list(keys), "left_anti")
+    """The stored rows whose key is not in ``unwanted``."""
+    return join_batch(stored, unwanted.select(*keys), keys, "left_anti")
 
 
 def merge_columns(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], updated: Sequence[str]) -> DataFrame:

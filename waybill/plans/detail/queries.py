@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.operators.joins import join_batch
 from waybill.plans.detail import catch_up, loads, quarantine, writes
 from waybill.plans.detail.cursors import COURIER_LOAD, DELIVERY_LOAD, Workflow, backlog, describe_backlog, read_cursor
 from waybill.plans.detail.loads import DETAIL_TABLES, LoadResult
@@ -129,7 +130,7 @@ def load_deliveries_quarantine(spark: SparkSession, folder: str, *, root: str |
     loads.load_couriers(warehouse)
     changes = quarantine.load_deliveries_with_quarantine(warehouse)
     facts = warehouse.read(DELIVERIES).select(DELIVERY_COLUMNS)
-    return facts.join(changes.rows, "delivery_id", "left").fillna({"change_kind": "unchanged"})
+    return join_batch(facts, changes.rows, ["delivery_id"], "left").fillna({"change_kind": "unchanged"})
 
 
 def catch_up_daily_loads(

@@ -12,7 +12,7 @@ from waybill.functions.money import to_money_total
 from waybill.functions.search import boundaries_up_to
 from waybill.functions.times import instant, micros_between, settlement_period
 from waybill.operators.graph import connected_components, count_partners
-from waybill.operators.joins import broadcast_if_small, join_lookup
+from waybill.operators.joins import join_batch, join_lookup
 from waybill.operators.merge import last_per_key, look_up
 from waybill.operators.running import number_versions
 from waybill.plans.staging.landing import DELIVERY_FEED
@@ -93,7 +93,7 @@ def totals_as_known(facts: DataFrame, versions: DataFrame, moments: Sequence[dat
         .drop("id")
     )
     replaced = checkpointed(logged.groupBy("delivery_id").agg(F.min("since").alias("until")))
-    stored = facts.select(*values, F.lit(0).alias("since")).join(broadcast_if_small(replaced), "delivery_id", "left")
+    stored = join_batch(facts.select(*values, F.lit(0).alias("since")), replaced, ["delivery_id"], "left")
 
     amounts = [F.sum(name).alias(name) for name in ("order_sum", "tip_sum")]
     since, until = F.col("since"), F.col("until")

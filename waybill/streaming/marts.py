@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waybill.functions.money import NARROW_TOTAL
-from waybill.operators.joins import broadcast_if_small
+from waybill.operators.joins import join_batch
 from waybill.operators.merge import matching
 from waybill.plans.detail.writes import upsert_facts
 from waybill.plans.marts import settlement
@@ -64,8 +64,8 @@ def follow_settlements(
     restaurants = stored.read(RESTAURANTS)
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
-        sold = broadcast_if_small(checkpointed(settlement.order_totals(batch)))
-        amounts = _count_each_order_once(tx, checkpointed(orders.join(sold, "order_id")))
+        sold = checkpointed(settlement.order_totals(batch))
+        amounts = _count_each_order_once(tx, checkpointed(join_batch(orders, sold, ["order_id"], "inner")))
         totals = fold_into(tx, _EXACT_TOTALS, amounts, RESTAURANT_DAY, settlement.daily_totals)
         tx.upsert(SETTLEMENTS, settlement.report_rows(totals, restaurants, as_of), RESTAURANT_DAY, replacing=totals)
 
