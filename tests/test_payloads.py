@@ -55,6 +55,7 @@ VALUES = {
 WHOLE_TEXTS = [
     "",
     "null",
+    "\x1f".join(['"', *map(str, delivery_record().values())]),
     "{}",
     f"[{SOUND}]",
     f" \n{SOUND}\t",
@@ -84,8 +85,10 @@ def mutations(count: int) -> list[str]:
     return texts
 
 
-REPEATED_KEYS = [f'{SOUND[:-1]}, "{key}": {value}}}' for key, values in VALUES.items() for value in values]
-TEXTS = [SOUND, *REPEATED_KEYS, *WHOLE_TEXTS, *mutations(4000)]
+CASES = [(key, value) for key, values in VALUES.items() for value in values]
+IN_USUAL_PLACE = [json.dumps(delivery_record(**{key: "?"})).replace('"?"', value) for key, value in CASES]
+AS_REPEATED_KEY = [f'{SOUND[:-1]}, "{key}": {value}}}' for key, value in CASES]
+TEXTS = [SOUND, *IN_USUAL_PLACE, *AS_REPEATED_KEY, *WHOLE_TEXTS, *mutations(4000)]
 
 
 def strict_object(text: str) -> dict | None:
@@ -142,7 +145,7 @@ def read_by_hand(text: str) -> tuple[list, list]:
     if record is None:
         return [], [("payload", "unreadable")]
     values, problems = [], []
-    for key in (field.key for field in payloads.DELIVERY_FIELDS):
+    for key in (field.key for field in payloads.DELIVERY.fields):
         try:
             values.append(typed(key, record[key]))
         except KeyError:
@@ -158,12 +161,12 @@ def log(spark):
 
 
 def test_values_and_problems_equal_a_reading_by_hand(log):
-    for row in payloads.read_log(log, payloads.DELIVERY_FIELDS).toArrow().to_pylist():
+    for row in payloads.read_log(log, payloads.DELIVERY).toArrow().to_pylist():
         values, problems = read_by_hand(row["object_value"])
         assert [tuple(problem.values()) for problem in row["problems"]] == problems, row["object_value"]
         assert row["is_valid"] == (not problems)
         if not problems:
-            assert [row[field.column] for field in payloads.DELIVERY_FIELDS] == values, row["object_value"]
+            assert [row[field.column] for field in payloads.DELIVERY.fields] == values, row["object_value"]
 
 
 def test_standard_json_is_told_apart_before_and_after_swapping_quotes(log):
@@ -177,7 +180,7 @@ def test_standard_json_is_told_apart_before_and_after_swapping_quotes(log):
 def test_courier_problems(spark):
     texts = ["{'_id': 'a', 'name': 'Анна'}", "{'_id': 'b', 'name': \"O'Neil\"}", "{'_id': 'c', 'name': None}"]
     texts += ["{'_id': 'd'}", '{"_id": 5, "name": null}', '{"_id": null, "_id": "", "name": "", "more": 1}']
-    assert tuples(payload_problems(frame(spark, RAW_DELIVERIES, log_rows(*texts)), payloads.COURIER_FIELDS)) == [
+    assert tuples(payload_problems(frame(spark, RAW_DELIVERIES, log_rows(*texts)), payloads.COURIER)) == [
         (3, "payload", "unreadable"),
         (4, "name", "missing"),
         (5, "_id", "bad_value"),

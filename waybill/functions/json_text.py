@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from waybill.functions.binding import bind
+
 _MARKER_KEY = "waybill: end of text"
 _MARKER = f'{{"{_MARKER_KEY}": "yes"}}'
 _MARKER_FIELD = T.StructField(_MARKER_KEY, T.StringType())
@@ -26,27 +28,22 @@ def _enclosed(text: Column, element: T.DataType, marker: str, single_quotes: boo
     return F.from_json(F.concat(F.lit("["), text, F.lit(f",{marker}]")), T.ArrayType(element), options)
 
 
-def scan_object(text: Column, keys: Iterable[str], single_quotes: bool = True) -> Column:
-    """Parse text that should be one object; ``scanned_object`` reads the outcome.
+def parse_object(text: Column, keys: Iterable[str], single_quotes: bool = True) -> Column:
+    """A struct with one variant per key, or null unless the text is exactly one object.
 
-    The two are separate so that a caller can keep this costly half from being evaluated more than once.
+    An absent key gives a SQL null and a JSON null gives a variant null. Of a repeated key the last counts.
     """
-    fields = [T.StructField(key, T.VariantType()) for key in keys]
-    return _enclosed(text, T.StructType([*fields, _MARKER_FIELD]), _MARKER, single_quotes)
-
 
-def scanned_object(scan: Column) -> Column:
-    """A struct with one variant per key, or null unless the text was exactly one object.
+    def only_element(scan: Column) -> Column:
+        return F.when((F.array_size(scan) == 2) & F.get(scan, 1)[_MARKER_KEY].isNotNull(), F.get(scan, 0))
 
-    An absent key gives a SQL null and a JSON null gives a variant null. Of a repeated key the last counts.
-    """
-    return F.when((F.array_size(scan) == 2) & F.get(scan, 1)[_MARKER_KEY].isNotNull(), F.get(scan, 0))
+    fields = T.StructType([*(T.StructField(key, T.VariantType()) for key in keys), _MARKER_FIELD])
+    return bind(_enclosed(text, fields, _MARKER, single_quotes), only_element)
 
 
 def is_strict_object(text: Column) -> Column:
     """Whether the text is exactly one object in standard JSON."""
-    scans = F.array(scan_object(text, [], single_quotes=False))
-    return F.exists(scans, lambda scan: scanned_object(scan).isNotNull())
+    return parse_object(text, [], single_quotes=False).isNotNull()
 
 
 def count_objects(text: Column) -> Column:
@@ -58,7 +55,7 @@ def count_objects(text: Column) -> Column:
         return F.when(is_whole & F.forall(elements, lambda element: element.isNotNull()), F.array_size(elements))
 
     scan = _enclosed(text, T.ArrayType(T.StructType([_MARKER_FIELD])), f"[{_MARKER}]", single_quotes=False)
-    return F.get(F.transform(F.array(scan), length), 0)
+    return bind(scan, length)
 
 
 def _object_pattern(depth: int) -> str:
@@ -74,7 +71,7 @@ def split_objects(text: Column, length: Column) -> Column:
     The parser takes over only where an object is nested too deeply to be cut out.
     """
     cut = F.regexp_extract_all(text, F.lit(rf"\G[\s\[,]*+({_object_pattern(_DEEPEST_CUT)})"), 1)
-    if_complete = F.get(F.filter(F.array(cut), lambda objects: F.array_size(objects) == length), 0)
+    if_complete = bind(cut, lambda objects: F.when(F.array_size(objects) == length, objects))
     return F.coalesce(if_complete, F.from_json(text, "array<string>"))
 
 

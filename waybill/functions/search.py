@@ -9,6 +9,8 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from waybill.functions.binding import bind
+
 
 def boundaries_up_to(value: Column, boundaries: Sequence[object], kind: str = "bigint") -> Column:
     """How many of the ``boundaries``, of SQL type ``kind``, are at or below a value.
@@ -25,6 +27,5 @@ def boundaries_up_to(value: Column, boundaries: Sequence[object], kind: str = "b
 
         return F.aggregate(steps, F.lit(0), advance)
 
-    # Binding the value to a lambda argument evaluates it once instead of at every step. Declaring the result
-    # non-null lets the optimizer answer null tests on it without searching.
-    return F.coalesce(F.transform(F.array(value), search)[0], F.lit(0))
+    # Declaring the result non-null lets the optimizer answer null tests on it without searching.
+    return F.coalesce(bind(value, search), F.lit(0))

@@ -1,62 +1,80 @@
-"""Typed readers for JSON values held as variants. Each gives null for a value of another type or form."""
+"""The types of the values in a feed record, and how each becomes a column."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from waybill.functions.money import MONEY
+from waybill.functions.money import to_money
 
 # The forms in which the feed writes times, and numbers inside strings.
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
 _PLAIN_NUMBER = r"\A[+-]?\d+(?:\.\d+)?\z"
 
 
-def _is_string(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
+@dataclass(frozen=True)
+class ValueType:
+    """How to read a JSON value: ``text_of`` gives the text of a variant, and ``convert`` types that text.
 
+    Either gives null for a value that does not fit. ``faults`` names the ways of not fitting that deserve a word
+    of their own, each with its test on the text.
+    """
 
-def _as_number(value: Column, kind: str) -> Column:
-    text = value.cast("string")
-    return F.when(_is_string(value), F.regexp_extract(text, _PLAIN_NUMBER, 0)).otherwise(text).try_cast(kind)
+    text_of: Callable[[Column], Column]
+    convert: Callable[[Column], Column]
+    faults: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
 
 
-def as_text(value: Column) -> Column:
-    """A string, unchanged. Numbers are not turned into text."""
-    return F.when(_is_string(value), value.cast("string"))
+def _is_string(value: Column) -> Column:
+    return F.schema_of_variant(value) == "STRING"
+
 
+def _any_text(value: Column) -> Column:
+    return value.cast("string")
 
-def as_time(value: Column) -> Column:
-    """A real time written ``yyyy-MM-dd HH:mm:ss``, with a space or ``T``, up to six decimals and no zone."""
-    return F.regexp_extract(value.cast("string"), _TIME, 0).try_cast("timestamp_ntz")
 
+def _string_text(value: Column) -> Column:
+    return F.when(_is_string(value), _any_text(value))
 
-def as_money(value: Column) -> Column:
-    """A number, or a string holding a plain one, to five places, half away from zero."""
-    return _as_number(value, MONEY)
 
+def _number_text(value: Column) -> Column:
+    return F.when(~_is_string(value) | _any_text(value).rlike(_PLAIN_NUMBER), _any_text(value))
 
-def as_money_or_zero(value: Column) -> Column:
-    """Like ``as_money``, but an absent key counts as 0. An explicit null gets no default."""
-    return F.when(value.isNull(), F.lit(0).cast(MONEY)).otherwise(as_money(value))
 
+def _to_time(text: Column) -> Column:
+    return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
 
-def as_double(value: Column) -> Column:
-    """A finite number, or a string holding a plain one."""
-    number = _as_number(value, "double")
+
+def _to_finite_double(text: Column) -> Column:
+    number = text.try_cast("double")
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def _as_whole_number(value: Column) -> Column:
-    return F.bround(_as_number(value, "decimal(38,27)"))
+def _to_whole_number(text: Column) -> Column:
+    return F.bround(text.try_cast("decimal(38,27)"))
 
 
-def as_rating(value: Column) -> Column:
-    """A number that gives a positive int when rounded half to even."""
-    rating = _as_whole_number(value).try_cast("int")
+def _to_rating(text: Column) -> Column:
+    # Nearly all ratings are one digit, which needs no decimal arithmetic.
+    rating = F.when(F.length(text) == 1, text.try_cast("int")).otherwise(_to_whole_number(text).try_cast("int"))
     return F.when(rating > 0, rating)
 
 
-def is_rating_too_low(value: Column) -> Column:
-    """Whether the value is a number that gives 0 or less when rounded half to even."""
-    return F.coalesce(_as_whole_number(value) <= 0, _as_number(value, "double") < 0)
+def _is_not_positive(text: Column) -> Column:
+    return F.coalesce(_to_whole_number(text) <= 0, text.try_cast("double") < 0)
+
+
+# A string, unchanged. A number is not taken for one.
+TEXT = ValueType(_string_text, lambda text: text)
+
+# A real time, with a space or T, up to six decimals and no zone.
+TIME = ValueType(_any_text, _to_time)
+
+# Numbers, or strings that hold a plain one. An amount is rounded half away from zero to five places. A rating is
+# rounded half to even and must then be a positive int.
+NUMBER = ValueType(_number_text, _to_finite_double)
+AMOUNT = ValueType(_number_text, to_money)
+RATING = ValueType(_number_text, _to_rating, faults={"not_positive": _is_not_positive})

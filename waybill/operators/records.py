@@ -2,61 +2,69 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.json_text import scan_object, scanned_object
+from waybill.functions.json_text import parse_object
+from waybill.functions.values import ValueType
 from waybill.operators.layout import with_columns_once
 
 
 @dataclass(frozen=True)
 class Field:
-    """A record's ``key``, the ``column`` it becomes and the reader that types it.
-
-    ``faults`` names the ways of being unusable that deserve a word of their own, each with its test.
-    """
+    """A record's ``key``, and the ``column`` it becomes."""
 
     key: str
     column: str
-    read: Callable[[Column], Column]
-    faults: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
+    type: ValueType
 
-    def problem(self, value: Column) -> Column:
-        """Why ``read`` gave null for this value."""
-        reason = F.when(value.isNull(), "missing").when(F.is_variant_null(value), "null")
-        for name, has_fault in self.faults.items():
-            reason = reason.when(has_fault(value), name)
-        return reason.otherwise("bad_value")
 
+@dataclass(frozen=True)
+class Record:
+    """The fields to read from a record. Its other keys are ignored."""
+
+    fields: Sequence[Field]
+
+    @property
+    def columns(self) -> list[str]:
+        return [field.column for field in self.fields]
 
-def _problem(field_name: str, problem: Column) -> Column:
-    return F.struct(F.lit(field_name).alias("field_name"), problem.alias("problem"))
+    def only(self, *columns: str) -> Record:
+        """The same record with fewer fields to read and to validate."""
+        return Record([field for field in self.fields if field.column in columns])
 
 
-def read_records(rows: DataFrame, fields: Sequence[Field], text: str = "object_value") -> DataFrame:
-    """Add one typed column per field, null where the record has no usable value. No row is dropped.
+def problem(field_name: str, reason: Column | str) -> Column:
+    """An element of ``problems``."""
+    return F.struct(F.lit(field_name).alias("field_name"), F.lit(reason).alias("problem"))
+
+
+def read_records(rows: DataFrame, record: Record) -> DataFrame:
+    """Add one typed column per field of the text ``object_value``, null where it has no usable value.
 
     Also adds ``is_valid``, which tells whether all fields were usable, and ``problems``, an array of
-    ``(field_name, problem)`` that is empty for a valid row. Each text is parsed once, inside the JVM.
+    ``(field_name, problem)`` that is empty for a valid row. No row is dropped. Each text is parsed once, in the JVM.
     """
-    keys = dict.fromkeys(each.key for each in fields)
-    scanned = with_columns_once(rows, {"_scan": scan_object(F.col(text), keys)})
-    record = F.col("_record")
-    parsed = with_columns_once(scanned, {"_record": scanned_object(F.col("_scan"))})
-    typed = with_columns_once(parsed, {each.column: each.read(record[each.key]) for each in fields})
-
-    is_unusable = [F.col(each.column).isNull() for each in fields]
-    faults = [
-        F.when(unusable, _problem(each.key, each.problem(record[each.key])))
-        for each, unusable in zip(fields, is_unusable, strict=True)
-    ]
-    unreadable = F.array(_problem("payload", F.lit("unreadable")))
-    return typed.withColumns(
-        {
-            "is_valid": ~F.array_contains(F.array(*is_unusable), True),
-            "problems": F.when(record.isNull(), unreadable).otherwise(F.array_compact(F.array(*faults))),
-        }
-    ).drop("_scan", "_record")
+    parsed = F.col("_parsed")
+    texts = {f"_{field.column}": field.type.text_of(parsed[field.key]) for field in record.fields}
+    typed = {field.column: field.type.convert(F.col(f"_{field.column}")) for field in record.fields}
+
+    def fault(field: Field) -> Column:
+        value = parsed[field.key]
+        reason = F.when(value.isNull(), "missing").when(F.is_variant_null(value), "null")
+        for name, has_fault in field.type.faults.items():
+            reason = reason.when(has_fault(F.col(f"_{field.column}")), name)
+        return F.when(F.isnull(field.column), problem(field.key, reason.otherwise("bad_value")))
+
+    faults = F.array_compact(F.array(*map(fault, record.fields)))
+    findings = {
+        "is_valid": ~F.array_contains(F.array(*map(F.isnull, record.columns)), True),
+        "problems": F.when(parsed.isNotNull(), faults).otherwise(F.array(problem("payload", "unreadable"))),
+    }
+    keys = [field.key for field in record.fields]
+    for step in ({"_parsed": parse_object(F.col("object_value"), keys)}, texts, typed):
+        rows = with_columns_once(rows, step)
+    return rows.withColumns(findings).drop("_parsed", *texts)

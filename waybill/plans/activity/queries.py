@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.plans.activity import sketches, timelines
 from waybill.sources.folders import read_table
-from waybill.sources.payloads import COURIER_ID, read_log
+from waybill.sources.payloads import DELIVERY, read_log
 from waybill.sources.warehouse import Warehouse
 from waybill.tables import DELIVERIES, RAW_DELIVERIES
 
@@ -52,5 +52,5 @@ def approx_delivery_time_quantiles(spark: SparkSession, folder: str) -> DataFram
 
 def approx_heavy_couriers(spark: SparkSession, folder: str, *, share: float = 0.002) -> DataFrame:
     """The couriers named in at least ``share`` of the raw delivery log, found in one pass without a key shuffle."""
-    named = read_log(read_table(spark, folder, RAW_DELIVERIES), [COURIER_ID]).where("is_valid")
+    named = read_log(read_table(spark, folder, RAW_DELIVERIES), DELIVERY.only("courier_id")).where("is_valid")
     return sketches.heavy_couriers(named, share)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from waybill.plans.detail.cursors import COURIER_LOAD, DELIVERY_LOAD, Workflow, backlog, read_cursor, save_cursor
 from waybill.plans.detail.writes import insert_new_couriers, upsert_facts
 from waybill.session import checkpointed
-from waybill.sources.payloads import COURIER_FIELDS, DELIVERY_FIELDS, read_log
+from waybill.sources.payloads import COURIER, DELIVERY, read_log
 from waybill.sources.warehouse import Transaction, Warehouse
 from waybill.tables import COURIERS, DELIVERIES, RAW_COURIERS, RAW_DELIVERIES, WORKFLOW_SETTINGS
 
@@ -47,12 +47,12 @@ class LoadResult:
 
 def parse_courier_batch(rows: DataFrame) -> DataFrame:
     """Raw courier rows with their typed fields and ``is_valid``, parsed once for all steps of a load."""
-    return checkpointed(read_log(rows, COURIER_FIELDS).drop("object_value", "problems"))
+    return checkpointed(read_log(rows, COURIER).drop("object_value", "problems"))
 
 
 def parse_delivery_batch(rows: DataFrame) -> DataFrame:
     """Raw delivery rows with their typed fields and ``is_valid``, parsed once for all steps of a load."""
-    return checkpointed(read_log(rows, DELIVERY_FIELDS).drop("object_value", "update_ts", "problems"))
+    return checkpointed(read_log(rows, DELIVERY).drop("object_value", "update_ts", "problems"))
 
 
 def first_rows_of_unknown_couriers(batch: DataFrame, couriers: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from waybill.plans.detail.cursors import DELIVERY_LOAD, backlog, read_cursor, sa
 from waybill.plans.detail.loads import first_rows_of_unknown_couriers
 from waybill.plans.detail.writes import FactChanges, upsert_facts
 from waybill.session import checkpointed
-from waybill.sources.payloads import DELIVERY_FIELDS, read_log
+from waybill.sources.payloads import DELIVERY, read_log
 from waybill.sources.warehouse import Transaction, Warehouse
 from waybill.tables import COURIERS, DELIVERY_TYPES, RAW_DELIVERIES, RAW_LOG_TYPES, WORKFLOW_SETTINGS, Table
 
@@ -31,7 +31,7 @@ def quarantine_invalid(tx: Transaction, rows: DataFrame, quarantine: Table = QUA
         "object_value": F.when(is_invalid, F.col("object_value")),
         "reason": F.when(is_invalid, _reason(F.col("problems"))),
     }
-    parsed = checkpointed(read_log(rows, DELIVERY_FIELDS).withColumns(evidence).drop("problems"))
+    parsed = checkpointed(read_log(rows, DELIVERY).withColumns(evidence).drop("problems"))
     if parsed.where(is_invalid).count():
         tx.append(quarantine, parsed.where(is_invalid).hint("rebalance"))
     return parsed.where("is_valid").select("id", *DELIVERY_TYPES)

@@ -17,7 +17,7 @@ from waybill.operators.merge import last_per_key, look_up
 from waybill.operators.running import number_versions
 from waybill.plans.staging.landing import DELIVERY_FEED
 from waybill.session import checkpointed
-from waybill.sources.payloads import DELIVERY_FIELDS, read_log
+from waybill.sources.payloads import DELIVERY, read_log
 from waybill.sources.warehouse import Warehouse
 from waybill.tables import CORRECTABLE_COLUMNS, SETTLEMENT_PERIOD
 
@@ -66,7 +66,7 @@ def compact_log(warehouse: Warehouse) -> None:
     is_valid = F.col("is_valid")
     with warehouse.transaction() as tx:
         # Every invalid row is a group of its own.
-        rows = read_log(tx.read(DELIVERY_FEED.log), DELIVERY_FIELDS).select(
+        rows = read_log(tx.read(DELIVERY_FEED.log), DELIVERY).select(
             F.when(is_valid, F.col("delivery_id")).alias("delivery_id"),
             F.when(~is_valid, F.col("id")).alias("invalid_id"),
             *DELIVERY_FEED.log.columns,

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.json_text import is_strict_object, swap_quotes
 from waybill.operators.constraints import breaks_any, broken_rules
 from waybill.operators.layout import spread, with_columns_once
-from waybill.operators.records import Field
-from waybill.sources.payloads import COURIER_ID, DELIVERY_ID, read_log, valid_couriers
+from waybill.operators.records import Record
+from waybill.sources.payloads import DELIVERY, read_log, valid_couriers
 from waybill.tables import FLAT_DELIVERIES
 
 
-def payload_problems(log: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def payload_problems(log: DataFrame, record: Record) -> DataFrame:
     """One row per log id and unusable field, or a single row for a payload that cannot be read at all."""
-    return read_log(log, fields).where("NOT is_valid").select("id", F.inline("problems"))
+    return read_log(log, record).where("NOT is_valid").select("id", F.inline("problems"))
 
 
 def delivery_violations(flat_deliveries: DataFrame) -> DataFrame:
@@ -44,7 +42,7 @@ def try_quote_swap(log: DataFrame) -> DataFrame:
 
 def unknown_couriers(delivery_log: DataFrame, courier_log: DataFrame, couriers: DataFrame) -> DataFrame:
     """The couriers that readable deliveries name and the dimension lacks; ``is_staged`` if a load could add them."""
-    named = read_log(delivery_log, [COURIER_ID, DELIVERY_ID]).where(F.col("courier_id").isNotNull())
+    named = read_log(delivery_log, DELIVERY.only("courier_id", "delivery_id")).where(F.col("courier_id").isNotNull())
     staged = valid_couriers(courier_log).select("courier_id", F.lit(True).alias("is_staged")).distinct()
     return (
         named.groupBy("courier_id")

@@ -16,7 +16,7 @@ from waybill.plans.marts.ledger import legacy_ledger, monthly_ledger
 from waybill.plans.quality import checks, reconcile
 from waybill.session import checkpointed
 from waybill.sources.folders import read_table
-from waybill.sources.payloads import COURIER_FIELDS, DELIVERY_FIELDS
+from waybill.sources.payloads import COURIER, DELIVERY
 from waybill.tables import (
     COURIERS,
     DELIVERIES,
@@ -53,12 +53,12 @@ def _stacked(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
 
 def check_delivery_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Each fault in the raw delivery log that would make a load fail, by log id and field."""
-    return checks.payload_problems(read_table(spark, folder, RAW_DELIVERIES), DELIVERY_FIELDS)
+    return checks.payload_problems(read_table(spark, folder, RAW_DELIVERIES), DELIVERY)
 
 
 def check_courier_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Each fault in the raw courier log that would make a load fail, by log id and field."""
-    return checks.payload_problems(read_table(spark, folder, RAW_COURIERS), COURIER_FIELDS)
+    return checks.payload_problems(read_table(spark, folder, RAW_COURIERS), COURIER)
 
 
 def check_delivery_constraints(spark: SparkSession, folder: str) -> DataFrame:

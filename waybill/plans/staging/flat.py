@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,24 +10,24 @@ from pyspark.sql import functions as F
 
 from waybill.functions.times import instant, on_days
 from waybill.operators.merge import replace_where
-from waybill.operators.records import Field, read_records
+from waybill.operators.records import Record, read_records
 from waybill.sources.pages import complete_pages, page_records
-from waybill.sources.payloads import COURIER_FIELDS, FLAT_DELIVERY_FIELDS
+from waybill.sources.payloads import COURIER, FLAT_DELIVERY
 from waybill.sources.warehouse import Warehouse
 from waybill.tables import FEED_PAGES, FLAT_COURIERS, FLAT_DELIVERIES
 
 log = logging.getLogger(__name__)
 
 
-def _typed_records(responses: DataFrame, pages: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    records = read_records(page_records(responses, pages.select("page_id", "run_ts", "record_count")), fields)
-    return records.select("page_id", "record_no", "run_ts", *(field.column for field in fields))
+def _typed_records(responses: DataFrame, pages: DataFrame, record: Record) -> DataFrame:
+    records = read_records(page_records(responses, pages.select("page_id", "run_ts", "record_count")), record)
+    return records.select("page_id", "record_no", "run_ts", *record.columns)
 
 
-def read_feed(responses: DataFrame, feed_name: str, fields: Sequence[Field]) -> DataFrame:
+def read_feed(responses: DataFrame, feed_name: str, record: Record) -> DataFrame:
     """The records of a feed's complete fetches as typed rows. An unusable field is null; its row stays."""
     responses = responses.where(F.col("feed_name") == feed_name)
-    return _typed_records(responses, complete_pages(responses), fields)
+    return _typed_records(responses, complete_pages(responses), record)
 
 
 def refresh_couriers(warehouse: Warehouse) -> bool:
@@ -41,7 +40,7 @@ def refresh_couriers(warehouse: Warehouse) -> bool:
             log.warning("No courier fetch is complete; flat_couriers stays as it is")
             return False
         newest_pages = pages.where(F.col("end_run_ts") == instant(newest))
-        tx.replace(FLAT_COURIERS, _typed_records(responses, newest_pages, COURIER_FIELDS))
+        tx.replace(FLAT_COURIERS, _typed_records(responses, newest_pages, COURIER))
     return True
 
 
@@ -56,7 +55,7 @@ def reload_deliveries(warehouse: Warehouse, responses: DataFrame, first_day: dat
     if pages.isEmpty():
         log.warning("No range fetch is complete; flat_deliveries stays as it is")
         return False
-    fetched = _typed_records(responses, pages, FLAT_DELIVERY_FIELDS).select(FLAT_DELIVERIES.columns)
+    fetched = _typed_records(responses, pages, FLAT_DELIVERY).select(FLAT_DELIVERIES.columns)
     in_range = on_days(F.col("order_ts"), first_day, last_day)
     days = warehouse.spark.range(1).select(F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("order_ts"))
     with warehouse.transaction() as tx:
@@ -67,4 +66,4 @@ def reload_deliveries(warehouse: Warehouse, responses: DataFrame, first_day: dat
 def append_deliveries(warehouse: Warehouse, responses: DataFrame) -> None:
     """Add the records of the complete delivery fetches in ``responses`` to flat staging, without deduplication."""
     with warehouse.transaction() as tx:
-        tx.append(FLAT_DELIVERIES, read_feed(responses, "deliveries", FLAT_DELIVERY_FIELDS))
+        tx.append(FLAT_DELIVERIES, read_feed(responses, "deliveries", FLAT_DELIVERY))

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from waybill.operators.joins import broadcast_if_small, join_lookup
 from waybill.operators.merge import without
-from waybill.operators.records import Field
+from waybill.operators.records import Record
 from waybill.operators.running import sum_before, with_running
 from waybill.operators.skew import with_slices
 from waybill.session import checkpointed
 from waybill.sources.pages import FETCH, FETCH_OFFSET, counted_pages, index_responses, page_records
-from waybill.sources.payloads import COURIER_FIELDS, DELIVERY_ID, read_log
+from waybill.sources.payloads import COURIER, DELIVERY, read_log
 from waybill.sources.warehouse import Snapshot, Transaction, Warehouse
 from waybill.tables import FEED_PAGES, RAW_COURIERS, RAW_DELIVERIES, Table
 
@@ -39,7 +39,7 @@ class Feed:
 
     responses: str
     raw_log: Table
-    business_key: Field
+    business_key: Record
 
     @property
     def log(self) -> Table:
@@ -51,10 +51,10 @@ class Feed:
         return Table(f"{self.raw_log.name}_pages", {**_INDEX_TYPES, "body": "string"})
 
 
-COURIER_FEED = Feed("feed_name = 'couriers'", RAW_COURIERS, COURIER_FIELDS[0])
+COURIER_FEED = Feed("feed_name = 'couriers'", RAW_COURIERS, COURIER.only("courier_id"))
 
 # Fetches with an upper bound are range reloads, which go to flat staging instead.
-DELIVERY_FEED = Feed("feed_name = 'deliveries' AND to_ts IS NULL", RAW_DELIVERIES, DELIVERY_ID)
+DELIVERY_FEED = Feed("feed_name = 'deliveries' AND to_ts IS NULL", RAW_DELIVERIES, DELIVERY.only("delivery_id"))
 
 
 def stage_feeds(warehouse: Warehouse) -> dict[str, int]:
@@ -148,8 +148,8 @@ def _journal_entries(responses: DataFrame, pages: DataFrame) -> DataFrame:
 def landed_records(snapshot: Snapshot, feed: Feed) -> DataFrame:
     """The rows of a raw log that came from pages, each with its business key if that is a string."""
     landed = snapshot.read(feed.log).where(F.col("page_id").isNotNull())
-    columns = ["page_id", "record_no", "id", "object_value", "update_ts", feed.business_key.column]
-    return read_log(landed, [feed.business_key]).select(*columns)
+    columns = ["page_id", "record_no", "id", "object_value", "update_ts", *feed.business_key.columns]
+    return read_log(landed, feed.business_key).select(*columns)
 
 
 def staging_report(snapshot: Snapshot, feed: Feed) -> DataFrame:

@@ -10,7 +10,7 @@ from waybill.plans.period import RELOAD_FIRST_DAY, RELOAD_LAST_DAY
 from waybill.plans.staging import fetching, flat, landing
 from waybill.plans.staging.landing import COURIER_FEED, DELIVERY_FEED
 from waybill.sources.folders import read_table
-from waybill.sources.payloads import COURIER_FIELDS, FLAT_DELIVERY_FIELDS, RESTAURANT_FIELDS
+from waybill.sources.payloads import COURIER, FLAT_DELIVERY, RESTAURANT
 from waybill.sources.warehouse import Warehouse
 from waybill.tables import FEED_PAGES, FLAT_COURIERS, FLAT_DELIVERIES, RAW_COURIERS, RAW_DELIVERIES
 
@@ -67,17 +67,17 @@ def append_flat_deliveries(spark: SparkSession, folder: str, *, root: str | None
 
 def read_courier_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all complete courier fetches as typed rows."""
-    return flat.read_feed(read_table(spark, folder, FEED_PAGES), "couriers", COURIER_FIELDS)
+    return flat.read_feed(read_table(spark, folder, FEED_PAGES), "couriers", COURIER)
 
 
 def read_delivery_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all complete delivery fetches as typed rows; a field that does not fit its type is null."""
-    return flat.read_feed(read_table(spark, folder, FEED_PAGES), "deliveries", FLAT_DELIVERY_FIELDS).drop("run_ts")
+    return flat.read_feed(read_table(spark, folder, FEED_PAGES), "deliveries", FLAT_DELIVERY).drop("run_ts")
 
 
 def read_restaurant_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all complete restaurant fetches as typed rows."""
-    return flat.read_feed(read_table(spark, folder, FEED_PAGES), "restaurants", RESTAURANT_FIELDS)
+    return flat.read_feed(read_table(spark, folder, FEED_PAGES), "restaurants", RESTAURANT)
 
 
 def audit_feed_fetches(spark: SparkSession, folder: str) -> DataFrame:

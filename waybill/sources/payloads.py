@@ -2,72 +2,74 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions import values
+from waybill.functions.money import MONEY
+from waybill.functions.values import AMOUNT, NUMBER, RATING, TEXT, TIME
 from waybill.operators.layout import spread
-from waybill.operators.records import Field, read_records
-from waybill.tables import DELIVERY_COLUMNS
-
-COURIER_FIELDS = (Field("_id", "courier_id", values.as_text), Field("name", "courier_name", values.as_text))
-
-RESTAURANT_FIELDS = (Field("_id", "restaurant_key", values.as_text), Field("name", "restaurant_name", values.as_text))
-
-DELIVERY_ID = Field("delivery_id", "delivery_id", values.as_text)
-COURIER_ID = Field("courier_id", "courier_id", values.as_text)
-ORDER_ID = Field("order_id", "order_id", values.as_text)
-ORDER_TS = Field("order_ts", "order_ts", values.as_time)
-DELIVERY_TS = Field("delivery_ts", "delivery_ts", values.as_time)
-ADDRESS = Field("address", "address", values.as_text)
-RATE = Field("rate", "rate", values.as_rating, faults={"not_positive": values.is_rating_too_low})
-RATE_AS_SENT = Field("rate", "rate", values.as_double)
-ORDER_SUM = Field("sum", "order_sum", values.as_money)
-TIP_SUM = Field("tip_sum", "tip_sum", values.as_money)
-
-# A delivery as the fact table needs it.
-DELIVERY_FIELDS = (DELIVERY_ID, COURIER_ID, ORDER_ID, ORDER_TS, DELIVERY_TS, RATE, ORDER_SUM, TIP_SUM)
-
-# The amounts with the fact table's default of 0 where the record omits them, and whether it did.
-_DEFAULTED_AMOUNTS = (
-    Field("sum", "order_sum", values.as_money_or_zero),
-    Field("tip_sum", "tip_sum", values.as_money_or_zero),
-    Field("sum", "sum_defaulted", F.isnull),
-    Field("tip_sum", "tip_defaulted", F.isnull),
+from waybill.operators.records import Field, Record, problem, read_records
+
+COURIER = Record([Field("_id", "courier_id", TEXT), Field("name", "courier_name", TEXT)])
+
+RESTAURANT = Record([Field("_id", "restaurant_key", TEXT), Field("name", "restaurant_name", TEXT)])
+
+# A delivery as it was sent, for flat staging.
+FLAT_DELIVERY = Record(
+    [
+        Field("order_id", "order_id", TEXT),
+        Field("order_ts", "order_ts", TIME),
+        Field("delivery_id", "delivery_id", TEXT),
+        Field("courier_id", "courier_id", TEXT),
+        Field("address", "address", TEXT),
+        Field("delivery_ts", "delivery_ts", TIME),
+        Field("rate", "rate", NUMBER),
+        Field("sum", "order_sum", AMOUNT),
+        Field("tip_sum", "tip_sum", AMOUNT),
+    ]
 )
 
-# A delivery as flat staging keeps it: with its address, and its rating not yet made a whole number.
-FLAT_DELIVERY_FIELDS = (
-    ORDER_ID,
-    ORDER_TS,
-    DELIVERY_ID,
-    COURIER_ID,
-    ADDRESS,
-    DELIVERY_TS,
-    RATE_AS_SENT,
-    ORDER_SUM,
-    TIP_SUM,
+# A delivery as the fact table needs it: without its address, and with a whole, positive rating.
+DELIVERY = Record(
+    [
+        Field("delivery_id", "delivery_id", TEXT),
+        Field("courier_id", "courier_id", TEXT),
+        Field("order_id", "order_id", TEXT),
+        Field("order_ts", "order_ts", TIME),
+        Field("delivery_ts", "delivery_ts", TIME),
+        Field("rate", "rate", RATING),
+        Field("sum", "order_sum", AMOUNT),
+        Field("tip_sum", "tip_sum", AMOUNT),
+    ]
 )
 
 
-def read_log(log: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def read_log(log: DataFrame, record: Record) -> DataFrame:
     """Every row of a raw log with its typed fields, ``is_valid`` and ``problems``."""
-    return read_records(spread(log, "id"), fields)
+    return read_records(spread(log, "id"), record)
 
 
 def valid_couriers(log: DataFrame) -> DataFrame:
     """The usable rows of the raw courier log, repeats included."""
-    return read_log(log, COURIER_FIELDS).where("is_valid").select("id", "update_ts", "courier_id", "courier_name")
+    return read_log(log, COURIER).where("is_valid").select("id", "update_ts", *COURIER.columns)
 
 
 def valid_deliveries(log: DataFrame) -> DataFrame:
     """The usable rows of the raw delivery log as typed versions, repeats included."""
-    return read_log(log, DELIVERY_FIELDS).where("is_valid").select("id", "update_ts", *DELIVERY_COLUMNS)
+    return read_log(log, DELIVERY).where("is_valid").select("id", "update_ts", *DELIVERY.columns)
 
 
 def deliveries_with_default_amounts(log: DataFrame) -> DataFrame:
-    """Like ``valid_deliveries``, but an absent amount counts as 0; ``sum_defaulted`` and ``tip_defaulted`` say so."""
-    fields = (DELIVERY_ID, COURIER_ID, ORDER_ID, ORDER_TS, DELIVERY_TS, RATE, *_DEFAULTED_AMOUNTS)
-    return read_log(log, fields).where("is_valid").select("id", "update_ts", *(field.column for field in fields))
+    """Like ``valid_deliveries``, but an absent amount counts as 0; ``sum_defaulted`` and ``tip_defaulted`` say so.
+
+    An explicit null or an unusable amount gets no default.
+    """
+    excused = [problem("sum", "missing"), problem("tip_sum", "missing")]
+    flags = {"sum_defaulted": F.isnull("order_sum"), "tip_defaulted": F.isnull("tip_sum")}
+    return (
+        read_log(log, DELIVERY)
+        .where(F.col("is_valid") | F.forall("problems", lambda each: each.isin(*excused)))
+        .withColumns(flags)
+        .withColumns({amount: F.zeroifnull(amount).cast(MONEY) for amount in ("order_sum", "tip_sum")})
+        .select("id", "update_ts", *DELIVERY.columns, *flags)
+    )

@@ -13,7 +13,7 @@ from waybill.functions.times import month_start
 from waybill.operators.joins import broadcast_if_small
 from waybill.plans.staging.fetching import LOOKBACK
 from waybill.session import checkpointed
-from waybill.sources.payloads import DELIVERY_FIELDS, read_log
+from waybill.sources.payloads import DELIVERY, read_log
 from waybill.sources.warehouse import Transaction, Warehouse
 from waybill.streaming.batches import DEFAULT_INTERVAL, fold_into, start_stream
 from waybill.tables import Table
@@ -55,7 +55,7 @@ def follow_intake(
     """
     is_stale = F.col("is_valid") & (F.col("update_ts") - F.col("order_ts") > F.lit(lookback))
     windows = (
-        read_log(log, DELIVERY_FIELDS)
+        read_log(log, DELIVERY)
         .groupBy(F.window("update_ts", "15 minutes"))
         .agg(
             F.count("*").alias("log_rows"),
