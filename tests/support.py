@@ -53,7 +53,9 @@ def write_tables(folder: Path, part: int = 0, **rows: list[dict]) -> str:
         directory = folder / f"{table.name}.parquet"
         directory.mkdir(parents=True, exist_ok=True)
         if part == 0 or table.name in rows:
-            pq.write_table(arrow_table(table, rows.get(table.name, [])), directory / f"part-{part}.parquet")
+            # A running stream must not see a half-written file; Spark ignores names that start with an underscore.
+            pq.write_table(arrow_table(table, rows.get(table.name, [])), directory / "_draft")
+            (directory / "_draft").rename(directory / f"part-{part}.parquet")
     return str(folder)
 
 

@@ -3,9 +3,9 @@
 from tests.support import NOON, delivery_record, log_rows, publish_feed, tuples, write_tables
 from waybill.catalog import QUERIES
 from waybill.cli import main
-from waybill.plans.staging.fetching import scheduled_selections
+from waybill.plans.staging.fetching import range_selection, scheduled_selections
 from waybill.sources.warehouse import Warehouse
-from waybill.tables import LEDGER
+from waybill.tables import FLAT_DELIVERIES, LEDGER
 
 
 def test_from_the_feed_to_the_ledger(spark, tmp_path):
@@ -22,6 +22,14 @@ def test_from_the_feed_to_the_ledger(spark, tmp_path):
         assert ledger == [("Анна", 60, 12000)]
 
 
+def test_reloading_the_same_day_twice_keeps_each_row_once(spark, tmp_path):
+    url = publish_feed(tmp_path, range_selection(NOON.date(), NOON.date()), [delivery_record()])
+    warehouse, day = Warehouse(spark, tmp_path / "warehouse"), NOON.date().isoformat()
+    for _ in range(2):
+        assert main(["reload", "--warehouse", warehouse.root, "--url", url, "--lanes", "2", day, day]) == 0
+    assert tuples(warehouse.read(FLAT_DELIVERIES), "delivery_id") == [("d1",)]
+
+
 def test_a_failed_load_is_a_failed_command_and_the_marts_do_not_run(spark, tmp_path, capsys):
     warehouse = Warehouse(spark, tmp_path / "warehouse")
     folder = write_tables(tmp_path / "input", raw_couriers=log_rows("not a record"))

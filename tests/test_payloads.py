@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import delivery_record, frame, log_rows, tuples
-from waybill.functions.canonical import canonical_object
+from waybill.functions.canonical import canonical_object, to_canonical_json
 from waybill.plans.quality.checks import payload_problems, try_quote_swap
 from waybill.sources import payloads
 from waybill.tables import RAW_DELIVERIES
@@ -218,3 +218,9 @@ def test_canonical_spelling(spark):
     }
     texts = frame(spark, RAW_DELIVERIES, log_rows(*expected))
     assert dict(texts.select("object_value", canonical_object(F.col("object_value"))).collect()) == expected
+
+
+def test_typed_values_as_canonical_text(spark):
+    row = spark.sql("SELECT TIMESTAMP_NTZ '2024-06-01 12:00:00.9' AS at, map('я', 1.50, '_b', NULL) AS amounts")
+    text = row.select(to_canonical_json(F.struct("*"))).first()[0]
+    assert text == '{"amounts": {"_b": null, "я": 1.5}, "at": "2024-06-01 12:00:00"}'

@@ -1,20 +1,54 @@
 """Every query that SQL can state returns what its DuckDB statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_same, run_sql, session_settings
+from tests.awkward_tables import awkward_tables
+from tests.support import assert_same, run_sql, write_tables
 from waybill.catalog import QUERIES
 from waybill.crosscheck import has_statement, statement
 
 EXACT_QUERIES = [name for name in QUERIES if has_statement(name)]
+LOADS = ["load_deliveries", "run_detail_store", "resume_blocked_load", "catch_up_daily_loads", "stream_loads"]
+
+CASES = [
+    *(("sample", name) for name in EXACT_QUERIES),
+    *(("awkward", name) for name in EXACT_QUERIES),
+    *((tables, name) for tables in ("broken_courier", "broken_delivery") for name in LOADS),
+]
+
+
+def with_broken_row(folder, log: str, position: int) -> str:
+    tables = awkward_tables(seed=6)
+    tables[log][position]["object_value"] = "not a record"
+    return write_tables(folder, **tables)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_folder, awkward_folder, tmp_path_factory):
+    """The selected cases, run a few at a time: on small tables a query mostly waits for its own planning."""
+    # The awkward tables are also read without broadcasts, and in a time zone that skips some of their times.
+    unusual = spark.newSession()
+    unusual.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    unusual.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    inputs = {
+        "sample": (spark, small_folder),
+        "awkward": (unusual, awkward_folder),
+        "broken_courier": (spark, with_broken_row(tmp_path_factory.mktemp("courier"), "raw_couriers", 200)),
+        "broken_delivery": (spark, with_broken_row(tmp_path_factory.mktemp("delivery"), "raw_deliveries", 330)),
+    }
 
+    def compare(tables: str, name: str) -> None:
+        session, folder = inputs[tables]
+        assert_same(QUERIES[name](session, folder), run_sql(statement(name), folder))
 
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_on_the_sample_tables(spark, small_folder, name):
-    assert_same(QUERIES[name](spark, small_folder), run_sql(statement(name), small_folder))
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=3)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_on_awkward_tables_without_broadcasts_in_another_time_zone(spark, awkward_folder, no_broadcasts, name):
-    with session_settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
-        assert_same(QUERIES[name](spark, awkward_folder), run_sql(statement(name), awkward_folder))
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_equals_its_statement(comparisons, case):
+    comparisons[case].result()

@@ -11,9 +11,11 @@ from waybill.catalog import QUERIES
 from waybill.crosscheck import statement
 from waybill.plans.detail.cursors import DELIVERY_LOAD, save_cursor
 from waybill.sources.files import Files
+from waybill.sources.folders import stream_table
 from waybill.sources.warehouse import Warehouse
 from waybill.streaming import deliveries, queries
 from waybill.streaming.loads import halting_row
+from waybill.tables import RAW_DELIVERIES
 
 # The tables that each stream follows, and whether their rows may come in any order.
 STREAMS = {
@@ -85,6 +87,21 @@ def test_invalid_rows_go_to_quarantine_and_supersede_nothing(spark, tmp_path):
     assert tuples(quarantined, "id", "reason") == [(2, "rate: not_positive")]
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    folder, warehouse = tmp_path / "input", Warehouse(spark, tmp_path / "warehouse")
+    log = stream_table(spark, write_tables(folder, raw_deliveries=log_rows(delivery_record(rate=5))), RAW_DELIVERIES)
+    stream = deliveries.follow_latest(warehouse, log, every="1 second")
+    try:
+        stream.processAllAvailable()
+        write_tables(folder, 1, raw_deliveries=log_rows(delivery_record(rate=3), first_id=2))
+        # The first wait may end on a trigger that had listed the folder just before the file appeared.
+        stream.processAllAvailable()
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert tuples(warehouse.read(deliveries.LATEST_DELIVERIES), "rate", "log_rows") == [(3, 2)]
+
+
 def test_a_late_good_rating_withdraws_an_alert(spark, tmp_path):
     def arrive(part, *rates):
         rows = [fact(10 * part + number, order_ts=NOON, rate=rate) for number, rate in enumerate(rates)]

@@ -10,15 +10,17 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from waybill import tables
 from waybill.catalog import QUERIES
-from waybill.plans.detail.loads import FAILED, load_detail_store
+from waybill.plans.detail.loads import FAILED, load_couriers, load_detail_store
+from waybill.plans.detail.quarantine import load_deliveries_with_quarantine
 from waybill.plans.end_to_end import run_warehouse
 from waybill.plans.marts.ledger import legacy_ledger, monthly_ledger
 from waybill.plans.marts.refresh import LedgerResult, refresh_marts
 from waybill.plans.staging import fetching
+from waybill.plans.staging.flat import reload_deliveries
 from waybill.plans.staging.landing import stage_feeds
 from waybill.session import build_session
 from waybill.sources.feed_client import HttpService, Paging
@@ -54,15 +56,29 @@ def _init(args: argparse.Namespace) -> bool:
     return bool(present)
 
 
+def _service(args: argparse.Namespace) -> HttpService:
+    return HttpService(args.url, json.loads(args.headers.read_text()) if args.headers else {})
+
+
+def _report_fetches(responses: DataFrame) -> bool:
+    unread = fetching.unread_spans(responses).count()
+    print(f"{unread} ranges of pages could not be read" if unread else "All pages were read")
+    return not unread
+
+
 def _fetch(args: argparse.Namespace) -> bool:
     """Finish recent fetches that broke off, then pull the feeds into feed_pages."""
-    service = HttpService(args.url, json.loads(args.headers.read_text()) if args.headers else {})
-    paging, warehouse = Paging(lanes=args.lanes), _warehouse(args)
-    selections = [fetching.range_selection(*args.days)] if args.days else fetching.scheduled_selections(args.as_of)
+    warehouse, service, paging = _warehouse(args), _service(args), Paging(lanes=args.lanes)
     fetching.resume_fetches(warehouse, service, args.as_of - _RESUME_WITHIN, args.as_of, paging)
-    unfinished = fetching.unread_spans(fetching.fetch_feeds(warehouse, service, selections, args.as_of, paging)).count()
-    print(f"{unfinished} ranges of pages could not be read" if unfinished else "All fetches are complete")
-    return not unfinished
+    selections = fetching.scheduled_selections(args.as_of)
+    return _report_fetches(fetching.fetch_feeds(warehouse, service, selections, args.as_of, paging))
+
+
+def _reload(args: argparse.Namespace) -> bool:
+    """Fetch the deliveries of a range of days and, if no page is missing, swap them into flat staging."""
+    warehouse, selection = _warehouse(args), fetching.range_selection(args.first_day, args.last_day)
+    responses = fetching.fetch_feeds(warehouse, _service(args), [selection], args.as_of, Paging(lanes=args.lanes))
+    return _report_fetches(responses) and reload_deliveries(warehouse, responses, args.first_day, args.last_day)
 
 
 def _stage(args: argparse.Namespace) -> bool:
@@ -73,8 +89,12 @@ def _stage(args: argparse.Namespace) -> bool:
 
 def _load(args: argparse.Namespace) -> bool:
     """Load the raw logs into the courier dimension and the delivery facts."""
-    results = load_detail_store(_warehouse(args))
+    warehouse = _warehouse(args)
+    results = [load_couriers(warehouse)] if args.quarantine else load_detail_store(warehouse)
     print(*results, sep="\n")
+    if args.quarantine:
+        changes = load_deliveries_with_quarantine(warehouse)
+        print(f"Deliveries inserted: {changes.inserted}, updated: {changes.updated}")
     return all(result.outcome != FAILED for result in results)
 
 
@@ -111,9 +131,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="waybill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    warehouse, folder, clock = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    warehouse, folder, feed, clock = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     warehouse.add_argument("--warehouse", required=True, help="the warehouse's root folder")
     folder.add_argument("--tables", required=True, help="a folder of NAME.parquet input tables")
+    feed.add_argument("--url", required=True, help="the base URL of the feed service")
+    feed.add_argument("--headers", type=Path, help="a JSON file of request headers, such as credentials")
+    feed.add_argument("--lanes", type=int, default=Paging.lanes, help="how many requests run at a time")
     clock.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="the time of this run")
 
     def command(name: str, run: Callable[[argparse.Namespace], bool], *shared: argparse.ArgumentParser):
@@ -122,15 +145,13 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("init", _init, warehouse, folder)
-    fetch = command("fetch", _fetch, warehouse, clock)
-    fetch.add_argument("--url", required=True, help="the base URL of the feed service")
-    fetch.add_argument("--headers", type=Path, help="a JSON file of request headers, such as credentials")
-    fetch.add_argument("--lanes", type=int, default=Paging.lanes, help="how many requests run at a time")
-    fetch.add_argument(
-        "--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="only these days' deliveries"
-    )
+    command("fetch", _fetch, warehouse, feed, clock)
+    reload = command("reload", _reload, warehouse, feed, clock)
+    for day in ("first_day", "last_day"):
+        reload.add_argument(day, type=date.fromisoformat)
     command("stage", _stage, warehouse)
-    command("load", _load, warehouse)
+    load = command("load", _load, warehouse)
+    load.add_argument("--quarantine", action="store_true", help="set aside deliveries that cannot be loaded, and go on")
     command("marts", _marts, warehouse, clock).add_argument("--ledger", choices=_LEDGERS, default="monthly")
     command("run", _run, warehouse, clock)
     query = command("query", _query, folder)

@@ -24,6 +24,8 @@ _STRING = re.compile(r"""(?:"((?:[^"\\]++|\\.)*+)"|'((?:[^'\\]++|\\.)*+)')""")
 _ESCAPE_OR_QUOTE = re.compile(r'\\.|"')
 _RESPELLED = {"\\'": "'", '"': '\\"'}
 
+_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
 # Beyond this exponent the plain form of a number would take megabytes, so it keeps its exponent.
 _LARGEST_PLAIN_EXPONENT = 1_000_000
 
@@ -78,3 +80,9 @@ def _rewrite_all(texts: pa.Array) -> pa.Array:
 def canonical_object(text: Column) -> Column:
     """The object with sorted keys, double quotes, minimal escapes and plain numbers; null if it is unreadable."""
     return F.arrow_udf(_rewrite_all, "string")(text)
+
+
+def to_canonical_json(value: Column) -> Column:
+    """A struct or map as canonical text. Nulls are kept, and times are written to whole seconds."""
+    options = {"ignoreNullFields": "false", "timestampFormat": _TIME_FORMAT, "timestampNTZFormat": _TIME_FORMAT}
+    return canonical_object(F.to_json(value, options))

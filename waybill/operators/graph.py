@@ -58,27 +58,62 @@ def _are_stars(links: DataFrame) -> bool:
 def count_partners(memberships: DataFrame, group: str, member: str) -> DataFrame:
     """For each member, the exact number of ``partners`` with which it shares a group.
 
-    ``memberships`` is a checkpoint without repeats. The largest groups are never paired up: each member gets a
-    bit mask of those it is in, and its partners through them follow from how many members have each mask. Only the
-    partners that those groups do not already give are listed, through the remaining, smaller groups.
+    ``memberships`` is a checkpoint without repeats. Pairing up the members of a large group would be quadratic, so
+    each partner is counted in the first of three ways that applies:
+
+    1. Through the few largest groups of all. Each member gets a bit mask of those it is in, and the count follows
+       from how many members have each mask.
+    2. Through the member's *home*, the largest of its other groups. The count follows from that group's size.
+    3. Through its remaining, smaller groups. Only these partners are listed.
     """
-    sizes = memberships.groupBy(group).count()
-    largest = [row[0] for row in sizes.orderBy(F.desc("count"), group).take(_MASKED_GROUPS)]
-    bit = F.coalesce(*(F.when(F.col(group) == key, 1 << place) for place, key in enumerate(largest)), F.lit(0))
-    masks = checkpointed(memberships.groupBy(member).agg(F.bit_or(bit).alias("mask")))
-
-    rest = checkpointed(join_lookup(memberships.where(bit == 0).select(group, member), masks, [member]))
-    others = rest.select(group, F.col(member).alias("other"), F.col("mask").alias("other_mask"))
-    listed = (
-        rest.join(others, group)
-        .where((F.col(member) != F.col("other")) & (F.col("mask").bitwiseAND(F.col("other_mask")) == 0))
-        .groupBy(member)
-        .agg(F.count_distinct("other").alias("listed"))
+    rows = memberships.select(F.col(group).alias("group"), F.col(member).alias("member"))
+    sizes = checkpointed(rows.groupBy("group").agg(F.count("*").alias("size")))
+    largest = [row.group for row in sizes.orderBy(F.desc("size"), "group").take(_MASKED_GROUPS)]
+    bit = F.coalesce(*(F.when(F.col("group") == key, 1 << place) for place, key in enumerate(largest)), F.lit(0))
+    home = F.max(F.when(bit == 0, F.struct("size", "group"))).group
+    members = checkpointed(
+        join_lookup(rows, sizes, ["group"]).groupBy("member").agg(F.bit_or(bit).alias("mask"), home.alias("home"))
+    )
+    rest = checkpointed(join_lookup(rows.where(bit == 0), members, ["member"]))
+
+    partners = F.col("masked") + F.zeroifnull("at_home") + F.zeroifnull("listed")
+    return (
+        join_lookup(members, checkpointed(_partners_at_home(rest)), ["home", "mask"])
+        .join(F.broadcast(_partners_by_mask(members)), "mask")
+        .join(_listed_partners(rest), "member", "left")
+        .select(F.col("member").alias(member), partners.alias("partners"))
+    )
+
+
+def _shares_no_masked_group() -> Column:
+    return F.col("mask").bitwiseAND(F.col("other_mask")) == 0
+
+
+def _partners_at_home(rest: DataFrame) -> DataFrame:
+    """For each group and mask in it, how many of the group's other members that mask has not counted."""
+    mix = rest.groupBy("group", "mask").count()
+    itself = (F.col("mask") == 0).cast("int")
+    return (
+        mix.drop("count")
+        .join(mix.withColumnRenamed("mask", "other_mask"), "group")
+        .where(_shares_no_masked_group())
+        .groupBy(F.col("group").alias("home"), "mask")
+        .agg((F.sum("count") - itself).alias("at_home"))
     )
+
+
+def _listed_partners(rest: DataFrame) -> DataFrame:
+    """For each member, how many partners it has that share neither a masked group nor its home with it."""
+    others = rest.select("group", F.col("member").alias("other"), F.col("mask").alias("other_mask"))
     return (
-        masks.join(F.broadcast(_partners_by_mask(masks)), "mask")
-        .join(listed, member, "left")
-        .select(member, (F.col("masked") + F.zeroifnull("listed")).alias("partners"))
+        rest.where(F.col("group") != F.col("home"))
+        .join(others, "group")
+        .where(_shares_no_masked_group() & (F.col("member") != F.col("other")))
+        .select("member", "home", "other")
+        .distinct()
+        .join(others.withColumnRenamed("group", "home"), ["home", "other"], "left_anti")
+        .groupBy("member")
+        .agg(F.count("*").alias("listed"))
     )
 
 

@@ -11,16 +11,16 @@ runs AS (
     FROM generate_series(TIMESTAMP '2024-05-21', TIMESTAMP '2024-07-01', INTERVAL 1 DAY) days(run_ts)
 ),
 known AS (
-    SELECT DISTINCT run_ts, courier_id
-    FROM runs JOIN courier_batch ON id <= courier_horizon
-    QUALIFY bool_and(is_valid) OVER (PARTITION BY run_ts)
+    SELECT courier_id, min(run_ts) AS since
+    FROM (FROM runs JOIN courier_batch ON id <= courier_horizon QUALIFY bool_and(is_valid) OVER (PARTITION BY run_ts))
+    GROUP BY courier_id
 ),
 seen AS (
     SELECT r.run_ts, d.*, min(d.id) FILTER (d.courier_id IS NOT NULL AND k.courier_id IS NULL AND c.id IS NULL)
         OVER (PARTITION BY r.run_ts) AS stop_id
     FROM runs r
     LEFT JOIN delivery_batch d ON d.id <= delivery_horizon
-    LEFT JOIN known k ON k.run_ts = r.run_ts AND k.courier_id = d.courier_id
+    LEFT JOIN known k ON k.since <= r.run_ts AND k.courier_id = d.courier_id
     LEFT JOIN dm_couriers c ON c.courier_id = d.courier_id
 ),
 attempts AS (
