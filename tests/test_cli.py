@@ -1,5 +1,7 @@
 """The command line, from a feed to both marts."""
 
+import pytest
+
 from tests.support import NOON, delivery_record, log_rows, publish_feed, tuples, write_tables
 from waybill.catalog import QUERIES
 from waybill.cli import main
@@ -39,6 +41,11 @@ def test_a_failed_load_is_a_failed_command_and_the_marts_do_not_run(spark, tmp_p
     assert not warehouse.snapshot().has(LEDGER)
 
 
+def test_a_warehouse_that_does_not_exist_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        main(["marts", "--warehouse", str(tmp_path / "mistyped")])
+
+
 def test_queries_can_be_listed_and_written(spark, small_folder, tmp_path, capsys):
     assert main(["list"]) == 0
     assert [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

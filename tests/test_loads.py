@@ -159,6 +159,17 @@ def test_quarantined_and_parked_rows_are_kept_once_and_parked_ones_retried(spark
     assert warehouse.read(quarantine.PARKED).isEmpty()
 
 
+def test_a_parked_row_does_not_undo_what_an_ordinary_load_stored_meanwhile(spark, tmp_path):
+    warehouse = with_backlog(spark, tmp_path, [delivery_record("d1", "c9", sum=1)])
+    quarantine.load_deliveries_with_quarantine(warehouse)
+    with warehouse.transaction() as tx:
+        tx.append(RAW_DELIVERIES, frame(spark, RAW_DELIVERIES, log_rows(delivery_record("d1", sum=2), first_id=2)))
+    loads.load_detail_store(warehouse)
+
+    quarantine.load_deliveries_with_quarantine(warehouse)
+    assert facts_of(warehouse) == [(1, "d1", "c1", 2)]
+
+
 @pytest.mark.parametrize("second_courier", [{"_id": "c8", "name": "Sound"}, "not a record"])
 def test_catching_up_equals_running_the_loads_one_by_one(spark, tmp_path, second_courier):
     def landed(rows, days):

@@ -6,15 +6,28 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_tables import awkward_tables
-from tests.support import NOON, assert_same, couriers, delivery_record, fact, log_rows, run_sql, tuples, write_tables
+from tests.support import (
+    NOON,
+    assert_same,
+    couriers,
+    delivery_record,
+    fact,
+    log_rows,
+    run_sql,
+    tuples,
+    warehouse_with,
+    write_tables,
+)
 from waybill.catalog import QUERIES
 from waybill.crosscheck import statement
 from waybill.plans.detail.cursors import DELIVERY_LOAD, save_cursor
+from waybill.plans.marts.running_ledger import RUNNING_LEDGER
 from waybill.sources.files import Files
 from waybill.sources.folders import stream_table
 from waybill.sources.warehouse import Warehouse
 from waybill.streaming import deliveries, queries
 from waybill.streaming.loads import halting_row
+from waybill.streaming.marts import follow_ledger
 from waybill.tables import RAW_DELIVERIES
 
 # The tables that each stream follows, and whether their rows may come in any order.
@@ -102,6 +115,13 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     assert tuples(warehouse.read(deliveries.LATEST_DELIVERIES), "rate", "log_rows") == [(3, 2)]
 
 
+def test_the_streamed_ledger_exists_before_any_row_arrives(spark, tmp_path):
+    warehouse = warehouse_with(spark, tmp_path, fct_deliveries=[fact(1)])
+    (tmp_path / "silent" / "raw_deliveries.parquet").mkdir(parents=True)
+    follow_ledger(warehouse, stream_table(spark, tmp_path / "silent", RAW_DELIVERIES), every=None).awaitTermination()
+    assert tuples(warehouse.read(RUNNING_LEDGER), "courier_id", "orders_count") == [("c1", 1)]
+
+
 def test_a_late_good_rating_withdraws_an_alert(spark, tmp_path):
     def arrive(part, *rates):
         rows = [fact(10 * part + number, order_ts=NOON, rate=rate) for number, rate in enumerate(rates)]

@@ -42,6 +42,13 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(), args.warehouse)
 
 
+def _existing_warehouse(args: argparse.Namespace) -> Warehouse:
+    warehouse = _warehouse(args)
+    if warehouse.snapshot().version == 0:
+        raise SystemExit(f"There is no warehouse at {warehouse.root}; start one with init or fetch")
+    return warehouse
+
+
 def _report_marts(result: LedgerResult) -> bool:
     print("Both marts were refreshed" if result.is_stored else f"The marts were refused: {result.violations}")
     return result.is_stored
@@ -83,13 +90,13 @@ def _reload(args: argparse.Namespace) -> bool:
 
 def _stage(args: argparse.Namespace) -> bool:
     """Land the records of complete fetches in the raw logs."""
-    print("Records landed:", stage_feeds(_warehouse(args)))
+    print("Records landed:", stage_feeds(_existing_warehouse(args)))
     return True
 
 
 def _load(args: argparse.Namespace) -> bool:
     """Load the raw logs into the courier dimension and the delivery facts."""
-    warehouse = _warehouse(args)
+    warehouse = _existing_warehouse(args)
     results = [load_couriers(warehouse)] if args.quarantine else load_detail_store(warehouse)
     print(*results, sep="\n")
     if args.quarantine:
@@ -100,12 +107,12 @@ def _load(args: argparse.Namespace) -> bool:
 
 def _marts(args: argparse.Namespace) -> bool:
     """Refresh the courier ledger and the settlement report together."""
-    return _report_marts(refresh_marts(_warehouse(args), args.as_of, _LEDGERS[args.ledger]))
+    return _report_marts(refresh_marts(_existing_warehouse(args), args.as_of, _LEDGERS[args.ledger]))
 
 
 def _run(args: argparse.Namespace) -> bool:
     """Stage, load and refresh the marts."""
-    result = run_warehouse(_warehouse(args), args.as_of)
+    result = run_warehouse(_existing_warehouse(args), args.as_of)
     print(f"Records landed: {result.records_landed}", *result.loads, sep="\n")
     return result.ledger is not None and _report_marts(result.ledger)
 

@@ -10,7 +10,7 @@ from waybill.plans.detail.cursors import DELIVERY_LOAD, backlog, read_cursor, sa
 from waybill.plans.detail.loads import first_rows_of_unknown_couriers
 from waybill.plans.detail.writes import FactChanges, upsert_facts
 from waybill.session import checkpointed
-from waybill.sources.payloads import DELIVERY, read_log
+from waybill.sources.payloads import DELIVERY, read_log, valid_deliveries
 from waybill.sources.warehouse import Transaction, Warehouse
 from waybill.tables import COURIERS, DELIVERY_TYPES, RAW_DELIVERIES, RAW_LOG_TYPES, WORKFLOW_SETTINGS, Table
 
@@ -19,6 +19,9 @@ QUARANTINE = Table("quarantined_deliveries", {**RAW_LOG_TYPES, "reason": "string
 # A parked row is superseded once a later version of its delivery is stored; its retry must not undo that version.
 PARKED = Table("parked_deliveries", {"id": "bigint", **DELIVERY_TYPES, "is_superseded": "boolean"})
 
+# The log id up to which is_superseded takes account of stored versions.
+_MARKED_UP_TO = f"{PARKED.name}.marked_up_to"
+
 
 def _reason(problems: Column) -> Column:
     return F.array_join(F.transform(problems, lambda each: F.concat_ws(": ", each.field_name, each.problem)), "; ")
@@ -40,24 +43,37 @@ def quarantine_invalid(tx: Transaction, rows: DataFrame, quarantine: Table = QUA
 def load_deliveries_with_quarantine(warehouse: Warehouse) -> FactChanges:
     """Consume the whole backlog, and retry the rows parked by earlier runs. All outputs commit together."""
     with warehouse.transaction() as tx:
-        batch = backlog(tx.read(RAW_DELIVERIES), read_cursor(tx.read(WORKFLOW_SETTINGS), DELIVERY_LOAD))
-        last_id = batch.agg(F.max("id")).first()[0]
+        cursor = read_cursor(tx.read(WORKFLOW_SETTINGS), DELIVERY_LOAD)
+        batch = backlog(tx.read(RAW_DELIVERIES), cursor)
+        last_id = batch.agg(F.coalesce(F.max("id"), F.lit(cursor))).first()[0]
         arrived = quarantine_invalid(tx, batch).withColumn("is_superseded", F.lit(False))
-        candidates = arrived.unionByName(tx.read(PARKED))
+        candidates = arrived.unionByName(_parked_rows(tx, cursor))
 
         unknown = checkpointed(first_rows_of_unknown_couriers(candidates, tx.read(COURIERS)))
         gated = join_lookup(candidates, unknown.select("courier_id", F.lit(True).alias("must_wait")), ["courier_id"])
         released = gated.where(F.col("must_wait").isNull())
         changes = upsert_facts(tx, released.where("NOT is_superseded"))
 
-        if last_id is not None or not released.isEmpty():
-            tx.replace(PARKED, _mark_superseded(checkpointed(gated.where("must_wait")), changes))
-        if last_id is not None:
+        if last_id != tx.marks.get(_MARKED_UP_TO) or not released.isEmpty():
+            tx.replace(PARKED, _mark_superseded(checkpointed(gated.where("must_wait")), changes.rows))
+            tx.marks[_MARKED_UP_TO] = last_id
+        if last_id > cursor:
             save_cursor(tx, DELIVERY_LOAD, last_id)
     return changes
 
 
-def _mark_superseded(parked: DataFrame, changes: FactChanges) -> DataFrame:
+def _parked_rows(tx: Transaction, cursor: int) -> DataFrame:
+    """The parked rows, marked also for the versions that ordinary loads have stored since the last run."""
+    marked_up_to = tx.marks.get(_MARKED_UP_TO, cursor)
+    if marked_up_to >= cursor:
+        return tx.read(PARKED)
+    meanwhile = valid_deliveries(backlog(tx.read(RAW_DELIVERIES), marked_up_to, up_to=cursor))
+    stored = checkpointed(meanwhile.groupBy("delivery_id").agg(F.max("id").alias("log_id")))
+    return checkpointed(_mark_superseded(tx.read(PARKED), stored))
+
+
+def _mark_superseded(parked: DataFrame, stored: DataFrame) -> DataFrame:
+    """Mark the parked rows that are older than the ``log_id`` of their delivery in ``stored``."""
     is_overtaken = (F.col("log_id") > F.col("id")).eqNullSafe(True)
-    marked = join_lookup(parked, changes.rows.select("delivery_id", "log_id"), ["delivery_id"])
-    return marked.withColumn("is_superseded", F.col("is_superseded") | is_overtaken)
+    marked = join_lookup(parked, stored.select("delivery_id", "log_id"), ["delivery_id"])
+    return marked.withColumn("is_superseded", F.col("is_superseded") | is_overtaken).select(PARKED.columns)
