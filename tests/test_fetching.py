@@ -82,7 +82,7 @@ def test_requests_carry_bounds_and_headers_and_errors_become_responses(monkeypat
 def test_unread_spans_are_the_gaps_and_open_ends(spark):
     two = [{}, {}]
     pages = [response(1, 2, two), response(2, 3, two), response(3, 9, []), response(4, 30, [])]
-    pages += [response(5, 0, two, fetch_id=2), response(6, 0, None, fetch_id=3)]
+    pages += [response(5, 0, two, fetch_id=2), response(6, 0, [], fetch_id=2), response(7, 0, None, fetch_id=3)]
     spans = fetching.unread_spans(frame(spark, FEED_PAGES, pages))
     found = tuples(spans, "fetch_id", "start_offset", "stop_offset")
     assert found == [(1, 0, 2), (1, 5, 9), (2, 2, None), (3, 0, None)]

@@ -18,7 +18,7 @@ _BYTES_PER_FIELD = 16
 _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
 # The Bloom filter is a table of 64-bit words, each key setting a few bits in one of them. With 4 keys to a word it
-# lets through 0.5% of other keys. At its largest it holds 32 MB of bits; with 24 keys to a word it is not worth it.
+# lets through 0.5% of other keys; with 24 it is no longer worth using. _MOST_WORDS bounds what is broadcast.
 _BITS_PER_KEY = 4
 _KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 24
 _MOST_WORDS = 2**22

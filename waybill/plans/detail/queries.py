@@ -133,6 +133,14 @@ def load_deliveries_quarantine(spark: SparkSession, folder: str, *, root: str |
     return join_batch(facts, changes.rows, ["delivery_id"], "left").fillna({"change_kind": "unchanged"})
 
 
+def retry_parked_deliveries(spark: SparkSession, folder: str, *, root: str | None = None) -> DataFrame:
+    """Load deliveries ahead of their couriers, then the couriers, and list what retrying the parked rows stored."""
+    warehouse = Warehouse.over(spark, folder, DETAIL_TABLES, root)
+    quarantine.load_deliveries_with_quarantine(warehouse)
+    loads.load_couriers(warehouse)
+    return quarantine.load_deliveries_with_quarantine(warehouse).rows
+
+
 def catch_up_daily_loads(
     spark: SparkSession, folder: str, *, run_times: Sequence[datetime] = DAILY_RUNS, root: str | None = None
 ) -> DataFrame:

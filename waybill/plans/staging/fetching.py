@@ -107,12 +107,9 @@ def unread_spans(responses: DataFrame) -> DataFrame:
         with_slices(counted, FETCH, order), FETCH, order, read_to=max_before(page_end), has_ended=max_before(is_empty)
     )
     gaps = placed.withColumn("stop_offset", F.col("page_offset")).where(F.zeroifnull("read_to") < F.col("stop_offset"))
-    open_ends = index.groupBy(*FETCH).agg(
-        F.min("from_ts").alias("from_ts"),
-        F.max("to_ts").alias("to_ts"),
-        F.max(page_end).alias("read_to"),
-        F.max(is_empty).alias("has_ended"),
-    )
+    bounds = index.groupBy(*FETCH).agg(F.min("from_ts").alias("from_ts"), F.max("to_ts").alias("to_ts"))
+    progress = counted.groupBy(*FETCH).agg(F.max(page_end).alias("read_to"), F.max(is_empty).alias("has_ended"))
+    open_ends = bounds.join(progress, FETCH, "left")
     return (
         gaps.unionByName(open_ends, allowMissingColumns=True)
         .where(~F.col("has_ended").eqNullSafe(True))

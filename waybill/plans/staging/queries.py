@@ -83,3 +83,8 @@ def read_restaurant_feed(spark: SparkSession, folder: str) -> DataFrame:
 def audit_feed_fetches(spark: SparkSession, folder: str) -> DataFrame:
     """The health of every fetch: finished or not, and its failed, repeated and missing pages."""
     return fetching.audit_fetches(read_table(spark, folder, FEED_PAGES))
+
+
+def unread_feed_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranges of offsets that resuming would ask for; one without a ``stop_offset`` runs to the feed's end."""
+    return fetching.unread_spans(read_table(spark, folder, FEED_PAGES))

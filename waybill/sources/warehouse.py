@@ -183,11 +183,13 @@ class Warehouse:
         return Transaction(self)
 
     def compact(self, table: Table) -> None:
-        """Gather the many small folders that appends leave into new, evenly sized files."""
+        """Gather the many small folders that appends leave into new files, with the columns that ``table`` names.
+
+        The files hold ranges of the first column, so that a scan above a cursor can still skip most of them.
+        """
+        order = [_month_of(table), table.columns[0]] if table.dated_by else [table.columns[0]]
         with self.transaction() as tx:
-            month = _month_of(table) if table.dated_by else F.lit(0)
-            # Rebalancing puts a small month into one task and splits a large one over many.
-            tx.replace(table, tx.read(table).withColumn(_MONTH, month).hint("rebalance", _MONTH))
+            tx.replace(table, tx.read(table).repartitionByRange(*order))
 
     def unused_folders(self, table: Table) -> list[str]:
         """The table's data folders that the newest commit does not name: old versions and those of stopped jobs.

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waybill.functions.times import seconds_between
 from waybill.operators.joins import join_lookup
-from waybill.operators.merge import last_per_key
+from waybill.operators.merge import last_per_key, look_up, matching
 from waybill.operators.running import keep_changes
 from waybill.operators.skew import with_slices
 from waybill.plans.detail.quarantine import QUARANTINE, quarantine_invalid
@@ -37,7 +37,8 @@ COURIER_WAITS = Table(
     dated_by="update_ts",
 )
 
-_COURIER_SIGHTINGS = Table("courier_sightings", {"courier_id": "string", "first_seen_ts": "timestamp_ntz"})
+# A row is appended only when it is earlier than all of its courier's rows so far.
+_COURIER_SIGHTINGS = Table("courier_sightings", {"courier_id": "string", "courier_seen_ts": "timestamp_ntz"})
 
 _DELIVERY, _COURIER = ["delivery_id"], ["courier_id"]
 _LAST_COMPARED_ID = f"{DELIVERY_CHANGES.name}.last_log_id"
@@ -98,19 +99,31 @@ def follow_courier_waits(
     return start_stream(both, warehouse, COURIER_WAITS.name, _match_couriers, every)
 
 
-def _match_couriers(tx: Transaction, batch: DataFrame) -> None:
-    def earliest(sightings: DataFrame) -> DataFrame:
-        return sightings.groupBy("courier_id").agg(F.min("first_seen_ts").alias("first_seen_ts"))
+def _earliest(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("courier_id").agg(F.min("courier_seen_ts").alias("courier_seen_ts"))
+
+
+def _record_sightings(tx: Transaction, courier_rows: DataFrame) -> DataFrame:
+    """Note the couriers that a batch shows for the first time, or earlier than was known, and return their ids."""
+    arrived = checkpointed(_earliest(valid_couriers(courier_rows).withColumnRenamed("update_ts", "courier_seen_ts")))
+    known = _earliest(matching(tx.read(_COURIER_SIGHTINGS), arrived, _COURIER)).toDF("courier_id", "known_ts")
+    is_news = F.col("known_ts").isNull() | (F.col("courier_seen_ts") < F.col("known_ts"))
+    news = checkpointed(arrived.join(known, _COURIER, "left").where(is_news))
+    tx.append(_COURIER_SIGHTINGS, news)
+    return news.select(_COURIER)
 
-    seen = F.col("first_seen_ts")
-    couriers = valid_couriers(batch.where("is_courier")).withColumnRenamed("update_ts", "first_seen_ts")
-    sighted = fold_into(tx, _COURIER_SIGHTINGS, couriers, _COURIER, earliest)
-    stored = join_lookup(tx.read(COURIER_WAITS), sighted, _COURIER, "inner")
+
+def _match_couriers(tx: Transaction, batch: DataFrame) -> None:
     columns = ["id", "delivery_id", "courier_id", "update_ts"]
-    outdated = checkpointed(stored.where(~seen.eqNullSafe(F.col("courier_seen_ts"))).select(columns))
+    sighted = _record_sightings(tx, batch.where("is_courier"))
+    outdated = checkpointed(join_lookup(tx.read(COURIER_WAITS).select(columns), sighted, _COURIER, "left_semi"))
 
     deliveries = checkpointed(valid_deliveries(batch.where("NOT is_courier")).select(columns))
     new = checkpointed(join_lookup(deliveries, tx.read(COURIERS).select(_COURIER), _COURIER, "left_anti"))
+    rows = new.unionByName(outdated)
+
+    seen = F.col("courier_seen_ts")
     wait = F.when(seen.isNotNull(), F.greatest(seconds_between(F.col("update_ts"), seen), F.lit(0)))
-    matched = join_lookup(new.unionByName(outdated), tx.read(_COURIER_SIGHTINGS), _COURIER)
-    tx.upsert(COURIER_WAITS, matched.withColumns({"courier_seen_ts": seen, "wait_seconds": wait}), ["id"], outdated)
+    sightings = checkpointed(_earliest(look_up(tx.read(_COURIER_SIGHTINGS), rows, _COURIER)))
+    matched = join_lookup(rows, sightings, _COURIER).withColumn("wait_seconds", wait)
+    tx.upsert(COURIER_WAITS, matched, ["id"], replacing=outdated)
