@@ -51,6 +51,14 @@ def test_compacting_keeps_repeated_rows_in_fewer_files(spark, tmp_path):
     assert warehouse.unused_folders(DELIVERIES) == [folder.path for folder in tx.folders(DELIVERIES)]
 
 
+def test_live_folders_are_not_unused_under_another_spelling_of_the_root(spark, tmp_path):
+    with Warehouse(spark, tmp_path).transaction() as tx:
+        tx.append(COURIERS, frame(spark, COURIERS, couriers("a")))
+        tx.append(DELIVERIES, frame(spark, DELIVERIES, [fact(1)]))
+    respelled = Warehouse(spark, tmp_path.as_uri())
+    assert respelled.unused_folders(COURIERS) == respelled.unused_folders(DELIVERIES) == []
+
+
 def test_a_warehouse_without_a_root_lies_in_the_shared_folder(spark):
     assert Path(Warehouse(spark).root).parent == Path(shared_folder(spark))
 

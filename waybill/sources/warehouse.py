@@ -98,9 +98,11 @@ class Transaction(Snapshot):
         self._tables[table.name] = []
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows. As in every write, the table's columns are taken from them by name and others are ignored."""
         self._tables[table.name] = self.folders(table) + self._write(table, rows)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make the rows the table's whole content. They may be computed from the table itself."""
         self._tables[table.name] = self._write(table, rows)
 
     def rewrite(self, table: Table, months_of: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
@@ -196,9 +198,10 @@ class Warehouse:
 
         Nothing here deletes. They can be removed once no job is running and no reader needs an earlier commit.
         """
-        used = {folder.path for folder in self.snapshot().folders(table)}
+        # The root may be spelled otherwise than when a folder was written, so only what lies below it is compared.
+        used = {folder.path.rpartition(f"/{table.name}/")[2] for folder in self.snapshot().folders(table)}
         base = f"{self.root}/{table.name}"
-        paths = [f"{base}/{name}" for name in self.files.names(f"{base}/v*")]
+        names = self.files.names(f"{base}/v*")
         if table.dated_by:
-            paths = [f"{path}/{month}" for path in paths for month in self.files.names(f"{path}/{_MONTH}=*")]
-        return [path for path in paths if path not in used]
+            names = [f"{name}/{month}" for name in names for month in self.files.names(f"{base}/{name}/{_MONTH}=*")]
+        return [f"{base}/{name}" for name in names if name not in used]
