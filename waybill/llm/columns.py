@@ -1,6 +1,6 @@
 """Adding columns to a caller's rows, whatever other columns those have."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -45,19 +45,23 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(struct)).alias(*working)).drop(*names).withColumnsRenamed(working)
 
 
-def with_computed(rows: DataFrame, inputs: Sequence[Column], schema: str, compute: Callable[..., Iterable]) -> DataFrame:
+def with_computed(
+    rows: DataFrame, inputs: Sequence[Column], schema: str, prepare: Callable[[], Callable[..., Iterable[tuple]]]
+) -> DataFrame:
     """Add the columns of ``schema`` from Python. Only ``inputs`` leave the JVM.
 
-    ``compute`` gets one list of values per input and gives one tuple of results per row.
+    Each task calls ``prepare`` once. The function it returns gets one list of values per input, again and again,
+    and gives one tuple of results per row.
     """
     declared = T.StructType.fromDDL(schema)
     kind = to_arrow_type(declared)
 
-    def on_batch(*columns: pa.Array) -> pa.Array:
-        parts = [pa.array([], kind)]
-        for start in range(0, len(columns[0]), _ROWS_AT_ONCE):
-            values = [column.slice(start, _ROWS_AT_ONCE).to_pylist() for column in columns]
-            parts.append(pa.array(list(compute(*values)), kind))
-        return pa.concat_arrays(parts)
+    def on_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        compute = prepare()
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                values = [column.to_pylist() for column in batch.slice(start, _ROWS_AT_ONCE).flatten()]
+                yield pa.array(list(compute(*values)), kind)
 
-    return with_fields(rows, F.arrow_udf(on_batch, declared)(*inputs))
+    packed = F.struct(*(column.alias(f"input_{number}") for number, column in enumerate(inputs)))
+    return with_fields(rows, F.arrow_udf(on_batches, declared)(packed))

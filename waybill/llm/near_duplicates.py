@@ -108,7 +108,8 @@ def _with_groups(documents: DataFrame, shingle_words: int, radius: int, shard_si
     def fingerprints(texts: list[bytes]) -> Iterator[tuple[int]]:
         return ((simhash(text, shingle_words),) for text in texts)
 
-    rows = checkpointed(with_computed(documents, [text_bytes()], "fingerprint bigint", fingerprints).drop("text"))
+    printed = with_computed(documents, [text_bytes()], "fingerprint bigint", lambda: fingerprints)
+    rows = checkpointed(printed.drop("text"))
     distinct = checkpointed(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")))
     components = connected_components(fingerprint_links(distinct, radius, shard_size), "left", "right")
     duplicated = checkpointed(
