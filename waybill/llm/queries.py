@@ -5,15 +5,90 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.llm.chat import ChatTemplate, format_segments, join_segments
 from waybill.llm.columns import text_bytes
+from waybill.llm.decontamination import find_benchmark_items
+from waybill.llm.examples import Examples, is_held_out, sample_examples
+from waybill.llm.html_extraction import extract_main_text
+from waybill.llm.mixing import mix_sources
 from waybill.llm.near_duplicates import near_duplicate_groups
+from waybill.llm.quality_classifier import fit_quality, score_quality
+from waybill.llm.quality_rules import apply_quality_rules
 from waybill.llm.repeated_passages import bytes_outside, find_repeated_passages
-from waybill.llm.tables import DOCUMENTS
-from waybill.sources.folders import read_table
+from waybill.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
+from waybill.llm.toxicity import fit_toxicity, score_toxicity
+from waybill.llm.url_filter import ALLOW, BLOCK, judge_urls
+from waybill.sources.folders import literal_rows, read_table
 
+GOOD_FROM, TOXIC_FROM = 0.5, 0.7
 
-def _texts(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, DOCUMENTS).select("doc_id", "text")
+URL_RULES = (
+    {"host": "net", "path": "/", "verdict": BLOCK},
+    {"host": "example.net", "path": "/en/", "verdict": ALLOW},
+    {"host": "example.com", "path": "/de/", "verdict": BLOCK},
+    {"host": "org", "path": "/fr/", "verdict": ALLOW},
+)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The shuffled corpus at its own size, with each source's share in proportion to the square root of its size."""
+    return mix_sources(read_table(spark, folder, DOCUMENTS))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, whether it holds a benchmark item, which ones, and the fewest word edits of any."""
+    matches = F.col("matches")
+    return find_benchmark_items(_texts(spark, folder), read_table(spark, folder, BENCHMARK)).select(
+        "doc_id",
+        (F.size(matches) > 0).alias("contaminated"),
+        F.size(matches).alias("n_items"),
+        F.array_join(matches["item_id"].cast("array<string>"), ",").alias("items"),
+        F.array_min(matches["distance"]).alias("least_distance"),
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good, from a network that has not seen the held-out labels."""
+    texts = _texts(spark, folder)
+    return _predictions(score_quality(texts, fit_quality(training_examples(texts, folder, "quality"))), GOOD_FROM)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's verdict under ``URL_RULES``; a page that no rule fits is allowed."""
+    rules = literal_rows(spark, URL_RULES, "host string, path string, verdict string")
+    return judge_urls(read_table(spark, folder, PAGES), rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Format conversations and read them back. The digests show whether every turn and the loss mask survived."""
+    read_back, loss_text = F.col("turns"), F.col("loss_text")
+    lines = F.transform(read_back, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return (
+        join_segments(format_segments(turns, template))
+        .withColumns({"turns": template.read_turns(F.col("text")), "loss_text": template.unescaped(loss_text)})
+        .select(
+            "conv_id",
+            F.size(read_back).cast("bigint").alias("n_turns"),
+            F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
+            F.length(loss_text).cast("bigint").alias("loss_chars"),
+            F.sha2(loss_text, 256).alias("loss_sha256"),
+            F.length("text").cast("bigint").alias("formatted_chars"),
+            "is_valid",
+        )
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    pages = extract_main_text(read_table(spark, folder, PAGES))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts under the quality rules, and whether it is kept."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = apply_quality_rules(_texts(spark, folder))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "n_removed_lines", "removed_chars")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,3 +108,24 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
         F.size(spans).cast("bigint").alias("n_spans"),
         F.sha2(bytes_outside(text_bytes(), spans), 256).alias("kept_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, from a model that has not seen the held-out labels."""
+    texts = _texts(spark, folder)
+    model = fit_toxicity(texts, training_examples(texts, folder, "toxic"))
+    return _predictions(score_toxicity(texts, model), TOXIC_FROM)
+
+
+def training_examples(documents: DataFrame, folder: str, label: str) -> Examples:
+    """A bounded sample of the documents that the folder's labels cover and that are not held out."""
+    return sample_examples(documents, read_table(documents.sparkSession, folder, LABELS).where(~is_held_out()), label)
+
+
+def _texts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, DOCUMENTS).select("doc_id", "text")
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
