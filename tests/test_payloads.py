@@ -7,6 +7,7 @@ from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 from random import Random
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.support import delivery_record, frame, log_rows, tuples
@@ -34,7 +35,12 @@ VALUES = {
         '"0001-01-02 00:00:00"',
         "1700000000",
     ],
-    "rate": '0.5 0.51 1.5 2.5 "4.5" -0 -1e30 2147483647.4 2147483647.5 5e0 "5e0" true'.split(),
+    "rate": [
+        *'0.5 0.51 1.5 2.5 "4.5" -0 -1e30 2147483647.4 2147483647.5 5e0 "5e0" true'.split(),
+        *'0.5000000000000000000000000001 25e-1 0.0105E3 "+03.50" -1.5 1e-999999 1e999999'.split(),
+        "2.5" + "0" * 60 + "1",
+        '{"a": 1, "a": 2}',
+    ],
     "sum": [
         "10.123455",
         "-10.123455",
@@ -43,6 +49,12 @@ VALUES = {
         "99999999999999.999995",
         "1.5e3",
         "1e400",
+        "0e400",
+        "1.234567890123456789e13",
+        "9.999999999999999999e13",
+        "0.000004" + "9" * 40,
+        "0." + "3" * 1500,
+        '{"a": 1, "a": 2}',
         '"007.5"',
         '" 5"',
         '"1 200,50"',
@@ -64,6 +76,10 @@ WHOLE_TEXTS = [
     f"{SOUND},{SOUND}",
     f"{SOUND},{SOUND}]",
     SOUND + SOUND,
+    *(f'{SOUND},{{"{key}": "yes"}}] junk' for key in ("end", "\\u0065nd", "waybill: end of text")),
+    "{1: 2}",
+    "{null: 2}",
+    SOUND[:-1] + ', "serial": ' + "7" * 1001 + "}",
     SOUND[:-1] + ",}",
     SOUND[:-1] + ', "note": "\\xa0"}',
     SOUND[:-1] + ', "more": {"rate": 0, "a": 1, "a": 2}}',
@@ -191,6 +207,7 @@ def test_courier_problems(spark):
 def test_only_an_absent_amount_gets_the_default(spark):
     tipless = {key: value for key, value in delivery_record().items() if key != "tip_sum"}
     rows = log_rows(delivery_record(), tipless, delivery_record(tip_sum=None), tipless | {"sum": "much"}, "junk")
+    rows += log_rows(SOUND.replace("1000", '{"a": 1, "a": 2}'), first_id=6)
     defaulted = payloads.deliveries_with_default_amounts(frame(spark, RAW_DELIVERIES, rows))
     assert tuples(defaulted, "id", "tip_sum", "sum_defaulted", "tip_defaulted") == [
         (1, 0, False, False),
@@ -215,11 +232,25 @@ def test_canonical_spelling(spark):
         '{"t": "\\u0416\\/\\u000A\\u001F\\u007f"}': '{"t": "Ж/\\n\\u001f\x7f"}',
         '{"\\ud83d\\udeb2": 1, "\\uff5e": 2, "\\uff5e": 3}': '{"\uff5e": 3, "\U0001f6b2": 1}',
         '{"half": "\\ud83d"}': '{"half": "\\ud83d"}',
+        '{"n": [1e1000001, -0.0, 0e99999999999]}': '{"n": [1' + "0" * 1_000_001 + ".0, 0.0, 0.0]}",
+        "{'a':" * 995 + "1.10" + "}" * 995: '{"a": ' * 995 + "1.1" + "}" * 995,
     }
     texts = frame(spark, RAW_DELIVERIES, log_rows(*expected))
     assert dict(texts.select("object_value", canonical_object(F.col("object_value"))).collect()) == expected
 
 
+def test_canonical_text_exists_exactly_for_readable_payloads(spark):
+    extras = [f'"{"k" * 60_000}": 1', '"a": ' + "[" * 2000 + "]" * 2000, '"a": ' + "[" * 990 + "]" * 990]
+    log = frame(spark, RAW_DELIVERIES, log_rows(*(f"{SOUND[:-1]}, {extra}}}" for extra in extras)))
+    read = payloads.read_log(log, payloads.DELIVERY).withColumn("text", canonical_object(F.col("object_value")))
+    assert all(row.is_valid == (row.text is not None) for row in read.collect())
+
+
+def test_a_number_without_a_plain_form_is_named(spark):
+    with pytest.raises(PythonException, match="1e9999999999 has no plain form"):
+        spark.range(1).select(canonical_object(F.lit('{"n": 1e9999999999}'))).collect()
+
+
 def test_typed_values_as_canonical_text(spark):
     row = spark.sql("SELECT TIMESTAMP_NTZ '2024-06-01 12:00:00.9' AS at, map('я', 1.50, '_b', NULL) AS amounts")
     text = row.select(to_canonical_json(F.struct("*"))).first()[0]

@@ -29,7 +29,7 @@ def test_only_an_array_of_objects_is_a_good_page(spark):
     good = {"[]": 0, " [ ] ": 0, "[{}]": 1, '[{"a": 1, "a": [2]}, {"b": "]"}]': 2}
     # Made-up broken responses.
     bad = ["", "{}", "null", "[1]", '[""]', "[null]", "[[]]", '[{}, "{}"]', "[{},]", "[{}", "[{}] x", "[],[]"]
-    bad += ["[{'a': 1}]", '[{"a": NaN}]', "[]]", None]
+    bad += ["[{'a': 1}]", '[{"a": NaN}]', "[]]", '[{}],[{"end": ""}]] x', None]
     expected = {**good, **dict.fromkeys(bad)}
     responses = frame(spark, FEED_PAGES, [response(number, 0, body) for number, body in enumerate(expected)])
     assert tuples(index_responses(responses), "page_id", "record_count") == list(enumerate(expected.values()))
@@ -38,13 +38,13 @@ def test_only_an_array_of_objects_is_a_good_page(spark):
 def test_records_are_landed_as_written(spark):
     records = ['{"sum": 99999999999999.99999,  "rate":5.0}', '{"a": "} \\" {\\\\", "b": [{"c": {}}], "d": "\\u0416🚲"}']
     deep = '{"a": ' * 40 + "1" + "}" * 40
+    exact = '{"sum": 12345678901234.56789}'
     long = json.dumps({"address": '\\"' * 200_000})
-    bodies = ["[\n" + " ,\n".join([*records, long]) + "]", f"[{{}}, {deep}, {{}}]", "[]"]
+    bodies = ["[\n" + " ,\n".join([*records, long]) + "]", f"[{exact}, {deep}, {{}}]", "[]"]
     responses = frame(spark, FEED_PAGES, [response(number, number, body) for number, body in enumerate(bodies)])
     split = page_records(responses, complete_pages(responses))
     texts = [row[2] for row in tuples(split, "page_id", "record_no", "object_value")]
-    assert texts[:3] == [*records, long]
-    assert [json.loads(text) for text in texts[3:]] == [{}, json.loads(deep), {}]
+    assert texts == [*records, long, exact, deep, "{}"]
 
 
 def test_a_fetch_lands_once_it_ends_and_only_once(spark, tmp_path):

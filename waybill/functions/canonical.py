@@ -1,15 +1,15 @@
 """Canonical JSON text: one spelling for each value, so that equal records compare equal as strings.
 
 This is the one text function that runs in Python. Spark's ``to_json`` cannot sort the keys of objects whose shape
-is unknown, and its variant type does not keep ``5`` and ``5.0`` apart.
+is unknown, and its variant type does not keep ``5`` and ``5.0`` apart. Spark still decides what is readable, so the
+text that reaches Python needs no checking.
 """
 
 from __future__ import annotations
 
-import json
 import re
 import sys
-from decimal import Decimal
+from json.decoder import scanstring
 from json.encoder import encode_basestring
 
 import pyarrow as pa
@@ -17,69 +17,78 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from waybill.functions.binding import bind
+from waybill.functions.json_text import is_readable_object
+
 # Tasks receive this module with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_STRING = re.compile(r"""(?:"((?:[^"\\]++|\\.)*+)"|'((?:[^'\\]++|\\.)*+)')""")
+_TOKEN = re.compile(r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|[{}\[\]]|[\w.+-]++""")
+_NUMBER = re.compile(r"(-?)(\d+)(?:\.(\d+))?(?:[eE]([+-]?)0*(\d+))?")
 _ESCAPE_OR_QUOTE = re.compile(r'\\.|"')
 _RESPELLED = {"\\'": "'", '"': '\\"'}
 
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-# Beyond this exponent the plain form of a number would take megabytes, so it keeps its exponent.
-_LARGEST_PLAIN_EXPONENT = 1_000_000
-
-
-def _double_quoted(string: re.Match) -> str:
-    content = string[string.lastindex]
-    if '"' in content or "'" in content:
-        content = _ESCAPE_OR_QUOTE.sub(lambda found: _RESPELLED.get(found[0], found[0]), content)
-    return f'"{content}"'
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _write_fraction(number: Decimal) -> str:
-    if abs(number.adjusted()) > _LARGEST_PLAIN_EXPONENT:
-        return str(number)
-    whole, _, fraction = f"{number:f}".partition(".")
-    return f"{whole}.{fraction.rstrip('0') or '0'}"
-
-
-def _write(value: object) -> str:
-    kind = type(value)
-    if kind is str:
-        return encode_basestring(value)
-    if kind is int:
-        return str(value)
-    if kind is Decimal:
-        return _write_fraction(value)
-    if kind is dict:
-        return "{" + ", ".join([f"{encode_basestring(key)}: {_write(value[key])}" for key in sorted(value)]) + "}"
-    if kind is list:
-        return "[" + ", ".join([_write(element) for element in value]) + "]"
-    return json.dumps(value)
-
-
-def _rewrite(text: str, decoder: json.JSONDecoder) -> bytes | None:
-    try:
-        value = decoder.decode(_STRING.sub(_double_quoted, text) if "'" in text else text)
-        # Half of a surrogate pair has no UTF-8 form and stays an escape.
-        return _write(value).encode("utf-8", "backslashreplace") if isinstance(value, dict) else None
-    except (ValueError, ArithmeticError, RecursionError):
-        return None
+# No Spark string holds more characters.
+_LONGEST_TEXT = 2**31 - 1
+
+
+def _read_string(token: str) -> str:
+    content = token[1:-1]
+    if "\\" not in content:
+        return content
+    return scanstring(_ESCAPE_OR_QUOTE.sub(lambda found: _RESPELLED.get(found[0], found[0]), content) + '"', 0)[0]
+
+
+def _write_number(token: str) -> str:
+    sign, whole, fraction, direction, exponent = _NUMBER.fullmatch(token).groups("")
+    if not fraction and not exponent:
+        return "0" if whole == "0" else token
+    digits = (whole + fraction).lstrip("0")
+    if not digits:
+        return "0.0"
+    if float(exponent or 0) > _LONGEST_TEXT:
+        raise ValueError(f"The number {token[:40]} has no plain form that a string can hold")
+    point = len(digits) - len(fraction) + int(direction + exponent or 0)
+    padded, point = "0" * -point + digits.ljust(point, "0"), max(point, 0)
+    return f"{sign}{padded[:point] or '0'}.{padded[point:].rstrip('0') or '0'}"
+
+
+def _rewrite(text: str) -> bytes:
+    """Keep a stack of the open arrays and objects, each with its parts so far. Every other part of an object is a key."""
+    stack, bracket, parts = [], "[", []
+    for token in _TOKEN.findall(text):
+        if token[0] in "\"'":
+            is_key = bracket == "{" and len(parts) % 2 == 0
+            parts.append(_read_string(token) if is_key else encode_basestring(_read_string(token)))
+        elif token in "{[":
+            stack.append((bracket, parts))
+            bracket, parts = token, []
+        elif token in "}]":
+            if token == "}":
+                members = dict(zip(parts[::2], parts[1::2]))
+                parts = [f"{encode_basestring(key)}: {members[key]}" for key in sorted(members)]
+            written = bracket + ", ".join(parts) + token
+            bracket, parts = stack.pop()
+            parts.append(written)
+        else:
+            parts.append(token if token.isalpha() else _write_number(token))
+    # Half of a surrogate pair has no UTF-8 form and stays an escape.
+    return parts[0].encode("utf-8", "backslashreplace")
 
 
 def _rewrite_all(texts: pa.Array) -> pa.Array:
-    decoder = json.JSONDecoder(parse_float=Decimal, parse_constant=_refuse)
-    return pa.array([_rewrite(text or "", decoder) for text in texts.to_pylist()], pa.string())
+    return pa.array([text and _rewrite(text) for text in texts.to_pylist()], pa.string())
 
 
 def canonical_object(text: Column) -> Column:
-    """The object with sorted keys, double quotes, minimal escapes and plain numbers; null if it is unreadable."""
-    return F.arrow_udf(_rewrite_all, "string")(text)
+    """The object with sorted keys, double quotes, minimal escapes and plain numbers; null if it is unreadable.
+
+    A number whose plain form no string can hold, such as ``1e9999999999``, raises an error that names it.
+    """
+    readable = bind(text, lambda each: F.when(is_readable_object(each), F.make_valid_utf8(each)))
+    return F.arrow_udf(_rewrite_all, "string")(readable)
 
 
 def to_canonical_json(value: Column) -> Column:

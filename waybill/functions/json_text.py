@@ -1,8 +1,10 @@
-"""Strict reading of JSON text with Spark's own parser.
+"""Strict and exact reading of JSON text with Spark's own parser.
 
-``from_json`` stops after the first value and ignores whatever follows it. To insist on exactly one value, the text
-is placed in an array before a closing marker: the marker is the second and last element only if the text was one
-complete value.
+Left alone, ``from_json`` passes numbers through a double, cannot tell ``"5"`` from ``5`` or a null from an absent key,
+and ignores whatever follows the first value. So the text is *tagged* before it is parsed: every string gets a letter
+in front, and every number or literal becomes a string of its own text behind another letter. The tagged text is then
+placed in an array before a closing marker, which is the second and last element only if the text was one complete
+value. The marker's key has no tag, so no text can forge it.
 """
 
 from __future__ import annotations
@@ -15,30 +17,60 @@ from pyspark.sql import types as T
 
 from waybill.functions.binding import bind
 
-_MARKER_KEY = "waybill: end of text"
-_MARKER = f'{{"{_MARKER_KEY}": "yes"}}'
+_STRING_TAG, _BARE_TAG = "s", "b"
+
+_MARKER_KEY = "end"
+_MARKER = f'{{"{_MARKER_KEY}": ""}}'
 _MARKER_FIELD = T.StructField(_MARKER_KEY, T.StringType())
 
-# How deeply nested an object may be and still be cut out of an array by a pattern.
-_DEEPEST_CUT = 16
+# No quantifier in these patterns gives anything back, so matching takes linear time.
+_IN_DOUBLE, _IN_SINGLE = r'(?:[^"\\]++|\\.)*+', r"(?:[^'\\]++|\\.)*+"
+_ANY_STRING = rf"""(?s)(["'])((?<="){_IN_DOUBLE}"?|{_IN_SINGLE}'?)"""
+_BARE_VALUE = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|true|false|null"
+_UP_TO_BARE_VALUE = rf"""(?s)\G((?:"{_IN_DOUBLE}"|[\s:,{{}}\[\]]++|'{_IN_SINGLE}')*+)({_BARE_VALUE})(?=\s*+[,}}\]])"""
+_UP_TO_BRACE = rf'(?s)\G(?:[^{{}}"]++|"{_IN_DOUBLE}")*+[{{}}]'
 
 
-def _enclosed(text: Column, element: T.DataType, marker: str, single_quotes: bool) -> Column:
+def _scan(text: Column, element: T.DataType, marker: str, single_quotes: bool) -> Column:
+    tagged = F.regexp_replace(text, _ANY_STRING, f"$1{_STRING_TAG}$2")
+    tagged = F.regexp_replace(tagged, _UP_TO_BARE_VALUE, f'$1"{_BARE_TAG}$2"')
     options = {"allowSingleQuotes": str(single_quotes).lower(), "allowNonNumericNumbers": "false"}
-    return F.from_json(F.concat(F.lit("["), text, F.lit(f",{marker}]")), T.ArrayType(element), options)
+    return F.from_json(F.concat(F.lit("["), tagged, F.lit(f",{marker}]")), T.ArrayType(element), options)
 
 
 def parse_object(text: Column, keys: Iterable[str], single_quotes: bool = True) -> Column:
-    """A struct with one variant per key, or null unless the text is exactly one object.
-
-    An absent key gives a SQL null and a JSON null gives a variant null. Of a repeated key the last counts.
-    """
+    """A struct from which ``value_of`` takes each of the keys, or null unless the text is exactly one object."""
 
     def only_element(scan: Column) -> Column:
         return F.when((F.array_size(scan) == 2) & F.get(scan, 1)[_MARKER_KEY].isNotNull(), F.get(scan, 0))
 
-    fields = T.StructType([*(T.StructField(key, T.VariantType()) for key in keys), _MARKER_FIELD])
-    return bind(_enclosed(text, fields, _MARKER, single_quotes), only_element)
+    fields = T.StructType([*(T.StructField(_STRING_TAG + key, T.StringType()) for key in keys), _MARKER_FIELD])
+    return bind(_scan(text, fields, _MARKER, single_quotes), only_element)
+
+
+def value_of(parsed: Column, key: str) -> Column:
+    """The last value of a key, which is null only if the key is absent. The next three functions read it."""
+    return parsed[_STRING_TAG + key]
+
+
+def string_text(value: Column) -> Column:
+    """The content of a value that is a string."""
+    return F.when(value.startswith(_STRING_TAG), F.substr(value, F.lit(2)))
+
+
+def number_text(value: Column) -> Column:
+    """A value that is a number, exactly as it was written."""
+    literals = [_BARE_TAG + word for word in ("true", "false", "null")]
+    return F.when(value.startswith(_BARE_TAG) & ~value.isin(literals), F.substr(value, F.lit(2)))
+
+
+def is_json_null(value: Column) -> Column:
+    return value == f"{_BARE_TAG}null"
+
+
+def is_readable_object(text: Column) -> Column:
+    """Whether the text is exactly one object, with its strings in double or single quotes."""
+    return parse_object(text, []).isNotNull()
 
 
 def is_strict_object(text: Column) -> Column:
@@ -54,25 +86,27 @@ def count_objects(text: Column) -> Column:
         is_whole = (F.array_size(scan) == 2) & marker.isNotNull()
         return F.when(is_whole & F.forall(elements, lambda element: element.isNotNull()), F.array_size(elements))
 
-    scan = _enclosed(text, T.ArrayType(T.StructType([_MARKER_FIELD])), f"[{_MARKER}]", single_quotes=False)
-    return bind(scan, length)
+    return bind(_scan(text, T.ArrayType(T.StructType([_MARKER_FIELD])), f"[{_MARKER}]", single_quotes=False), length)
 
 
-def _object_pattern(depth: int) -> str:
-    """Matches an object inside valid JSON. No quantifier gives anything back, so matching takes linear time."""
-    nested = f"|{_object_pattern(depth - 1)}" if depth > 1 else ""
-    return r'\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+"' + nested + r")*+\}"
+def split_objects(text: Column) -> Column:
+    """The objects of an array that ``count_objects`` accepts, each cut out of the text as it was written.
 
+    The text is cut after every brace outside a string. An object begins and ends where as many braces have closed
+    as have opened.
+    """
 
-def split_objects(text: Column, length: Column) -> Column:
-    """The objects of an array whose ``length`` is known from ``count_objects``, each as it was written.
+    def objects(pieces: Column) -> Column:
+        def at_top_level(brace: str, lead: int) -> Column:
+            places = F.array_compact(F.transform(pieces, lambda piece, place: F.when(piece.endswith(brace), place)))
+            return F.filter(places, lambda place, alike_before: place == 2 * alike_before + lead)
 
-    They are cut out of the text, because Spark's parser would respell them and pass fractions through a double.
-    The parser takes over only where an object is nested too deeply to be cut out.
-    """
-    cut = F.regexp_extract_all(text, F.lit(rf"\G[\s\[,]*+({_object_pattern(_DEEPEST_CUT)})"), 1)
-    if_complete = bind(cut, lambda objects: F.when(F.array_size(objects) == length, objects))
-    return F.coalesce(if_complete, F.from_json(text, "array<string>"))
+        def between(opening: Column, closing: Column) -> Column:
+            return F.concat_ws("", F.lit("{"), F.slice(pieces, opening + 2, closing - opening))
+
+        return F.zip_with(at_top_level("{", 0), at_top_level("}", 1), between)
+
+    return bind(F.regexp_extract_all(text, F.lit(_UP_TO_BRACE), 0), objects)
 
 
 def swap_quotes(text: Column) -> Column:

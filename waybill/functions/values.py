@@ -8,7 +8,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from waybill.functions.money import to_money
+from waybill.functions.json_text import number_text, string_text
+from waybill.functions.money import MONEY
 
 # The forms in which the feed writes times, and numbers inside strings.
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
@@ -17,7 +18,7 @@ _PLAIN_NUMBER = r"\A[+-]?\d+(?:\.\d+)?\z"
 
 @dataclass(frozen=True)
 class ValueType:
-    """How to read a JSON value: ``text_of`` gives the text of a variant, and ``convert`` types that text.
+    """How to read a JSON value: ``text_of`` gives its text, and ``convert`` types that text.
 
     Either gives null for a value that does not fit. ``faults`` names the ways of not fitting that deserve a word
     of their own, each with its test on the text.
@@ -28,20 +29,8 @@ class ValueType:
     faults: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
 
 
-def _is_string(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
-
-
-def _any_text(value: Column) -> Column:
-    return value.cast("string")
-
-
-def _string_text(value: Column) -> Column:
-    return F.when(_is_string(value), _any_text(value))
-
-
 def _number_text(value: Column) -> Column:
-    return F.when(~_is_string(value) | _any_text(value).rlike(_PLAIN_NUMBER), _any_text(value))
+    return F.coalesce(number_text(value), F.when(string_text(value).rlike(_PLAIN_NUMBER), string_text(value)))
 
 
 def _to_time(text: Column) -> Column:
@@ -50,11 +39,25 @@ def _to_time(text: Column) -> Column:
 
 def _to_finite_double(text: Column) -> Column:
     number = text.try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.when(F.abs(number) < float("inf"), number + 0.0)
+
+
+def _rounded(text: Column, kind: str) -> Column:
+    """A number's text as a decimal, rounded once and half away from zero; null if that does not fit."""
+    # An exponent can be too long for a decimal although the number is zero, or rounds to zero in any type.
+    vanishes = (text.contains("e") | text.contains("E")) & (text.try_cast("double") == 0)
+    return F.when(vanishes, "0").otherwise(text).try_cast(kind)
+
+
+def _significant_digits(text: Column) -> Column:
+    return F.btrim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0"))
 
 
 def _to_whole_number(text: Column) -> Column:
-    return F.bround(text.try_cast("decimal(38,27)"))
+    """Round half to even. A number is a tie if it has the very digits of the half below its rounded size."""
+    nearest = _rounded(text, "decimal(18,0)").cast("bigint")
+    is_tie = _significant_digits(text) == _significant_digits(F.concat(F.abs(nearest) - 1, F.lit("5")))
+    return F.when(is_tie, nearest - nearest % 2).otherwise(nearest)
 
 
 def _to_rating(text: Column) -> Column:
@@ -64,17 +67,17 @@ def _to_rating(text: Column) -> Column:
 
 
 def _is_not_positive(text: Column) -> Column:
-    return F.coalesce(_to_whole_number(text) <= 0, text.try_cast("double") < 0)
+    return F.coalesce(_to_whole_number(text) <= 0, text.startswith("-"))
 
 
 # A string, unchanged. A number is not taken for one.
-TEXT = ValueType(_string_text, lambda text: text)
+TEXT = ValueType(string_text, lambda text: text)
 
 # A real time, with a space or T, up to six decimals and no zone.
-TIME = ValueType(_any_text, _to_time)
+TIME = ValueType(string_text, _to_time)
 
 # Numbers, or strings that hold a plain one. An amount is rounded half away from zero to five places. A rating is
 # rounded half to even and must then be a positive int.
 NUMBER = ValueType(_number_text, _to_finite_double)
-AMOUNT = ValueType(_number_text, to_money)
+AMOUNT = ValueType(_number_text, lambda text: _rounded(text, MONEY))
 RATING = ValueType(_number_text, _to_rating, faults={"not_positive": _is_not_positive})

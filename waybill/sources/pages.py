@@ -52,6 +52,6 @@ def complete_pages(responses: DataFrame) -> DataFrame:
 def page_records(responses: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per record of the chosen pages: their columns, ``record_no`` from 1 and the text ``object_value``."""
     bodies = spread(responses.select("page_id", "body"), "page_id").join(broadcast_if_small(pages), "page_id")
-    objects = split_objects(F.col("body"), F.col("record_count"))
+    objects = split_objects(F.col("body"))
     records = bodies.select(*pages.columns, F.posexplode(objects).alias("place", "object_value"))
     return records.withColumn("record_no", F.col("place") + 1).drop("place")
