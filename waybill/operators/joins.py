@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.operators.skew import hot_keys
+from waybill.session import size_of
 
-_BYTES_PER_FIELD = 16
 _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
 # The Bloom filter is a table of 64-bit words, each key setting a few bits in one of them. With 4 keys to a word it
@@ -25,13 +25,9 @@ _MOST_WORDS = 2**22
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether flat rows, measured uncompressed, are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the rows, measured uncompressed, are within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = _broadcast_limit(rows.sparkSession)
-    if limit < 0:
-        return False
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("bigint"))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return limit >= 0 and size_of(rows).bytes <= limit
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -92,7 +88,7 @@ def _checked_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> lis
 
 def _sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split rows, where they lie, into those whose key may be in ``wanted`` and those whose key certainly is not."""
-    count = wanted.count()
+    count = size_of(wanted).rows
     if count > _MOST_WORDS * _MOST_KEYS_PER_WORD:
         return rows, rows.where(F.lit(False))
     key_hash = F.xxhash64(*keys)

@@ -7,8 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.joins import join_batch
-from waybill.session import checkpointed
+from waybill.operators.joins import fits_broadcast, join_batch
+from waybill.session import checkpointed, known_size, part_of
 
 
 def _one_per_key(
@@ -32,9 +32,14 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: str, *extras: Colu
     return _one_per_key(rows, keys, F.max_by, order, extras)
 
 
+def _only_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The key columns. They need no measuring of their own if the whole rows are known to fit a broadcast."""
+    return part_of(rows, rows.select(*keys)) if known_size(rows) and fits_broadcast(rows) else rows.select(*keys)
+
+
 def matching(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key is in ``wanted``."""
-    return join_batch(stored, wanted.select(*keys), keys, "left_semi")
+    return join_batch(stored, _only_keys(wanted, keys), keys, "left_semi")
 
 
 def look_up(stored: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,7 +49,7 @@ def look_up(stored: DataFrame, requests: DataFrame, keys: Sequence[str]) -> Data
 
 def without(stored: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key is not in ``unwanted``."""
-    return join_batch(stored, unwanted.select(*keys), keys, "left_anti")
+    return join_batch(stored, _only_keys(unwanted, keys), keys, "left_anti")
 
 
 def merge_columns(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], updated: Sequence[str]) -> DataFrame:

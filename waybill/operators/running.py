@@ -12,7 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waybill.operators.joins import fits_broadcast
 from waybill.operators.skew import SLICE, with_slices
+from waybill.session import checkpointed
 
 _EARLIER = (Window.unboundedPreceding, -1)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -73,10 +75,19 @@ def with_running(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], *
     )
 
 
+def with_sum_before(rows: DataFrame, order: Sequence[str], name: str, value: Column) -> DataFrame:
+    """Add the sum of a value over all earlier rows. Rows that are measured to fit a broadcast are not sliced."""
+    if fits_broadcast(rows):
+        earlier = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(*_EARLIER)
+        one_slice = rows.coalesce(1).withColumn(SLICE, F.spark_partition_id())
+        return one_slice.withColumn(name, F.zeroifnull(F.sum(value).over(earlier))).drop(SLICE)
+    return with_running(with_slices(rows, [], order), [], order, **{name: sum_before(value)}).drop(SLICE)
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Number all rows without gaps from ``after + 1`` in the given order, however the input is partitioned."""
-    counted = with_running(with_slices(rows, [], order), [], order, _earlier=sum_before(F.lit(1)))
-    return counted.withColumn(name, F.col("_earlier") + (after + 1)).drop("_earlier", SLICE)
+    counted = with_sum_before(rows, order, "_earlier", F.lit(1))
+    return counted.withColumn(name, F.col("_earlier") + (after + 1)).drop("_earlier")
 
 
 def keep_changes(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], watched: Sequence[str]) -> DataFrame:
@@ -95,6 +106,6 @@ def keep_changes(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], w
 
 def number_versions(rows: DataFrame, keys: Sequence[str], order: Sequence[str], watched: Sequence[str]) -> DataFrame:
     """The rows of ``keep_changes``, counted per key from 1 in ``version_no``."""
-    changes = keep_changes(with_slices(rows, keys, order), keys, order, watched)
+    changes = checkpointed(keep_changes(with_slices(rows, keys, order), keys, order, watched))
     counted = with_running(changes, keys, order, version_no=sum_before(F.lit(1)))
     return counted.withColumn("version_no", (F.col("version_no") + 1).cast("int")).drop(SLICE)

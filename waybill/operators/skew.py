@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.search import boundaries_up_to
+from waybill.session import checkpointed_with, known_size
 
 SLICE = "_slice"
 
@@ -22,6 +23,7 @@ MAX_SLICES = 100_000
 
 _SLICES_PER_PARTITION = 4
 _PROBES_PER_SLICE = 32
+_CANDIDATES_PER_TASK = 2048
 _KEY_HASH = "_key_hash"
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -35,7 +37,7 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     """Add the column ``SLICE``: a number that rises with ``order`` within a hot key, and null for other keys.
 
     Rows that tie on all ``order`` columns share a slice, so the last one should be unique. Without ``keys`` the
-    whole table is one hot key. ``rows`` is read twice to place the cuts, so it should be a scan or a checkpoint.
+    whole table is one hot key. ``rows`` is read once to place the cuts, so it should be a scan or a checkpoint.
     """
     cuts = _find_cuts(rows, keys, order)
     position = _position(keys, order)
@@ -55,7 +57,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> li
     """The positions at which a hot key starts a new slice."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(partitions * _SLICES_PER_PARTITION, MAX_SLICES) * _PROBES_PER_SLICE
-    probes = rows.select(*keys, *order).sample(wanted / max(rows.count(), wanted), seed=0)
+    probes = _probes(rows, [*keys, *order], wanted)
     within_key = Window.partitionBy(F.col("position")[_KEY_HASH]).orderBy("position")
     cuts = (
         probes.select(_position(keys, order).alias("position"))
@@ -66,5 +68,18 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> li
     return [json.loads(cut) for (cut,) in cuts.collect()[:MAX_SLICES]]
 
 
+def _probes(rows: DataFrame, columns: Sequence[str], wanted: int) -> DataFrame:
+    """About ``wanted`` rows, each as likely as any other, found in one pass even if the number of rows is unknown.
+
+    A task then keeps ever fewer of its rows as it goes on, each with the number of rows that it stands for.
+    """
+    if size := known_size(rows):
+        return rows.select(*columns).sample(wanted / max(size.rows, wanted), seed=0)
+    place_in_task, stands_for = F.monotonically_increasing_id() % 2**33, F.col("_stands_for")
+    weighted = rows.select(*columns, F.greatest(place_in_task / _CANDIDATES_PER_TASK, F.lit(1)).alias("_stands_for"))
+    candidates, (total,) = checkpointed_with(weighted.where(F.rand(0) * stands_for < 1), F.sum(stands_for))
+    return candidates.where(F.rand(2**40) * (total or 0) < stands_for * wanted)
+
+
 def _is_hot(keys: Sequence[str], cuts: list[dict]) -> Column:
     return _key_hash(keys).isin(sorted({cut[_KEY_HASH] for cut in cuts})) if cuts else F.lit(False)

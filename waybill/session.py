@@ -1,12 +1,16 @@
-"""Session settings, and the shared folder in which jobs keep their working data."""
+"""Session settings, the shared folder in which jobs keep their working data, and the sizes of what they put there."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 from collections.abc import Mapping
+from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -21,6 +25,18 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_BYTES_PER_VALUE = 16
+
+
+class Size(NamedTuple):
+    """How many rows a DataFrame has at most, and how many bytes they take uncompressed."""
+
+    rows: int
+    bytes: int
+
+
+_KNOWN_SIZES: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Without ``master``, spark-submit chooses it."""
@@ -56,7 +72,58 @@ def new_run_folder(spark: SparkSession) -> str:
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
+    return checkpointed_with(rows)[0]
+
+
+def checkpointed_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Like ``checkpointed``, with the values of some aggregates. They and the size are taken during the write."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    observation = Observation()
+    metrics = [metric.alias(f"metric_{number}") for number, metric in enumerate([*_size_metrics(rows), *aggregates])]
+    stored = rows.observe(observation, *metrics).checkpoint()
+    count, size, *values = observation.get.values()
+    _KNOWN_SIZES[stored] = Size(count, size)
+    return stored, values
+
+
+def known_size(rows: DataFrame) -> Size | None:
+    """The size of a checkpoint or of a ``part_of`` one, or of rows that were measured before."""
+    return _KNOWN_SIZES.get(rows)
+
+
+def size_of(rows: DataFrame) -> Size:
+    """The size of the rows, which are read for it only if it is not known."""
+    if rows not in _KNOWN_SIZES:
+        _KNOWN_SIZES[rows] = Size(*rows.agg(*_size_metrics(rows)).first())
+    return _KNOWN_SIZES[rows]
+
+
+def part_of(whole: DataFrame, part: DataFrame, rows: int | None = None) -> DataFrame:
+    """Return ``part``, some rows or columns of ``whole``, and note that it is no larger. It has ``rows`` rows."""
+    if size := known_size(whole):
+        _KNOWN_SIZES[part] = size if rows is None else Size(rows, size.bytes)
+    return part
+
+
+def _size_metrics(rows: DataFrame) -> list[Column]:
+    return [F.count("*"), F.expr(f"zeroifnull(sum({_bytes_of_fields('', rows.schema)}))")]
+
+
+def _bytes_of_fields(prefix: str, fields: T.StructType) -> str:
+    sizes = [_bytes_of(f"{prefix}`{field.name.replace('`', '``')}`", field.dataType) for field in fields]
+    return " + ".join(sizes) or "0L"
+
+
+def _bytes_of(value: str, kind: T.DataType) -> str:
+    """SQL for the size of a value."""
+    if isinstance(kind, T.StructType):
+        return _bytes_of_fields(f"{value}.", kind)
+    if isinstance(kind, T.MapType):
+        entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _bytes_of(f"map_entries({value})", T.ArrayType(entry))
+    if isinstance(kind, T.ArrayType):
+        return f"zeroifnull(aggregate({value}, 0L, (total, each) -> total + {_bytes_of('each', kind.elementType)}))"
+    is_text = isinstance(kind, T.StringType | T.BinaryType)
+    return f"{_BYTES_PER_VALUE}L + zeroifnull(octet_length({value}))" if is_text else f"{_BYTES_PER_VALUE}L"
