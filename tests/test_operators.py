@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same, session_settings, tuples
 from waybill.functions.search import boundaries_up_to
-from waybill.operators import joins, running
+from waybill.operators import graph, joins, running
 from waybill.operators.effects import adjusted_means
 from waybill.operators.graph import connected_components, count_partners
 from waybill.operators.joins import fits_broadcast, join_batch, join_lookup
@@ -132,6 +132,15 @@ def test_partners_through_overlapping_large_and_small_groups(spark):
     assert tuples(partners) == sorted((member, len(others) - 1) for member, others in met.items())
 
 
+def test_more_members_of_40_overlapping_groups_do_not_make_more_pairs(spark, monkeypatch):
+    meet, meetings = graph.class_meetings, []
+    monkeypatch.setattr(graph, "class_meetings", lambda classes: meetings.append(meet(classes)) or meetings[-1])
+    for members in (400, 800):
+        rows = spark.range(members).selectExpr("id AS m", "explode(sequence(0, 39)) AS g").where("g != m % 40")
+        assert tuples(count_partners(checkpointed(rows), "g", "m")) == [(m, members - 1) for m in range(members)]
+    assert meetings[0].count() == meetings[1].count()
+
+
 def test_adjusted_means_equal_a_dense_ridge_solution(spark):
     random, groups, slots, penalty = Random(0), 20, 6, 10.0
     members = [max(random.randrange(-10, groups), 0) for _ in range(600)]

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import join_lookup
-from waybill.session import checkpointed
-from waybill.sources.folders import literal_rows
+from waybill.session import checkpointed, part_of
 
-# How many of the largest groups are counted by bit mask. At most 2 to this power masks are collected and broadcast.
-_MASKED_GROUPS = 16
+# Partners are listed only in groups up to this size, so at most so many for each membership.
+_SMALL_GROUP = 16
+
+# The classes of one group are dealt into blocks of about this many, and each block meets the others in its own task.
+_CLASSES_PER_BLOCK = 64
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -34,7 +35,7 @@ def _as_links(rows: DataFrame, high: Column, low: Column) -> DataFrame:
 def _with_lowest_neighbour(links: DataFrame, end: str) -> DataFrame:
     """Add the ``lowest`` of the smaller neighbours of one end of each link."""
     lowest = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
-    return join_lookup(links, checkpointed(lowest.withColumnRenamed("node", end)), [end])
+    return join_lookup(links, part_of(links, lowest.withColumnRenamed("node", end)), [end])
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -59,71 +60,50 @@ def count_partners(memberships: DataFrame, group: str, member: str) -> DataFrame
     """For each member, the exact number of ``partners`` with which it shares a group.
 
     ``memberships`` is a checkpoint without repeats. Pairing up the members of a large group would be quadratic, so
-    each partner is counted in the first of three ways that applies:
+    members that are in the same large groups are merged into one weighted *class*, known by a 128-bit digest of those
+    groups. Each partner is then counted in the first of three ways that applies:
 
-    1. Through the few largest groups of all. Each member gets a bit mask of those it is in, and the count follows
-       from how many members have each mask.
-    2. Through the member's *home*, the largest of its other groups. The count follows from that group's size.
-    3. Through its remaining, smaller groups. Only these partners are listed.
+    1. Through the member's *home*, its largest group. The count follows from that group's size.
+    2. Through its other large groups. The count follows from the weights of the classes that its class meets there.
+    3. Through its small groups. Only these partners are listed.
     """
     rows = memberships.select(F.col(group).alias("group"), F.col(member).alias("member"))
     sizes = checkpointed(rows.groupBy("group").agg(F.count("*").alias("size")))
-    largest = [row.group for row in sizes.orderBy(F.desc("size"), "group").take(_MASKED_GROUPS)]
-    bit = F.coalesce(*(F.when(F.col("group") == key, 1 << place) for place, key in enumerate(largest)), F.lit(0))
-    home = F.max(F.when(bit == 0, F.struct("size", "group"))).group
+    sized = checkpointed(join_lookup(rows, sizes, ["group"]))
+    is_large = F.col("size") > _SMALL_GROUP
+    digest = F.concat_ws(" ", *(F.bit_xor(F.when(is_large, F.xxhash64(F.lit(half), "group"))) for half in (0, 1)))
+    home = F.max(F.when(is_large, F.struct("size", "group")))
     members = checkpointed(
-        join_lookup(rows, sizes, ["group"]).groupBy("member").agg(F.bit_or(bit).alias("mask"), home.alias("home"))
-    )
-    rest = checkpointed(join_lookup(rows.where(bit == 0), members, ["member"]))
-
-    partners = F.col("masked") + F.zeroifnull("at_home") + F.zeroifnull("listed")
-    return (
-        join_lookup(members, checkpointed(_partners_at_home(rest)), ["home", "mask"])
-        .join(F.broadcast(_partners_by_mask(members)), "mask")
-        .join(_listed_partners(rest), "member", "left")
-        .select(F.col("member").alias(member), partners.alias("partners"))
+        sized.groupBy("member").agg(digest.alias("class"), home["group"].alias("home"), home["size"].alias("at_home"))
     )
+    placed = checkpointed(join_lookup(sized, members, ["member"]))
+    classes = checkpointed(placed.where(is_large).groupBy("group", "class", "home").agg(F.count("*").alias("weight")))
+    at_home = classes.select(F.col("group").alias("home"), F.col("class").alias("other_class"))
 
+    def away_from_home(pairs: DataFrame) -> DataFrame:
+        return checkpointed(join_lookup(checkpointed(pairs.distinct()), at_home, ["home", "other_class"], "left_anti"))
 
-def _shares_no_masked_group() -> Column:
-    return F.col("mask").bitwiseAND(F.col("other_mask")) == 0
+    met = away_from_home(class_meetings(classes))
+    small = placed.where(~is_large).select("group", "member", "class", "home")
+    neighbours = small.join(small.drop("home").toDF("group", "other", "other_class"), "group").drop("group")
+    unmet = away_from_home(neighbours.where(F.col("member") != F.col("other")))
+    listed = join_lookup(unmet, met.select("class", "other_class"), ["class", "other_class"], "left_anti")
 
-
-def _partners_at_home(rest: DataFrame) -> DataFrame:
-    """For each group and mask in it, how many of the group's other members that mask has not counted."""
-    mix = rest.groupBy("group", "mask").count()
-    itself = (F.col("mask") == 0).cast("int")
+    partners = F.zeroifnull(F.col("at_home") - 1) + F.zeroifnull("met") + F.zeroifnull("listed")
     return (
-        mix.drop("count")
-        .join(mix.withColumnRenamed("mask", "other_mask"), "group")
-        .where(_shares_no_masked_group())
-        .groupBy(F.col("group").alias("home"), "mask")
-        .agg((F.sum("count") - itself).alias("at_home"))
+        join_lookup(members, checkpointed(met.groupBy("class").agg(F.sum("weight").alias("met"))), ["class"])
+        .join(listed.groupBy("member").agg(F.count("*").alias("listed")), "member", "left")
+        .select(F.col("member").alias(member), partners.alias("partners"))
     )
 
 
-def _listed_partners(rest: DataFrame) -> DataFrame:
-    """For each member, how many partners it has that share neither a masked group nor its home with it."""
-    others = rest.select("group", F.col("member").alias("other"), F.col("mask").alias("other_mask"))
-    return (
-        rest.where(F.col("group") != F.col("home"))
-        .join(others, "group")
-        .where(_shares_no_masked_group() & (F.col("member") != F.col("other")))
-        .select("member", "home", "other")
-        .distinct()
-        .join(others.withColumnRenamed("group", "home"), ["home", "other"], "left_anti")
-        .groupBy("member")
-        .agg(F.count("*").alias("listed"))
+def class_meetings(classes: DataFrame) -> DataFrame:
+    """Each ``class`` and its ``home`` with every ``other_class``, and its ``weight``, in each of its other groups."""
+    blocks = classes.groupBy("group").agg(F.ceil(F.count("*") / _CLASSES_PER_BLOCK).alias("blocks"))
+    dealt = join_lookup(classes, checkpointed(blocks), ["group"])
+    visitors = dealt.where(F.col("group") != F.col("home")).select(
+        "group", F.pmod(F.xxhash64("class"), F.col("blocks")).alias("block"), "class", "home"
     )
-
-
-def _partners_by_mask(masks: DataFrame) -> DataFrame:
-    """For each mask that occurs, the number of other members whose mask has a bit in common with it."""
-    counts = dict(masks.groupBy("mask").count().collect())
-    within = np.zeros(1 << _MASKED_GROUPS, dtype=np.int64)
-    within[list(counts)] = list(counts.values())
-    # After a running sum along every bit, an entry counts the members whose mask lies within that entry's.
-    for axis in range(_MASKED_GROUPS):
-        within = within.reshape((2,) * _MASKED_GROUPS).cumsum(axis=axis).ravel()
-    rows = [{"mask": mask, "masked": max(int(within[-1] - within[~mask]) - 1, 0)} for mask in counts]
-    return literal_rows(masks.sparkSession, rows, "mask int, masked bigint")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    hosts = dealt.select("group", every_block, F.col("class").alias("other_class"), "weight")
+    return visitors.join(hosts.hint("merge"), ["group", "block"]).drop("group", "block")
