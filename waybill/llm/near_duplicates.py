@@ -23,7 +23,7 @@ from waybill.llm.bk_trees import Forest, grow, unite
 from waybill.llm.columns import text_bytes, unused_name, with_computed
 from waybill.operators.graph import connected_components
 from waybill.operators.joins import broadcast_if_small, join_lookup
-from waybill.session import checkpointed
+from waybill.session import checkpointed, part_of
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
@@ -110,15 +110,15 @@ def _with_groups(documents: DataFrame, shingle_words: int, radius: int, shard_si
 
     printed = with_computed(documents, [text_bytes()], "fingerprint bigint", lambda: fingerprints)
     rows = checkpointed(printed.drop("text"))
-    distinct = checkpointed(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")))
+    distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
     components = connected_components(fingerprint_links(distinct, radius, shard_size), "left", "right")
     duplicated = checkpointed(
         distinct.join(components.hint("merge"), F.col("fingerprint") == F.col("node"), "left")
         .where((F.col("rows") > 1) | F.col("component").isNotNull())
         .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("group"))
     )
-    first_ids = checkpointed(duplicated.groupBy("group").agg(F.min("first").alias("component_id")))
-    groups = checkpointed(join_lookup(duplicated.drop("first"), first_ids, ["group"]))
+    first_ids = part_of(duplicated, duplicated.groupBy("group").agg(F.min("first").alias("component_id")))
+    groups = part_of(duplicated, join_lookup(duplicated.drop("first"), first_ids, ["group"]))
     return join_lookup(rows, groups, ["fingerprint"]).withColumns(
         {"group": F.coalesce("group", "fingerprint"), "component_id": F.coalesce("component_id", "doc_id")}
     )
@@ -142,11 +142,11 @@ def _bounded_shards(fingerprints: DataFrame, radius: int, shard_size: int) -> Da
         finer = F.coalesce(*(F.when(F.col("mask") == mask, _finer_masks(mask, radius)) for mask in masks))
         members = crowded_members.select("fingerprint", F.explode(finer).alias("mask"))
         members = members.withColumn("shard", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))))
-        crowded = checkpointed(members.groupBy("shard", "mask").count().where(F.col("count") > shard_size))
+        crowded = members.groupBy("shard", "mask").count().where(F.col("count") > shard_size)
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]
         if not masks:
             return reduce(DataFrame.unionByName, levels, members).select("shard", "fingerprint")
-        members = checkpointed(join_lookup(members, crowded, ["shard", "mask"]))
+        members = checkpointed(join_lookup(members, checkpointed(crowded), ["shard", "mask"]))
         levels.append(members.where(F.col("count").isNull()).drop("count"))
         crowded_members = members.where(F.col("count").isNotNull())
 
