@@ -46,11 +46,23 @@ def test_limits_apply_before_rows_are_shuffled(spark, small_folder, plan_of):
     assert "Exchange" not in plan_of(QUERIES["sorted_delivery_page"](spark, small_folder))
 
 
+def test_shifts_read_the_facts_once_and_run_windows_only_over_sums(spark, awkward_folder, plan_of):
+    plan = plan_of(QUERIES["courier_shifts"](spark, awkward_folder))
+    below_windows = plan.rpartition("- Window ")[2]
+    assert plan.count("FileScan") == 1 and "partial_min(order_ts" in below_windows
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan)
+
+
+def test_the_rolling_rating_shuffles_its_events_once(spark, awkward_folder, plan_of):
+    ratings = QUERIES["courier_rolling_rating"](spark, awkward_folder)
+    ratings.collect()
+    assert plan_of(ratings).partition("Initial Plan")[0].count("FileScan") == 1
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "courier_rolling_rating",
-        "courier_shifts",
         "courier_peak_load",
         "delivery_time_percentiles",
         "delivery_change_log",

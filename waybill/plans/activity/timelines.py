@@ -1,23 +1,23 @@
 """Exact measures along each courier's deliveries.
 
-A fleet's shared account can hold a large share of all deliveries, so nothing here runs a window over a whole
-courier; see ``operators.running``.
+A fleet's shared account can hold a large share of all deliveries, so nothing here runs a window over all rows of
+a courier; see ``operators.running``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.money import to_money_total
 from waybill.functions.pay import STANDARD_PAY, PayRules
-from waybill.functions.times import seconds_between, settlement_period
+from waybill.functions.times import END_OF_TIME, instant, micros_between, seconds_between, settlement_period
 from waybill.operators.joins import join_lookup
-from waybill.operators.running import max_before, sum_before, sum_overall, with_running
-from waybill.operators.skew import with_slices
+from waybill.operators.running import sum_before, sum_overall, with_running
+from waybill.operators.skew import SLICE, with_slices
 from waybill.session import checkpointed
 from waybill.tables import COURIER_MONTH
 
@@ -49,59 +49,91 @@ def rolling_ratings(facts: DataFrame, period: timedelta, rules: PayRules = STAND
     """For each delivery, the count, mean rating and tier of its courier's deliveries in the period up to it.
 
     A sliding frame would add up the whole period again for every row. Instead each delivery enters a running total
-    at its order time and leaves it a period later, and reads the total after all changes at its own instant.
+    at its order time, where it also reads the total, and leaves it a period later. The totals within and across
+    slices both come from the same shuffle of these events.
     """
-
-    def event(moment: Column, weight: int, reader: Column) -> Column:
-        return F.struct(
-            moment.alias("moment"),
-            F.lit(int(weight == 0)).alias("is_reading"),
-            F.lit(weight).alias("weight"),
-            reader.alias("delivery_id"),
+    ordered, delivery = F.col("order_ts"), F.col("delivery_id")
+    enters = F.struct(ordered.alias("moment"), delivery)
+    leaves = F.struct((ordered + F.lit(period)).alias("moment"), F.lit(None).alias("delivery_id"))
+    events = facts.select("courier_id", "id", "rate", F.inline(F.array(enters, leaves)))
+    events = with_slices(events, _COURIER, ["moment", "id"]).drop("id").repartition("courier_id", SLICE)
+
+    step = F.when(delivery.isNull(), -1).otherwise(1).cast("bigint")
+    steps = {"deliveries": step, "rates": step * F.col("rate")}
+    up_to_now = Window.partitionBy("courier_id", SLICE).orderBy("moment")
+    ties_go_on = F.col("moment") == F.col("next_moment")
+    deliveries, rates = (
+        F.col(name) + F.zeroifnull(f"earlier_{name}") + F.when(ties_go_on, F.col(f"tied_{name}")).otherwise(0)
+        for name in steps
+    )
+    return (
+        events.withColumns({name: F.sum(value).over(up_to_now) for name, value in steps.items()})
+        .where(delivery.isNotNull())
+        .join(F.broadcast(_totals_around_slices(events, steps)), ["courier_id", SLICE], "left")
+        .select(
+            "delivery_id",
+            "courier_id",
+            F.col("moment").alias("order_ts"),
+            deliveries.alias("period_deliveries"),
+            (rates / deliveries).alias("rolling_rate"),
+            rules.tier(rates, deliveries).alias("tier"),
         )
+    )
 
-    ordered, nobody = F.col("order_ts"), F.lit(None)
-    enters, leaves = event(ordered, 1, nobody), event(ordered + F.lit(period), -1, nobody)
-    reads = event(ordered, 0, F.col("delivery_id"))
-    events = facts.select("courier_id", "id", "rate", F.inline(F.array(enters, leaves, reads)))
 
-    order = ["moment", "is_reading", "id"]
-    weight = F.col("weight").cast("bigint")
-    running = with_running(
-        with_slices(events, _COURIER, order),
-        _COURIER,
-        order,
-        period_deliveries=sum_before(weight),
-        rate_sum=sum_before(weight * F.col("rate")),
+def _totals_around_slices(events: DataFrame, steps: Mapping[str, Column]) -> DataFrame:
+    """One row per slice of a hot courier, so at most twice ``MAX_SLICES``, with the sums of steps outside it.
+
+    Those are the ``earlier`` slices' steps, and the ``tied`` ones that later slices have at the ``next_moment``.
+    """
+    hot_moment = F.when(F.col(SLICE).isNotNull(), F.col("moment")).alias("moment")
+    instants = events.groupBy("courier_id", SLICE, hot_moment).agg(*(F.sum(steps[name]).alias(name) for name in steps))
+    slices = instants.groupBy("courier_id", F.col(SLICE).alias("any_slice")).agg(
+        F.max(SLICE).alias(SLICE),
+        F.min("moment").alias("first_moment"),
+        *(F.sum(name).alias(name) for name in steps),
+        *(F.min_by(name, "moment").alias(f"first_{name}") for name in steps),
     )
-    rate_sum, deliveries = F.col("rate_sum"), F.col("period_deliveries")
-    return running.where(F.col("is_reading") == 1).select(
-        "delivery_id",
+    across = Window.partitionBy("courier_id").orderBy(SLICE)
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    tied = Window.partitionBy("courier_id", "first_moment").orderBy(F.desc(SLICE))
+    # A filter on an aggregate stays above the shuffle of the events, which is therefore read again and not redone.
+    hot = slices.where(F.col(SLICE).isNotNull()).repartition("courier_id")
+    return hot.withColumns({f"first_{name}": F.sum(f"first_{name}").over(tied) for name in steps}).select(
         "courier_id",
-        F.col("moment").alias("order_ts"),
-        deliveries,
-        (rate_sum / deliveries).alias("rolling_rate"),
-        rules.tier(rate_sum, deliveries).alias("tier"),
+        SLICE,
+        F.lead("first_moment").over(across).alias("next_moment"),
+        *(F.sum(name).over(earlier).alias(f"earlier_{name}") for name in steps),
+        *(F.lead(f"first_{name}").over(across).alias(f"tied_{name}") for name in steps),
     )
 
 
 def shifts(facts: DataFrame, longest_break: timedelta) -> DataFrame:
-    """Each courier's runs of deliveries between pauses longer than ``longest_break``, with span and amounts."""
-    ordered = F.col("order_ts")
-    order = ["order_ts", "id"]
-    spans = facts.select("courier_id", *order, F.greatest(ordered, "delivery_ts").alias("end"), "order_sum", "tip_sum")
-
-    placed = with_running(with_slices(spans, _COURIER, order), _COURIER, order, busy_until=max_before(F.col("end")))
-    continues = ordered <= F.col("busy_until") + F.lit(longest_break)
-    own_start = F.when(continues, None).otherwise(ordered)
+    """Each courier's runs of deliveries between pauses longer than ``longest_break``, with span and amounts.
+
+    Orders within one stretch of that length always share a shift, so they are added up first. The windows then see
+    at most one row per stretch, however many deliveries a courier has.
+    """
+    start, end = F.col("shift_start"), F.col("shift_end")
+    stretch_micros = max(longest_break // timedelta(microseconds=1), 1)
+    micros = micros_between(F.col("order_ts"), instant(END_OF_TIME))
+    stretches = facts.groupBy("courier_id", micros - F.pmod(micros, F.lit(stretch_micros))).agg(
+        F.min("order_ts").alias("shift_start"),
+        F.max(F.greatest("order_ts", "delivery_ts")).alias("shift_end"),
+        F.count("*").alias("deliveries"),
+        F.sum("order_sum").alias("orders_total_sum"),
+        F.sum("tip_sum").alias("tips_sum"),
+    )
+    in_order = Window.partitionBy("courier_id").orderBy(start)
+    busy_until = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        with_running(placed, _COURIER, order, earlier_start=max_before(own_start))
-        .groupBy("courier_id", F.coalesce(own_start, "earlier_start").alias("shift_start"))
+        stretches.withColumn("opening", F.when(start <= busy_until + F.lit(longest_break), None).otherwise(start))
+        .withColumn("shift_start", F.max("opening").over(in_order))
+        .groupBy("courier_id", start)
         .agg(
-            F.max("end").alias("shift_end"),
-            F.count("*").alias("deliveries"),
-            to_money_total(F.sum("order_sum")).alias("orders_total_sum"),
-            to_money_total(F.sum("tip_sum")).alias("tips_sum"),
+            F.max(end).alias("shift_end"),
+            F.sum("deliveries").alias("deliveries"),
+            *(to_money_total(F.sum(name)).alias(name) for name in ("orders_total_sum", "tips_sum")),
         )
     )
 
