@@ -78,8 +78,8 @@ def extract_main_text(pages: DataFrame, min_pages: int = 4, min_share: float = 0
     host, template = unused_name(pages, "host"), unused_name(pages, "template")
     templates = checkpointed(deduce_templates(pages, min_pages, min_share).toDF(host, template))
     with_templates = join_lookup(pages.withColumn(host, url_host(readable_text("url"))), templates, [host])
-    extracted = with_computed(with_templates, [readable_text("html"), F.col(template)], "text string", _prepare_extraction)
-    return extracted.drop(host, template)
+    inputs = [readable_text("html"), F.col(template)]
+    return with_computed(with_templates, inputs, "text string", _prepare_extraction).drop(host, template)
 
 
 def _count_tokens(pages: list[str]) -> Iterable[tuple]:

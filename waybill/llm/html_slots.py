@@ -75,36 +75,50 @@ class Page:
         return sum(len(text.text) - text.linked_chars for text in self.slots[slot])
 
     def article(self, template: dict[int, float]) -> list[str]:
-        """The headline and the texts of the main slot, without those that belong to the template.
-
-        The main slot holds the most prose: on average over the host if the template has it, else on this page.
-        """
+        """The headline and the texts of the main slot or of the article element around it, but for the template's."""
         texts = sorted((text for held in self.slots.values() for text in held), key=lambda text: text.place)
         variable = [text for text in texts if text.role not in template]
         if template and texts and all(text.linked_chars for text in variable):
             # The host's pages are copies of each other, so nothing tells its template from its content.
             return self.article({})
         headlines = [text for text in variable if text.parent.tag == "h1"]
-        leads = [text for text in variable if headlines and text.place > headlines[0].place and not text.linked_chars]
-        has_articles = any(self._article.values())
-
-        def weight(slot: Token) -> tuple[bool, float]:
-            fixed = sum(len(text.text) - text.linked_chars for text in self.slots[slot] if text.role in template)
-            is_marked = slot.tag == "main" or any(self._holder[text.parent] is slot for text in leads[:2])
-            prose = template.get(slot.role, self.prose(slot)) - fixed
-            is_headed = any(self._article[text.parent] is self._article[slot] for text in headlines)
-            in_article = has_articles and self._article[slot] is not None
-            return in_article and is_headed, prose * (_MARKED_WEIGHT if is_marked or in_article else 1)
-
-        main = max(self.slots, key=weight)
+        main = self._main_slot(template, variable, headlines)
         region = self._article[main] or main
         inside = [text for text in variable if region.place < text.place < region.end]
         if not self._article[main]:
-            inside = [text for text in inside if not _is_menu_entry(text)]
+            inside = self._without_trimmings(main, inside, template)
         if not any(text.parent.tag == "h1" for text in inside):
-            inside = [text for text in headlines if text.place < region.place][-1:] + inside
+            before = [text for text in variable if text.place < region.place]
+            heading = [text for text in before[-1:] if text.parent.tag in HEADINGS]
+            inside = ([text for text in headlines if text.place < region.place][-1:] or heading) + inside
         return [text.text for text in inside]
 
+    def _main_slot(self, template: dict[int, float], variable: list[Token], headlines: list[Token]) -> Token:
+        """The slot with the most prose: on average over the host if the template has it, else on this page.
+
+        An article element with a headline comes before all others.
+        """
+        leads = [text for text in variable if headlines and text.place > headlines[0].place and not text.linked_chars]
+        leading = {self._holder[text.parent] for text in leads[:2]}
+        headed = {self._article[text.parent] for text in headlines} - {None}
+
+        def weight(slot: Token) -> tuple[bool, float]:
+            fixed = sum(len(text.text) - text.linked_chars for text in self.slots[slot] if text.role in template)
+            prose = template.get(slot.role, self.prose(slot)) - fixed
+            is_marked = slot.tag == "main" or slot in leading or self._article[slot]
+            return self._article[slot] in headed, prose * (_MARKED_WEIGHT if is_marked else 1)
+
+        return max(self.slots, key=weight)
+
+    def _without_trimmings(self, main: Token, texts: list[Token], template: dict[int, float]) -> list[Token]:
+        """Leave out menu entries, and the template's other slots where they follow the main slot's last paragraph."""
+        last = max((text.place for text in texts if self._holder[text.parent] is main), default=main.end)
+        return [
+            text
+            for text in texts
+            if not _is_menu_entry(text) and (text.place <= last or self._holder[text.parent].role not in template)
+        ]
+
     def _is_furniture(self, element: Token) -> bool:
         """Judge by tag and names, but spare a wrapper that holds the headline and most of the page's prose."""
         is_header = element.tag == "header" or element.names == ("header",)
