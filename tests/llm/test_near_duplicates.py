@@ -76,7 +76,8 @@ def test_the_report_equals_brute_force(spark, medium_folder):
     assert sorted(map(tuple, queries.simhash_groups(spark, medium_folder).collect())) == expected
 
 
-ODD_ROWS = [(3, prose(1)), (3, prose(1)), (None, prose(1)), (9, prose(1).upper()), (7, None), (8, " "), (None, prose(2))]
+ODD_ROWS = [(3, prose(1)), (3, prose(1)), (None, prose(1)), (9, prose(1).upper())]
+ODD_ROWS += [(7, None), (8, " "), (None, prose(2))]
 
 
 def test_odd_rows_are_grouped(spark):

@@ -51,7 +51,8 @@ def test_spans_equal_brute_force_across_small_batches(spark, depth, crowd):
     }
     texts |= {1: "a" * 500, 2: "ab " * 30_000, 3: "x" * 99, 4: "x" * 99, 5: "", 6: None, 7: prose("long", 12_000) * 2}
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
-        assert spans_of(find_repeated_passages(documents(spark, texts.items()), depth, crowd)) == brute_force(texts, depth)
+        found = spans_of(find_repeated_passages(documents(spark, texts.items()), depth, crowd))
+    assert found == brute_force(texts, depth)
 
 
 def test_the_report_equals_brute_force(spark, small_folder):

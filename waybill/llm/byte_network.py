@@ -7,8 +7,8 @@ all chunks are combined into one probability.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase, digits, punctuation, whitespace
 
 import numpy as np
 
@@ -23,7 +23,7 @@ _STRIDE = CHUNK_BYTES - FILTER_BYTES + 1
 _PADDING = 256
 
 # Bytes of one kind start with similar embeddings, so that a few examples teach about all of them.
-_BYTE_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, string.whitespace, string.punctuation, ".,")
+_BYTE_KINDS = (ascii_lowercase, ascii_uppercase, digits, whitespace, punctuation, ".,")
 
 _CHUNKS_AT_ONCE = 16
 _BATCH_TEXTS, _CHUNKS_PER_STEP = 32, 4

@@ -144,7 +144,7 @@ class Decoder:
         # No capital letter is left, so one can fence in the stretches.
         for fenced in pc.replace_substring_regex(lowered, _STRETCH, r"X\0X").to_pylist():
             parts = fenced.split("X")
-            parts[1::2] = [self._decode_once(stretch) if _LETTER.search(stretch) else stretch for stretch in parts[1::2]]
+            parts[1::2] = [self._decode_once(part) if _LETTER.search(part) else part for part in parts[1::2]]
             restored.append("".join(parts))
         return restored
 

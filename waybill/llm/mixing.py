@@ -35,8 +35,8 @@ def source_rates(
         raise ValueError("weights and scale must be finite and not negative")
     weight = F.pow("size", F.lit(exponent))
     if weights is not None:
-        named = F.create_map(*(F.lit(part) for name in weights if name is not None for part in (name, float(weights[name]))))
-        by_name = named.cast("map<string, double>")[F.col("source")]
+        named = [F.lit(part) for name in weights if name is not None for part in (name, float(weights[name]))]
+        by_name = F.create_map(*named).cast("map<string, double>")[F.col("source")]
         weight = F.zeroifnull(F.when(F.col("source").isNull(), float(weights.get(None, 0))).otherwise(by_name))
     size = F.sum(F.greatest(F.length(text_or_empty()), F.lit(1)))
     sources = checkpointed(documents.groupBy("source").agg(size.alias("size")).withColumn("weight", weight))

@@ -36,7 +36,8 @@ WITH texts AS (
         length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
         len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
         coalesce(n_dup_lines, 0) AS n_dup_lines, coalesce(n_repeat_words, 0) AS n_repeat_words,
-        coalesce(n_removed_lines, 0) AS n_removed_lines, least(coalesce(removed, 0), length(body))::BIGINT AS removed_chars
+        coalesce(n_removed_lines, 0) AS n_removed_lines,
+        least(coalesce(removed, 0), length(body))::BIGINT AS removed_chars
     FROM texts LEFT JOIN repeats USING (doc_id) LEFT JOIN cleaned USING (doc_id)
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,

@@ -43,11 +43,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_rul
     A null URL, or one without ``://``, has an empty host and path. A rule's null host or path is empty and fits
     all; repeated rules count once. Every row is judged on its whole URL, and an empty table gives an empty result.
     """
-    listed = rules.select(_lower_ascii(text_or_empty("host")).alias("host"), text_or_empty("path").alias("path"), "verdict")
-    size = listed.agg(F.sum(F.octet_length(F.concat("host", "path")) + _BYTES_PER_RULE)).first()[0] or 0
+    host, path = _lower_ascii(text_or_empty("host")), text_or_empty("path")
+    size = rules.agg(F.sum(F.octet_length(F.concat(host, path)) + _BYTES_PER_RULE)).first()[0] or 0
     if size > max_rule_bytes:
         raise ValueError(f"The rules take {size} bytes, more than max_rule_bytes")
-    trie = pages.sparkSession.sparkContext.broadcast(build_trie(listed.collect()))
+    trie = pages.sparkSession.sparkContext.broadcast(build_trie(rules.select(host, path, "verdict").collect()))
     unruled = (None, _checked(default))
 
     def prepare() -> Callable[[list[str], list[str]], list[tuple]]:
