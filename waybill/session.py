@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 from collections.abc import Mapping
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,14 +77,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def checkpointed_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
-    """Like ``checkpointed``, with the values of some aggregates. They and the size are taken during the write."""
+    """Like ``checkpointed``, with some aggregate numbers or texts. They and the size are taken during the write."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    observation = Observation()
     metrics = [metric.alias(f"metric_{number}") for number, metric in enumerate([*_size_metrics(rows), *aggregates])]
-    stored = rows.observe(observation, *metrics).checkpoint()
-    count, size, *values = observation.get.values()
+    observed = rows.observe("checkpoint", *metrics)
+    stored = observed.checkpoint()
+    # An Observation object would make the session unserializable in Spark 4.1, and with it every fitted ML model.
+    found = observed._jdf.queryExecution().observedMetrics().apply("checkpoint")
+    count, size, *values = json.loads(found.json()).values()
     _KNOWN_SIZES[stored] = Size(count, size)
     return stored, values
 
