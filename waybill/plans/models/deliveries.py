@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.times import instant, minutes_between
 from waybill.operators.joins import join_lookup
-from waybill.session import checkpointed
+from waybill.session import checkpointed, checkpointed_with
 
 # Durations beyond this, or not above zero, come from wrong clocks.
 LONGEST_PLAUSIBLE_MINUTES = 240
@@ -88,14 +88,16 @@ def predict_low_ratings(facts: DataFrame, cut_off: datetime) -> DataFrame:
         "delivery_id",
         "courier_id",
         "order_ts",
-        F.when(_is_plausible(_minutes()), F.ceil(_minutes())).alias("minutes"),
+        F.when(_is_plausible(_minutes()), _minutes()).alias("minutes"),
         (F.col("rate") < LOW_RATING).alias("is_low"),
     )
     learning, scored = _split(rows, cut_off)
-    label = F.col("is_low").cast("int").alias("label")
-    cells = checkpointed(learning.groupBy("courier_id", "minutes", label).agg(F.count("*").alias("weight")))
-    counts = [F.sum("weight").alias("deliveries"), F.sum(F.col("weight") * F.col("label")).alias("lows")]
-    deliveries, lows = cells.agg(*counts).first()
+    labelled = learning.select("courier_id", "minutes", F.col("is_low").cast("int").alias("label"))
+    records, (deliveries, lows) = checkpointed_with(
+        labelled.groupBy("courier_id").agg(F.count("*").alias("deliveries"), F.sum("label").alias("lows")),
+        F.sum("deliveries"),
+        F.sum("lows"),
+    )
     if not deliveries or lows in (0, deliveries):
         constant = F.lit(lows / deliveries) if deliveries else F.expr(_NO_PREDICTION)
         return scored.select("delivery_id", "is_low", constant.alias("low_probability"))
@@ -103,19 +105,16 @@ def predict_low_ratings(facts: DataFrame, cut_off: datetime) -> DataFrame:
     def features(own_deliveries: Column, own_lows: Column) -> dict[str, Column]:
         share = (own_lows + _PRIOR_DELIVERIES * lows / deliveries) / (own_deliveries + _PRIOR_DELIVERIES)
         return {
-            "courier_odds": F.round(F.log(share / (1 - share)), 1),
+            "courier_odds": F.log(share / (1 - share)),
             "duration": F.zeroifnull(F.log("minutes")),
             "has_wrong_clock": F.isnull("minutes").cast("double"),
         }
 
-    records = checkpointed(cells.groupBy("courier_id").agg(*counts))
-    # A learning row's own rating is taken out of its courier's record. Equal rows are then merged into weights,
-    # which leaves the iterative fit a table of bounded size.
+    # A learning row's own rating is taken out of its courier's record.
     held_out = features(F.col("deliveries") - 1, F.col("lows") - F.col("label"))
-    weighted = join_lookup(cells, records, ["courier_id"]).withColumns(held_out).groupBy(*held_out, "label")
     assembler = VectorAssembler(inputCols=list(held_out), outputCol="features")
-    training = assembler.transform(checkpointed(weighted.agg(F.sum("weight").alias("weight"))))
-    model = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-5).fit(training)
+    training = assembler.transform(join_lookup(labelled, records, ["courier_id"]).withColumns(held_out))
+    model = LogisticRegression(regParam=1e-4, tol=1e-5).fit(training)
 
     known = features(F.zeroifnull("deliveries"), F.zeroifnull("lows"))
     predictions = model.transform(assembler.transform(join_lookup(scored, records, ["courier_id"]).withColumns(known)))

@@ -1,12 +1,14 @@
 """A forecast of closed orders per restaurant and day: the restaurant's recent level times a weekday pattern.
 
 Most restaurants have too few orders for a pattern of their own, so the pattern is learned from all of them.
+It is made of medians, and a level gives one-off days smoothly less weight; no count is cut off.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from statistics import fmean, median
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,12 +18,6 @@ from waybill.session import checkpointed
 # A day counts half as much as one four weeks later.
 _DAILY_DECAY = 0.5 ** (1 / 28)
 
-# A day above this multiple of the restaurant's median day is a one-off, and teaches only up to that multiple.
-_ONE_OFF_MULTIPLE = 5
-
-# In the shared weekday pattern, no restaurant weighs more than one with this many orders on its median day.
-_PATTERN_DAILY_ORDERS = 50
-
 _WEEK = range(7)
 
 
@@ -39,7 +35,9 @@ def forecast_orders(closed_orders: DataFrame, start: date, days: int) -> DataFra
     age = F.date_diff(F.lit(start), "forecast_date") - 1
     # The window runs over one row per day.
     median_day = F.median("actual_orders").over(Window.partitionBy("restaurant_id"))
-    weighted = F.least("actual_orders", F.col("median_day") * _ONE_OFF_MULTIPLE) * F.pow(_DAILY_DECAY, age)
+    # The square root of a Poisson count has the same spread at any level, and asinh damps it far from the usual.
+    usual = F.sqrt("median_day")
+    weighted = (usual + F.asinh(F.sqrt("actual_orders") - usual)) ** 2 * F.pow(_DAILY_DECAY, age)
     history = counts.where(age >= 0).withColumn("median_day", median_day).withColumns({"age": age, "orders": weighted})
 
     pattern = _weekday_pattern(history)
@@ -48,13 +46,13 @@ def forecast_orders(closed_orders: DataFrame, start: date, days: int) -> DataFra
     levels = history.groupBy("restaurant_id").agg(F.zeroifnull(F.try_divide(F.sum("orders"), exposure)).alias("level"))
 
     mean = F.col("level") * F.lit(list(pattern))[F.pmod(age, F.lit(7))]
-    median = F.when(mean > 0.5, F.floor(mean + 1 / 3 - 0.02 / mean)).otherwise(0).cast("double")
+    predicted = F.when(mean > 0.5, F.floor(mean + 1 / 3 - 0.02 / mean)).otherwise(0).cast("double")
     horizon = F.sequence(F.lit(start), F.lit(start + timedelta(days=days - 1)))
     return (
         levels.withColumn("forecast_date", F.explode(horizon))
         .join(counts.where(age < 0), ["restaurant_id", "forecast_date"], "left")
         .fillna({"actual_orders": 0})
-        .select("restaurant_id", "forecast_date", "actual_orders", median.alias("predicted_orders"))
+        .select("restaurant_id", "forecast_date", "actual_orders", predicted.alias("predicted_orders"))
     )
 
 
@@ -65,16 +63,12 @@ def _weight_of_weekday(weekday: int, oldest: Column) -> Column:
 
 
 def _weekday_pattern(history: DataFrame) -> Sequence[float]:
-    """The mean orders of all restaurants together on each weekday; a weekday not seen yet gets the others' mean."""
-    orders = F.col("orders") * F.least(F.lit(1.0), _PATTERN_DAILY_ORDERS / F.col("median_day"))
-    means = history.agg(
-        *(
-            F.try_divide(
-                F.sum(F.when(F.col("age") % 7 == weekday, orders).otherwise(0.0)),
-                _weight_of_weekday(weekday, F.max("age")),
-            )
-            for weekday in _WEEK
-        )
-    ).first()
-    seen = [mean for mean in means if mean is not None] or [1.0]
-    return [sum(seen) / len(seen) if mean is None else mean for mean in means]
+    """The median orders of all restaurants together on each weekday; a weekday not seen yet gets the others' mean.
+
+    A restaurant weighs as the square root of its size. Where most days of a weekday have no orders, the mean is used.
+    """
+    # One row per day of the calendar.
+    by_age = dict(history.groupBy("age").agg(F.sum(F.col("actual_orders") / F.sqrt("median_day"))).collect())
+    days = [by_age.get(age, 0.0) for age in range(max(by_age, default=-1) + 1)]
+    seen = [median(days[weekday::7]) or fmean(days[weekday::7]) for weekday in _WEEK[: len(days)]] or [1.0]
+    return seen + [fmean(seen)] * (len(_WEEK) - len(seen))
