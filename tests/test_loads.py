@@ -106,7 +106,7 @@ def test_a_stop_leaves_nothing_visible_and_a_restart_finishes(spark, tmp_path, m
     assert (facts_of(warehouse), cursor_of(warehouse)) == ([(1, "d1", "c1", 150)], 2)
 
 
-def test_only_months_with_a_correction_are_rewritten(spark, tmp_path):
+def test_no_month_is_rewritten_for_a_correction(spark, tmp_path):
     stored = [fact(month, order_ts=datetime(2024, month, 1, 12), order_id="o1") for month in (4, 5, 6)]
     refetched, moved, new = delivery_record("d6"), delivery_record("d4"), delivery_record("d7")
     warehouse = with_backlog(spark, tmp_path, [refetched, moved, new], fct_deliveries=stored)
@@ -115,7 +115,7 @@ def test_only_months_with_a_correction_are_rewritten(spark, tmp_path):
 
     loads.load_deliveries(warehouse)
     after = warehouse.snapshot().folders(DELIVERIES)
-    assert [folder.month for folder in before if folder not in after] == [202404]
+    assert [folder.month for folder in before if folder not in after] == []
     assert [row[:2] for row in facts_of(warehouse)] == [(4, "d4"), (5, "d5"), (6, "d6"), (7, "d7")]
 
 

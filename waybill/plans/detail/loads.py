@@ -7,15 +7,15 @@ is not in the dimension; that row and all later ones wait, unvalidated, for a la
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from waybill.plans.detail.cursors import COURIER_LOAD, DELIVERY_LOAD, Workflow, backlog, read_cursor, save_cursor
 from waybill.plans.detail.writes import insert_new_couriers, upsert_facts
-from waybill.session import checkpointed
+from waybill.session import checkpointed, checkpointed_with
 from waybill.sources.payloads import COURIER, DELIVERY, read_log
 from waybill.sources.warehouse import Transaction, Warehouse
 from waybill.tables import COURIERS, DELIVERIES, RAW_COURIERS, RAW_DELIVERIES, WORKFLOW_SETTINGS
@@ -47,7 +47,11 @@ class LoadResult:
 
 def parse_courier_batch(rows: DataFrame) -> DataFrame:
     """Raw courier rows with their typed fields and ``is_valid``, parsed once for all steps of a load."""
-    return checkpointed(read_log(rows, COURIER).drop("object_value", "problems"))
+    return checkpointed(_typed_couriers(rows))
+
+
+def _typed_couriers(rows: DataFrame) -> DataFrame:
+    return read_log(rows, COURIER).drop("object_value", "problems")
 
 
 def parse_delivery_batch(rows: DataFrame) -> DataFrame:
@@ -70,8 +74,9 @@ def load_couriers(warehouse: Warehouse, up_to: int | None = None) -> LoadResult:
     """Load the courier log from its cursor, at most up to the log id ``up_to``."""
     with warehouse.transaction() as tx:
         cursor = read_cursor(tx.read(WORKFLOW_SETTINGS), COURIER_LOAD)
-        batch = parse_courier_batch(backlog(tx.read(RAW_COURIERS), cursor, up_to))
-        return _store_if_valid(tx, COURIER_LOAD, cursor, batch, lambda: insert_new_couriers(tx, batch))
+        rows = _typed_couriers(backlog(tx.read(RAW_COURIERS), cursor, up_to))
+        batch, totals = checkpointed_with(rows, *_batch_totals())
+        return _store_if_valid(tx, COURIER_LOAD, cursor, totals, lambda: insert_new_couriers(tx, batch))
 
 
 def load_deliveries(warehouse: Warehouse, up_to: int | None = None) -> LoadResult:
@@ -80,7 +85,8 @@ def load_deliveries(warehouse: Warehouse, up_to: int | None = None) -> LoadResul
         cursor = read_cursor(tx.read(WORKFLOW_SETTINGS), DELIVERY_LOAD)
         batch, blocking = _gate(tx, backlog(tx.read(RAW_DELIVERIES), cursor, up_to))
         accepted = batch.where(F.col("id") < blocking.id) if blocking else batch
-        result = _store_if_valid(tx, DELIVERY_LOAD, cursor, accepted, lambda: upsert_facts(tx, accepted).inserted)
+        totals = accepted.agg(*_batch_totals()).first()
+        result = _store_if_valid(tx, DELIVERY_LOAD, cursor, totals, lambda: upsert_facts(tx, accepted).inserted)
         if result.outcome != FAILED:
             tx.marks[_WAS_BLOCKED] = blocking is not None
     if blocking is None or result.outcome == FAILED:
@@ -114,14 +120,16 @@ def _gate(tx: Transaction, rows: DataFrame) -> tuple[DataFrame, Row | None]:
     return batch, blocking
 
 
+def _batch_totals() -> list[Column]:
+    invalid_id = F.when(~F.col("is_valid"), F.col("id"))
+    return [F.count("*"), F.max("id"), F.count(invalid_id), F.min(invalid_id)]
+
+
 def _store_if_valid(
-    tx: Transaction, workflow: Workflow, cursor: int, batch: DataFrame, store: Callable[[], int]
+    tx: Transaction, workflow: Workflow, cursor: int, totals: Sequence[int], store: Callable[[], int]
 ) -> LoadResult:
     """Call ``store``, which returns the number of rows it inserted, and move the cursor, unless a row is invalid."""
-    invalid_id = F.when(~F.col("is_valid"), F.col("id"))
-    rows, last_id, invalid_rows, first_invalid_id = batch.agg(
-        F.count("*"), F.max("id"), F.count(invalid_id), F.min(invalid_id)
-    ).first()
+    rows, last_id, invalid_rows, first_invalid_id = totals
     unchanged = LoadResult(workflow.key, DONE, cursor, cursor)
     if invalid_rows:
         log.error("%s failed: %s invalid rows, the first with id %s", workflow.key, invalid_rows, first_invalid_id)

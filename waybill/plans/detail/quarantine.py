@@ -9,7 +9,7 @@ from waybill.operators.joins import join_lookup
 from waybill.plans.detail.cursors import DELIVERY_LOAD, backlog, read_cursor, save_cursor
 from waybill.plans.detail.loads import first_rows_of_unknown_couriers
 from waybill.plans.detail.writes import FactChanges, upsert_facts
-from waybill.session import checkpointed
+from waybill.session import checkpointed, checkpointed_with
 from waybill.sources.payloads import DELIVERY, read_log, valid_deliveries
 from waybill.sources.warehouse import Transaction, Warehouse
 from waybill.tables import COURIERS, DELIVERY_TYPES, RAW_DELIVERIES, RAW_LOG_TYPES, WORKFLOW_SETTINGS, Table
@@ -34,8 +34,9 @@ def quarantine_invalid(tx: Transaction, rows: DataFrame, quarantine: Table = QUA
         "object_value": F.when(is_invalid, F.col("object_value")),
         "reason": F.when(is_invalid, _reason(F.col("problems"))),
     }
-    parsed = checkpointed(read_log(rows, DELIVERY).withColumns(evidence).drop("problems"))
-    if parsed.where(is_invalid).count():
+    judged = read_log(rows, DELIVERY).withColumns(evidence).drop("problems")
+    parsed, (invalid_rows,) = checkpointed_with(judged, F.count_if(is_invalid))
+    if invalid_rows:
         tx.append(quarantine, parsed.where(is_invalid).hint("rebalance"))
     return parsed.where("is_valid").select("id", *DELIVERY_TYPES)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from waybill.functions.times import END_OF_TIME, instant, settlement_period
 from waybill.operators.merge import first_per_key, last_per_key, matching
 from waybill.operators.running import number_rows
-from waybill.session import checkpointed
+from waybill.session import checkpointed, checkpointed_with, part_of, size_of
 from waybill.sources.warehouse import Transaction
 from waybill.tables import CORRECTABLE_COLUMNS, COURIER_MONTH, COURIERS, DELIVERIES, DELIVERY_COLUMNS, LEDGER, Table
 
@@ -34,7 +34,7 @@ def insert_new_couriers(tx: Transaction, versions: DataFrame) -> int:
     """
     firsts = first_per_key(versions.select("courier_id", "id", "courier_name", "update_ts"), ["courier_id"], "id")
     new = checkpointed(firsts.join(tx.read(COURIERS), "courier_id", "left_anti").withColumnRenamed("id", "log_id"))
-    count = new.count()
+    count = size_of(new).rows
     if count:
         numbered = number_rows(new, ["log_id"], "id", after=tx.reserve_ids(COURIERS, count))
         validity = {"active_from": F.col("update_ts"), "active_to": instant(END_OF_TIME)}
@@ -45,26 +45,36 @@ def insert_new_couriers(tx: Transaction, versions: DataFrame) -> int:
 def upsert_facts(tx: Transaction, versions: DataFrame) -> FactChanges:
     """Store the version with the highest log ``id`` of each delivery. A stored delivery keeps its surrogate id.
 
-    Most of a batch is refetched and unchanged, so the work follows the changes: new deliveries are appended, and
-    only months that hold a corrected one are rewritten.
+    Most of a batch is refetched and unchanged, so only new and corrected deliveries are written, each once.
     """
     winners = last_per_key(versions.select(F.col("id").alias("log_id"), *DELIVERY_COLUMNS), ["delivery_id"], "log_id")
-    compared = checkpointed(_compare(checkpointed(winners), tx.read(DELIVERIES)))
+    winners = checkpointed(winners)
     is_inserted, is_updated = F.col("change_kind") == "inserted", F.col("change_kind") == "updated"
-    inserted, updated = compared.agg(F.count_if(is_inserted), F.count_if(is_updated)).first()
+    compared, (inserted, updated) = checkpointed_with(
+        _compare(winners, _facts_near(tx, winners)), F.count_if(is_inserted), F.count_if(is_updated)
+    )
 
-    if inserted or updated:
-        new = compared.where(is_inserted).select("log_id", *DELIVERY_COLUMNS)
-        numbered = number_rows(new, ["log_id"], "id", after=tx.reserve_ids(DELIVERIES, inserted)).drop("log_id")
-        corrected = compared.where(is_updated).select("stored.id", *DELIVERY_COLUMNS)
+    new = part_of(compared, compared.where(is_inserted).select("log_id", *DELIVERY_COLUMNS), rows=inserted)
+    corrected = compared.where(is_updated).select("stored.id", *DELIVERY_COLUMNS)
+    if inserted:
+        tx.append(DELIVERIES, number_rows(new, ["log_id"], "id", after=tx.reserve_ids(DELIVERIES, inserted)))
+    if updated:
+        tx.correct(DELIVERIES, corrected)
+    if (inserted or updated) and tx.has(STALE_COURIER_MONTHS):
         outdated = compared.where(is_updated).select("delivery_id", "stored.*")
-        tx.upsert(DELIVERIES, corrected.unionByName(numbered), ["id"], replacing=outdated)
-        if tx.has(STALE_COURIER_MONTHS):
-            both_sides = new.unionByName(corrected.unionByName(outdated), allowMissingColumns=True)
-            tx.append(STALE_COURIER_MONTHS, both_sides.select("courier_id", *settlement_period("order_ts")).distinct())
+        both_sides = new.unionByName(corrected.unionByName(outdated), allowMissingColumns=True)
+        tx.append(STALE_COURIER_MONTHS, both_sides.select("courier_id", *settlement_period("order_ts")).distinct())
     return FactChanges(compared.select("delivery_id", "log_id", "change_kind"), inserted, updated)
 
 
+def _facts_near(tx: Transaction, batch: DataFrame) -> DataFrame:
+    """The facts of the months that hold any of the batch's deliveries, which are found by their keys alone."""
+    if len({folder.month for folder in tx.folders(DELIVERIES)}) <= 1:
+        return tx.read(DELIVERIES)
+    dates = matching(tx.read(DELIVERIES).select("delivery_id", "order_ts"), batch, ["delivery_id"])
+    return tx.read(DELIVERIES, months_of=dates)
+
+
 def _compare(winners: DataFrame, facts: DataFrame) -> DataFrame:
     """Add each delivery's ``stored`` fact, if it has one, and the ``change_kind`` that follows."""
     stored = matching(facts, winners, ["delivery_id"]).select(

@@ -73,7 +73,9 @@ def compact_log(warehouse: Warehouse) -> None:
             is_valid,
         )
         replaced = (F.count("*") - 1).alias("rows_replaced")
-        tx.replace(COMPACTED_LOG, last_per_key(rows, ["delivery_id", "invalid_id"], "id", replaced))
+        kept = last_per_key(rows, ["delivery_id", "invalid_id"], "id", replaced)
+        # Files of id ranges let a scan above a cursor skip most of them.
+        tx.replace(COMPACTED_LOG, kept.orderBy("id"))
 
 
 def totals_as_known(facts: DataFrame, versions: DataFrame, moments: Sequence[datetime]) -> DataFrame:

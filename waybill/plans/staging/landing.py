@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import broadcast_if_small, join_lookup
-from waybill.operators.merge import without
+from waybill.operators.merge import matching
 from waybill.operators.records import Record
-from waybill.operators.running import sum_before, with_running
-from waybill.operators.skew import with_slices
-from waybill.session import checkpointed
+from waybill.operators.running import with_sum_before
+from waybill.session import checkpointed, checkpointed_with, part_of
 from waybill.sources.pages import FETCH, FETCH_OFFSET, counted_pages, index_responses, page_records
 from waybill.sources.payloads import COURIER, DELIVERY, read_log
 from waybill.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -79,26 +78,29 @@ def stage_feed(warehouse: Warehouse, feed: Feed) -> int:
 def land_pages(tx: Transaction, feed: Feed, responses: DataFrame) -> int:
     """Take in responses and append the records that have become due. Returns their number."""
     responses = responses.where(feed.responses)
-    pages = _place_pages(tx, feed, responses)
-    work = pages.agg(
-        F.count_if("is_new").alias("new_pages"),
-        F.count_if(F.col("is_due") & ~F.col("is_new")).alias("released_pages"),
-        F.count_if("is_withdrawn").alias("withdrawn_pages"),
-        F.zeroifnull(F.sum(F.when(F.col("is_due"), F.col("record_count")))).alias("records"),
-    ).first()
-
-    if work.records:
-        due = _with_last_ids(pages.where("is_due"), tx.reserve_ids(feed.log, work.records))
-        records = page_records(responses, due.where("is_new"))
-        if work.released_pages:
-            records = records.unionByName(page_records(tx.read(feed.journal), due.where("NOT is_new")))
+    is_new, is_due = F.col("is_new"), F.col("is_due")
+    pages, (new_pages, released_pages, first_withdrawn, due_records) = checkpointed_with(
+        _place_pages(tx, feed, responses),
+        F.count_if(is_new),
+        F.count_if(is_due & ~is_new),
+        F.min(F.when(F.col("is_withdrawn"), F.col("page_id"))),
+        F.zeroifnull(F.sum(F.when(is_due, F.col("record_count")))),
+    )
+
+    if due_records:
+        due = _with_last_ids(part_of(pages, pages.where(is_due)), tx.reserve_ids(feed.log, due_records))
+        records = page_records(responses, part_of(due, due.where(is_new)))
+        if released_pages:
+            records = records.unionByName(page_records(tx.read(feed.journal), due.where(~is_new)))
         landed = {"id": F.col("last_id") + F.col("record_no"), "update_ts": F.col("run_ts")}
         tx.append(feed.log, records.withColumns(landed))
-    if work.withdrawn_pages:
-        _withdraw(tx, feed, pages.where("is_withdrawn"))
-    if work.new_pages:
-        tx.append(feed.journal, _journal_entries(responses, pages.where("is_new")))
-    return work.records
+    if first_withdrawn is not None:
+        # A late empty page shows that a fetch had ended before pages that were landed.
+        candidates = tx.read(feed.log).where(F.col("page_id") >= first_withdrawn).select("id", "page_id")
+        tx.remove(feed.log, matching(candidates, pages.where("is_withdrawn"), ["page_id"]))
+    if new_pages:
+        tx.append(feed.journal, _journal_entries(responses, part_of(pages, pages.where(is_new))))
+    return due_records
 
 
 def _place_pages(tx: Transaction, feed: Feed, responses: DataFrame) -> DataFrame:
@@ -126,22 +128,15 @@ def _place_pages(tx: Transaction, feed: Feed, responses: DataFrame) -> DataFrame
 
 def _with_last_ids(pages: DataFrame, highest_id: int) -> DataFrame:
     """Add the log id that precedes each page's first record. Numbering pages spares the records a shuffle."""
-    sliced = with_slices(pages, [], _ARRIVAL_ORDER)
-    counted = with_running(sliced, [], _ARRIVAL_ORDER, earlier=sum_before(F.col("record_count")))
+    counted = with_sum_before(pages, _ARRIVAL_ORDER, "earlier", F.col("record_count"))
     last_id = (F.col("earlier") + highest_id).alias("last_id")
     return checkpointed(counted.select("page_id", "run_ts", "record_count", "is_new", last_id))
 
 
-def _withdraw(tx: Transaction, feed: Feed, pages: DataFrame) -> None:
-    """Take back landed pages, because a late empty page shows that their fetch had ended before them."""
-    log = tx.read(feed.log)
-    has_page = F.col("page_id").isNotNull()
-    tx.replace(feed.log, log.where(~has_page).unionByName(without(log.where(has_page), pages, ["page_id"])))
-
-
 def _journal_entries(responses: DataFrame, pages: DataFrame) -> DataFrame:
     must_wait = F.col("end_offset").isNull()
-    waiting = responses.select("page_id", "body").join(broadcast_if_small(pages.where(must_wait)), "page_id")
+    unended = broadcast_if_small(part_of(pages, pages.where(must_wait)))
+    waiting = responses.select("page_id", "body").join(unended, "page_id")
     return waiting.unionByName(pages.where(~must_wait), allowMissingColumns=True)
 
 

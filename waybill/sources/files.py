@@ -19,6 +19,16 @@ class Files:
         location = self._path(path)
         return path if location.isAbsolute() else self._system.makeQualified(location).toString()
 
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file or folder another path. Raises if that is taken."""
+        target = self._path(new_path)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._path(path), target):
+            raise FileExistsError(new_path)
+
     def names(self, pattern: str) -> list[str]:
         """The names of the files and folders that match a glob pattern, ascending."""
         return [status.getPath().getName() for status in self._system.globStatus(self._path(pattern)) or []]
@@ -44,5 +54,4 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(path)
+        self.rename(draft.toString(), path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import Protocol, runtime_checkable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,17 +12,28 @@ from pyspark.sql import types as T
 from waybill.tables import Table
 
 
+@runtime_checkable
+class StoredTables(Protocol):
+    """What can stand in for a folder of input tables, such as the snapshot of a warehouse."""
+
+    def read(self, table: Table) -> DataFrame: ...
+
+
 def table_path(folder: str, table: Table) -> str:
     return f"{str(folder).rstrip('/')}/{table.name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+def read_table(spark: SparkSession, folder: str | StoredTables, table: Table) -> DataFrame:
     """The table with its declared schema; nothing is inferred."""
+    if isinstance(folder, StoredTables):
+        return folder.read(table)
     return spark.read.schema(table.schema).parquet(table_path(folder, table))
 
 
 def stream_table(spark: SparkSession, folder: str, table: Table, **options: str | int) -> DataFrame:
     """The table's files as a stream. ``options`` go to the file source, for example ``maxBytesPerTrigger``."""
+    if isinstance(folder, StoredTables):
+        raise TypeError("This stream reads a folder of input tables; follow_warehouse keeps a warehouse current")
     # The file source takes no plain path to a single file, but it takes a pattern that matches one.
     pattern = f"{str(folder).rstrip('/')}/{{{table.name}.parquet}}"
     return spark.readStream.schema(table.schema).options(**options).parquet(pattern)

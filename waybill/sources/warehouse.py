@@ -3,6 +3,9 @@
 Jobs only ever write new folders. A small commit file then names the folders that make up each table, and readers
 follow the newest commit. So a job that stops halfway leaves nothing visible, a table never disagrees with its
 cursor, and a DataFrame read earlier stays readable. One job writes to a warehouse at a time.
+
+Corrections fall all over a large table, so they are appended to a small table beside it and applied when reading,
+until ``Warehouse.compact`` folds them in.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.operators.merge import without
+from waybill.operators.merge import last_per_key, without
 from waybill.session import new_run_folder
 from waybill.sources.files import Files
 from waybill.sources.folders import literal_rows, table_path
@@ -52,8 +55,9 @@ class Snapshot:
         self.spark = warehouse.spark
         self._root = warehouse.root
         self._files = warehouse.files
-        newest = self._files.last_name(f"{self._root}/commits/*.json")
-        commit = json.loads(self._files.read_text(f"{self._root}/commits/{newest}")) if newest else {}
+        self._commit_path = warehouse.commit_path
+        newest = warehouse.newest_version()
+        commit = json.loads(self._files.read_text(self._commit_path(newest))) if newest else {}
         self.version: int = commit.get("version", 0)
         self.marks: dict[str, int | str] = commit.get("marks", {})
         self._tables = {name: [Folder(*each) for each in found] for name, found in commit.get("tables", {}).items()}
@@ -70,8 +74,20 @@ class Snapshot:
         return [folder for folder in folders if folder.month is None or folder.month in months]
 
     def read(self, table: Table, months_of: DataFrame | None = None) -> DataFrame:
-        """The rows in ``folders``. A table that was never written is empty."""
-        return self._read(table, self.folders(table, months_of))
+        """The current rows in ``folders``, and all corrected ones. A table that was never written is empty."""
+        stored = self._read(table, self.folders(table, months_of))
+        folders, key = self.folders(table.corrections), table.columns[:1]
+        if not folders:
+            return stored
+        corrections = self._read(table.corrections, folders)
+        latest = last_per_key(corrections, key, "correction_no") if len(folders) > 1 else corrections
+        return without(stored, corrections, key).unionByName(latest.where("NOT is_removed").select(table.columns))
+
+    def is_scattered(self, table: Table) -> bool:
+        """Whether the table has corrections, or several folders where one would do."""
+        months = [folder.month for folder in self.folders(table)]
+        is_mixed = None in months and len(months) > 1
+        return bool(self.folders(table.corrections)) or is_mixed or len(set(months)) < len(months)
 
     def highest_id(self, table: Table) -> int:
         """The highest value that the table's first column has held or that was reserved for it; 0 if none."""
@@ -89,26 +105,42 @@ class Snapshot:
 class Transaction(Snapshot):
     """A snapshot that takes changes. It reads its own writes; nobody else does before the commit."""
 
-    def adopt(self, table: Table, path: str) -> None:
-        """Start a table from existing Parquet files. They are read in place and never changed."""
-        self._tables[table.name] = [Folder(self._files.absolute(path))]
+    def adopt(self, table: Table, source: str | Snapshot) -> None:
+        """Start a table from a folder of input tables or another warehouse. Its files are read in place."""
+        if isinstance(source, Snapshot):
+            self._tables.update({each.name: source.folders(each) for each in (table, table.corrections)})
+        else:
+            self._tables[table.name] = [Folder(self._files.absolute(table_path(source, table)))]
 
     def clear(self, table: Table) -> None:
         """Leave the table without rows."""
         self._tables[table.name] = []
+        self._tables.pop(table.corrections.name, None)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. As in every write, the table's columns are taken from them by name and others are ignored."""
-        self._tables[table.name] = self.folders(table) + self._write(table, rows)
+        self._tables[table.name] = self.folders(table) + self._write(table, rows, gather_months=True)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the table's whole content. They may be computed from the table itself."""
-        self._tables[table.name] = self._write(table, rows)
+        written = self._write(table, rows)
+        self.clear(table)
+        self._tables[table.name] = written
+
+    def correct(self, table: Table, rows: DataFrame) -> None:
+        """Replace the stored rows that agree with ``rows`` in the table's first column, which must be unique."""
+        self._add_corrections(table, rows.withColumn("is_removed", F.lit(False)))
+
+    def remove(self, table: Table, rows: DataFrame) -> None:
+        """Remove the stored rows that agree with ``rows`` in the table's first column, which must be unique."""
+        blanks = dict.fromkeys(table.columns[1:], F.lit(None))
+        self._add_corrections(table, rows.withColumns({**blanks, "is_removed": F.lit(True)}))
 
     def rewrite(self, table: Table, months_of: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Pass the stored rows of some months through ``change``; the files of other months stay as they are.
 
-        ``change`` may be given rows of further months and must keep those. It may add rows of any month.
+        ``change`` may be given rows of further months and must keep those. It may add rows of any month. This is for
+        tables whose changes fall in few months, in place of ``correct`` and ``remove``.
         """
         old = self.folders(table, months_of)
         kept = [folder for folder in self.folders(table) if folder not in old]
@@ -129,13 +161,18 @@ class Transaction(Snapshot):
         """An unused path for data that belongs to this transaction."""
         return f"{self._root}/{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
 
-    def _write(self, table: Table, rows: DataFrame) -> list[Folder]:
+    def _add_corrections(self, table: Table, rows: DataFrame) -> None:
+        number = F.lit(len(self.folders(table.corrections)))
+        self.append(table.corrections, rows.withColumn("correction_no", number).hint("rebalance"))
+
+    def _write(self, table: Table, rows: DataFrame, gather_months: bool = False) -> list[Folder]:
         path = self.new_path(table.name)
         rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.types.items()))
         if table.dated_by is None:
             rows.write.parquet(path)
             return [Folder(path)]
-        rows.withColumn(_MONTH, _month_of(table)).write.partitionBy(_MONTH).parquet(path)
+        rows = rows.withColumn(_MONTH, _month_of(table))
+        (rows.hint("rebalance", _MONTH) if gather_months else rows).write.partitionBy(_MONTH).parquet(path)
         return [Folder(f"{path}/{name}", int(name.split("=")[1])) for name in self._files.names(f"{path}/{_MONTH}=*")]
 
     def _commit_text(self) -> str:
@@ -150,7 +187,7 @@ class Transaction(Snapshot):
         if error_type is not None or self._commit_text() == self._unchanged:
             return
         try:
-            self._files.publish_text(f"{self._root}/commits/{self.version + 1:012d}.json", self._commit_text())
+            self._files.publish_text(self._commit_path(self.version + 1), self._commit_text())
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self._root} changed after version {self.version}") from error
 
@@ -163,17 +200,32 @@ class Warehouse:
         self.spark = spark
         self.files = Files(spark, root)
         self.root = self.files.absolute(root)
+        self.commits = f"{self.root}/commits"
+        self._version_seen = 0
 
     @classmethod
-    def over(cls, spark: SparkSession, folder: str, tables: Sequence[Table], root: str | None = None) -> Warehouse:
+    def over(
+        cls, spark: SparkSession, folder: str | Snapshot, tables: Sequence[Table], root: str | None = None
+    ) -> Warehouse:
         """Open a warehouse, starting those of ``tables`` that it does not have yet from a folder of input tables."""
         warehouse = cls(spark, root)
         with warehouse.transaction() as tx:
             for table in tables:
                 if not tx.has(table):
-                    tx.adopt(table, table_path(folder, table))
+                    tx.adopt(table, folder)
         return warehouse
 
+    def commit_path(self, version: int) -> str:
+        return f"{self.commits}/{version:012d}.json"
+
+    def newest_version(self) -> int:
+        """The number of the last commit, or 0. Commits are listed once; later calls go on from the last one seen."""
+        if not self.files.exists(self.commit_path(self._version_seen)):
+            self._version_seen = int((self.files.last_name(f"{self.commits}/*.json") or "0").removesuffix(".json"))
+        while self.files.exists(self.commit_path(later := self._version_seen + 1)):
+            self._version_seen = later
+        return later - 1
+
     def snapshot(self) -> Snapshot:
         return Snapshot(self)
 
@@ -185,7 +237,7 @@ class Warehouse:
         return Transaction(self)
 
     def compact(self, table: Table) -> None:
-        """Gather the many small folders that appends leave into new files, with the columns that ``table`` names.
+        """Fold corrections and the small folders of appends into new files, with the columns that ``table`` names.
 
         The files hold ranges of the first column, so that a scan above a cursor can still skip most of them.
         """

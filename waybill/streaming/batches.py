@@ -7,8 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from waybill.operators.merge import matching
-from waybill.session import checkpointed
+from waybill.operators.merge import matching, without
+from waybill.session import checkpointed, size_of
 from waybill.sources.warehouse import Transaction, Warehouse
 from waybill.tables import Table
 
@@ -38,9 +38,16 @@ def start_stream(
                 # Aggregations before this sink store their state only when the batch is read to its end.
                 batch.write.format("noop").mode("append").save()
 
+    return run_per_batch(stream, warehouse, name, apply_once, every)
+
+
+def run_per_batch(
+    stream: DataFrame, warehouse: Warehouse, name: str, run: Callable[[DataFrame, int], None], every: str | None
+) -> StreamingQuery:
+    """Call ``run`` at least once with each micro-batch and its number."""
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{warehouse.root}/streams/{name}")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.foreachBatch(apply_once).trigger(**trigger).start()
+    return writer.foreachBatch(run).trigger(**trigger).start()
 
 
 def fold_into(
@@ -53,7 +60,8 @@ def fold_into(
     """Merge a batch into a table of one row per key, and return the new rows of the keys that the batch has.
 
     ``reduce_rows`` turns rows with the table's columns into one per key. It is applied to the batch, and again to
-    that result with the stored rows, so it must give the same however the rows are grouped and ordered.
+    that result with the stored rows, so it must give the same however the rows are grouped and ordered. Where
+    the key is the table's first column, only the rows of the batch's keys are written.
     """
     arrived = checkpointed(reduce_rows(rows))
     if not tx.folders(table):
@@ -62,5 +70,10 @@ def fold_into(
     months = arrived if table.dated_by in keys else None
     stored = checkpointed(matching(tx.read(table, months), arrived, keys))
     merged = checkpointed(reduce_rows(arrived.unionByName(stored)))
-    tx.upsert(table, merged, keys, replacing=stored)
+    if list(keys) != table.columns[:1]:
+        tx.upsert(table, merged, keys, replacing=stored)
+        return merged
+    tx.append(table, without(merged, stored, keys))
+    if size_of(stored).rows:
+        tx.correct(table, matching(merged, stored, keys))
     return merged

@@ -12,7 +12,7 @@ from waybill.operators.merge import last_per_key, look_up, matching
 from waybill.operators.running import keep_changes
 from waybill.operators.skew import with_slices
 from waybill.plans.detail.quarantine import QUARANTINE, quarantine_invalid
-from waybill.session import checkpointed
+from waybill.session import checkpointed, size_of
 from waybill.sources.payloads import valid_couriers, valid_deliveries
 from waybill.sources.warehouse import Transaction, Warehouse
 from waybill.streaming.batches import DEFAULT_INTERVAL, fold_into, start_stream
@@ -120,10 +120,12 @@ def _match_couriers(tx: Transaction, batch: DataFrame) -> None:
 
     deliveries = checkpointed(valid_deliveries(batch.where("NOT is_courier")).select(columns))
     new = checkpointed(join_lookup(deliveries, tx.read(COURIERS).select(_COURIER), _COURIER, "left_anti"))
-    rows = new.unionByName(outdated)
+    rows = new.withColumn("is_new", F.lit(True)).unionByName(outdated.withColumn("is_new", F.lit(False)))
 
     seen = F.col("courier_seen_ts")
     wait = F.when(seen.isNotNull(), F.greatest(seconds_between(F.col("update_ts"), seen), F.lit(0)))
     sightings = checkpointed(_earliest(look_up(tx.read(_COURIER_SIGHTINGS), rows, _COURIER)))
     matched = join_lookup(rows, sightings, _COURIER).withColumn("wait_seconds", wait)
-    tx.upsert(COURIER_WAITS, matched, ["id"], replacing=outdated)
+    tx.append(COURIER_WAITS, matched.where("is_new"))
+    if size_of(outdated).rows:
+        tx.correct(COURIER_WAITS, matched.where("NOT is_new"))

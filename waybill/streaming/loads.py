@@ -14,9 +14,10 @@ from waybill.plans.detail.cursors import COURIER_LOAD, DELIVERY_LOAD, Workflow,
 from waybill.plans.detail.loads import find_blocking_row, parse_courier_batch, parse_delivery_batch
 from waybill.plans.detail.writes import insert_new_couriers, upsert_facts
 from waybill.plans.staging.landing import Feed, land_pages
+from waybill.session import checkpointed, size_of
 from waybill.sources.warehouse import Snapshot, Transaction, Warehouse
 from waybill.streaming.batches import DEFAULT_INTERVAL, start_stream
-from waybill.tables import COURIERS, DELIVERY_TYPES, FLAT_COURIERS, WORKFLOW_SETTINGS, Table
+from waybill.tables import COURIERS, DELIVERY_TYPES, FLAT_COURIERS, RAW_LOG_TYPES, WORKFLOW_SETTINGS, Table
 
 log = logging.getLogger(__name__)
 
@@ -69,11 +70,14 @@ def follow_logs(
 
     A load halts before an invalid row, and the delivery load also before an unknown courier. The two logs form one
     stream, so a batch that brings only a courier still retries the waiting deliveries. Moving a cursor past an
-    invalid row lets its load go on with the next batch.
+    invalid row lets its load go on with the next batch. A row that arrives when the cursor has already passed it is
+    not loaded, but reported and kept in ``passed_rows``.
     """
-    settings = warehouse.read(WORKFLOW_SETTINGS)
+    with warehouse.transaction() as tx:
+        for load in _LOADS:
+            tx.marks.setdefault(_start_mark(load.workflow), read_cursor(tx.read(WORKFLOW_SETTINGS), load.workflow))
     couriers, deliveries = (
-        backlog(rows, read_cursor(settings, workflow)).withColumn("workflow_key", F.lit(workflow.key))
+        backlog(rows, tx.marks[_start_mark(workflow)]).withColumn("workflow_key", F.lit(workflow.key))
         for workflow, rows in ((COURIER_LOAD, courier_log), (DELIVERY_LOAD, delivery_log))
     )
 
@@ -89,12 +93,23 @@ def halting_row(snapshot: Snapshot, workflow: Workflow) -> int | None:
     return snapshot.marks.get(_halt_mark(workflow))
 
 
+def passed_rows(workflow: Workflow) -> Table:
+    """The table of log rows that reached the stream only after the load's cursor had passed them."""
+    return Table(f"{workflow.log.name}_passed", RAW_LOG_TYPES)
+
+
+def _start_mark(workflow: Workflow) -> str:
+    return f"{workflow.key}.streamed_after"
+
+
 def _halt_mark(workflow: Workflow) -> str:
     return f"{workflow.key}.halted_at"
 
 
 def _advance(tx: Transaction, load: _StreamedLoad, rows: DataFrame) -> None:
     cursor = read_cursor(tx.read(WORKFLOW_SETTINGS), load.workflow)
+    if cursor > tx.marks[_start_mark(load.workflow)]:
+        _report_passed(tx, load.workflow, checkpointed(rows.where(F.col("id") <= cursor)))
     arrived = load.parse(backlog(rows, cursor))
     pending = arrived.unionByName(backlog(tx.read(load.waiting), cursor))
     halt = _find_halt(tx, load, pending)
@@ -108,9 +123,17 @@ def _advance(tx: Transaction, load: _StreamedLoad, rows: DataFrame) -> None:
     if halt is None:
         tx.clear(load.waiting)
         tx.marks.pop(_halt_mark(load.workflow), None)
-    else:
-        tx.append(load.waiting, arrived.where(F.col("id") >= halt).hint("rebalance"))
+    elif halt != halting_row(tx, load.workflow):
+        tx.replace(load.waiting, pending.where(F.col("id") >= halt).hint("rebalance"))
         tx.marks[_halt_mark(load.workflow)] = halt
+    elif size_of(arrived).rows:
+        tx.append(load.waiting, arrived.where(F.col("id") >= halt).hint("rebalance"))
+
+
+def _report_passed(tx: Transaction, workflow: Workflow, rows: DataFrame) -> None:
+    if count := size_of(rows).rows:
+        log.error("%s: %s rows arrived behind the cursor; see %s", workflow.key, count, passed_rows(workflow).name)
+        tx.append(passed_rows(workflow), rows.hint("rebalance"))
 
 
 def _find_halt(tx: Transaction, load: _StreamedLoad, pending: DataFrame) -> int | None:

@@ -13,7 +13,7 @@ class Table:
     """A table's name and declared column types.
 
     ``dated_by`` is a SQL expression for the date of a row. A table that has one is stored in one folder per
-    month, so that a change rewrites only the months it touches.
+    month, so that a job reads or rewrites only the months it concerns.
     """
 
     name: str
@@ -28,6 +28,11 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"`{column}` {kind}" for column, kind in self.types.items())
 
+    @property
+    def corrections(self) -> Table:
+        """The table of rows that replace or remove stored ones, which they name by the first column."""
+        return Table(f"{self.name}_corrections", {**self.types, "correction_no": "int", "is_removed": "boolean"})
+
     def with_columns(self, **types: str) -> Table:
         """The same table with further columns, which read as null from files that lack them."""
         return replace(self, types={**self.types, **types})
