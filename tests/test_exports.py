@@ -1,13 +1,13 @@
 """What is handed to other systems comes back unchanged."""
 
 from datetime import datetime
-from pathlib import Path
+
+import pytest
 
 from tests.support import assert_same, couriers, fact, frame
 from waybill.plans.marts.ledger import monthly_ledger
 from waybill.plans.marts.payout_files import export_payouts, read_payouts
 from waybill.sources.jdbc import Database
-from waybill.sources.warehouse import Warehouse
 from waybill.tables import COURIERS, DELIVERIES
 
 TEXTS = ["", " ", " a ", "\t", '"', '""', '"a"', "a,b", "a\nb", "a\r\nb", "a\rb", "\n", "\r", "\\", '\\"', "\\N"]
@@ -19,13 +19,16 @@ def test_payout_files_keep_every_text_and_a_new_export_replaces_the_old(spark, t
     facts = [fact(number, key, tip_sum="0.00002") for number, key in enumerate([*TEXTS, "nameless"])]
     facts.append(fact(99, order_ts=datetime(2023, 12, 5)))
     ledger = monthly_ledger(frame(spark, DELIVERIES, facts), frame(spark, COURIERS, named))
-    warehouse = Warehouse(spark, tmp_path)
+    path = tmp_path / "payouts"
 
     for rows, months in ((ledger, 2), (ledger.where("settlement_year = 2023"), 1), (ledger.limit(0), 0)):
-        folder = export_payouts(warehouse, rows)
-        assert len(list(Path(folder).glob("settlement_year=*/settlement_month=*"))) == months
-        files = read_payouts(warehouse)
+        export_payouts(rows, path)
+        assert len(list(path.rglob("settlement_year=*/settlement_month=*"))) == months
+        files = read_payouts(spark, path)
         assert_same(files, rows.select(files.columns).toArrow())
+    assert len(list(tmp_path.glob("payouts.superseded/*"))) == 2
+    with pytest.raises(FileExistsError, match="no earlier export"):
+        export_payouts(ledger, tmp_path)
 
 
 def test_a_database_copy_loses_nothing_and_can_be_repeated(spark):

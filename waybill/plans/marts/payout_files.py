@@ -2,29 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 from waybill.sources.csv_files import read_csv, write_csv
-from waybill.sources.warehouse import Warehouse
+from waybill.sources.files import Files
 from waybill.tables import COURIER_MONTH, LEDGER_TYPES, SETTLEMENT_PERIOD, Table
 
 _EXPORT = Table(
     "payout_files",
     {column: LEDGER_TYPES[column] for column in (*COURIER_MONTH, "courier_name", "orders_count", "courier_reward_sum")},
 )
-_CURRENT_FOLDER = f"{_EXPORT.name}.folder"
 
+# This file marks a folder as a complete export.
+_MARKER = "_PAYOUT_EXPORT"
+
+
+def export_payouts(ledger: DataFrame, path: str) -> None:
+    """Publish the ledger at ``path``, which then holds this export and no other.
 
-def export_payouts(warehouse: Warehouse, ledger: DataFrame) -> str:
-    """Write the files and return their folder. Once complete, they take the place of the earlier export."""
-    with warehouse.transaction() as tx:
-        folder = tx.new_path(_EXPORT.name)
-        write_csv(ledger.select(_EXPORT.columns), folder, SETTLEMENT_PERIOD)
-        tx.marks[_CURRENT_FOLDER] = folder
-    return folder
+    The files are written beside the path and renamed into place when complete. An earlier export is kept for audit
+    under ``<path>.superseded``; during the swap the path is briefly absent. A path that holds anything else is refused.
+    """
+    path, name = str(path).rstrip("/"), uuid.uuid4().hex
+    files = Files(ledger.sparkSession, path)
+    if files.exists(path) and not files.exists(f"{path}/{_MARKER}"):
+        raise FileExistsError(f"{path} exists and is no earlier export")
+    draft = f"{path}.draft-{name}"
+    write_csv(ledger.select(_EXPORT.columns), draft, SETTLEMENT_PERIOD)
+    files.publish_text(f"{draft}/{_MARKER}", name)
+    if files.exists(path):
+        files.rename(path, f"{path}.superseded/{files.read_text(f'{path}/{_MARKER}')}")
+    files.rename(draft, path)
 
 
-def read_payouts(warehouse: Warehouse) -> DataFrame:
-    """The current export, read from its files."""
-    folder = warehouse.snapshot().marks[_CURRENT_FOLDER]
-    return read_csv(warehouse.spark, folder, _EXPORT.schema).select(_EXPORT.columns)
+def read_payouts(spark: SparkSession, path: str) -> DataFrame:
+    """The export at ``path``, read from its files."""
+    return read_csv(spark, str(path), _EXPORT.schema).select(_EXPORT.columns)

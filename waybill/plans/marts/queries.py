@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from waybill.plans.detail import loads
 from waybill.plans.end_to_end import run_warehouse
-from waybill.plans.marts import payout_files, refresh
-from waybill.plans.marts.ledger import LedgerDefinition, ledger_adjustments, legacy_ledger, monthly_ledger
-from waybill.plans.marts.running_ledger import RUNNING_LEDGER, refresh_running_ledger
+from waybill.plans.marts import payout_files, refresh, restatement
+from waybill.plans.marts.ledger import LedgerDefinition, legacy_ledger, monthly_ledger
+from waybill.plans.marts.running_ledger import RUNNING_LEDGER, last_refresh_no, refresh_running_ledger
 from waybill.plans.marts.settlement import SALES_TABLES, Sales, daily_settlements
 from waybill.plans.period import AS_OF
 from waybill.sources.folders import literal_rows
@@ -41,6 +41,15 @@ def settlement_report(
         return tx.read(SETTLEMENTS)
 
 
+def merge_settlement_report(
+    spark: SparkSession, folder: str, *, as_of: datetime = AS_OF, root: str | None = None
+) -> DataFrame:
+    """Merge the report into the stored one, which keeps its names and its rows that no longer qualify."""
+    with Warehouse.over(spark, folder, SALES_TABLES, root).transaction() as tx:
+        refresh.merge_settlements(tx, daily_settlements(Sales.read(tx.read), as_of))
+        return tx.read(SETTLEMENTS)
+
+
 def refresh_marts(
     spark: SparkSession,
     folder: str,
@@ -86,27 +95,32 @@ def late_data_restatement(spark: SparkSession, folder: str, *, root: str | None
     """Load the backlog, rebuild the ledger, and list what has to be paid or recovered per changed courier-month."""
     warehouse = Warehouse.over(spark, folder, loads.DETAIL_TABLES, root)
     with warehouse.transaction() as tx:
-        old = tx.read(LEDGER) if tx.has(LEDGER) else refresh.rebuild_ledger(tx).rows
+        restatement.open_restatement(tx)
     loads.load_couriers(warehouse)
     loads.load_deliveries(warehouse)
     with warehouse.transaction() as tx:
-        return ledger_adjustments(old, refresh.rebuild_ledger(tx).rows)
+        return restatement.restate(tx)
 
 
 def refresh_ledger_incremental(spark: SparkSession, folder: str, *, root: str | None = None) -> DataFrame:
     """Store the ledger, load the backlog and recompute only the courier-months it touched, marked ``is_touched``."""
     warehouse = Warehouse.over(spark, folder, loads.DETAIL_TABLES, root)
     with warehouse.transaction() as tx:
+        earlier_refresh = last_refresh_no(tx)
         refresh_running_ledger(tx)
     loads.load_couriers(warehouse)
     loads.load_deliveries(warehouse)
     with warehouse.transaction() as tx:
         refresh_running_ledger(tx)
-    return warehouse.read(RUNNING_LEDGER).select(*LEDGER_COLUMNS, (F.col("refresh_no") > 0).alias("is_touched"))
+    is_touched = F.col("refresh_no") > earlier_refresh
+    return warehouse.read(RUNNING_LEDGER).select(*LEDGER_COLUMNS, is_touched.alias("is_touched"))
 
 
-def export_payout_files(spark: SparkSession, folder: str, *, root: str | None = None) -> DataFrame:
-    """Write the monthly ledger as CSV files for the paying side, and return what reading them gives."""
+def export_payout_files(
+    spark: SparkSession, folder: str, *, path: str | None = None, root: str | None = None
+) -> DataFrame:
+    """Publish the monthly ledger as CSV files at ``path``, by default ``<root>/payout_files``, and read them back."""
     warehouse = Warehouse.over(spark, folder, [DELIVERIES, COURIERS], root)
-    payout_files.export_payouts(warehouse, monthly_ledger(warehouse.read(DELIVERIES), warehouse.read(COURIERS)))
-    return payout_files.read_payouts(warehouse)
+    path = path or f"{warehouse.root}/payout_files"
+    payout_files.export_payouts(monthly_ledger(warehouse.read(DELIVERIES), warehouse.read(COURIERS)), path)
+    return payout_files.read_payouts(spark, path)

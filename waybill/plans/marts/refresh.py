@@ -55,7 +55,6 @@ def merge_settlements(tx: Transaction, report: DataFrame) -> None:
     if not tx.folders(SETTLEMENTS):
         tx.replace(SETTLEMENTS, incoming)
         return
-    incoming = checkpointed(incoming)
     tx.rewrite(SETTLEMENTS, incoming, lambda old: merge_columns(old, incoming, RESTAURANT_DAY, settlement.MEASURES))
 
 

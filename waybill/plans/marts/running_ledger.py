@@ -14,7 +14,7 @@ from waybill.operators.merge import matching
 from waybill.plans.detail.writes import STALE_COURIER_MONTHS
 from waybill.plans.marts.ledger import monthly_ledger
 from waybill.session import checkpointed
-from waybill.sources.warehouse import Transaction
+from waybill.sources.warehouse import Snapshot, Transaction
 from waybill.tables import COURIER_MONTH, COURIERS, DELIVERIES, LEDGER_TYPES, Table
 
 # refresh_no is the refresh that last computed the row; 0 is the first, full build.
@@ -28,6 +28,11 @@ _REFRESH_NO = f"{RUNNING_LEDGER.name}.refresh_no"
 _LAST_COURIER = f"{RUNNING_LEDGER.name}.last_courier"
 
 
+def last_refresh_no(snapshot: Snapshot) -> int:
+    """The number of the latest refresh that changed the ledger; 0 before any has."""
+    return snapshot.marks.get(_REFRESH_NO, 0)
+
+
 def refresh_running_ledger(tx: Transaction) -> None:
     """Bring the running ledger up to the stored facts and couriers. The first call builds it in full.
 

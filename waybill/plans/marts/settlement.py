@@ -6,6 +6,7 @@ restaurant is joined last, to the daily totals, so a restaurant with most of the
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
@@ -13,12 +14,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.money import NARROW_TOTAL, share_of, to_money
+from waybill.functions.money import NARROW_TOTAL, share_of
 from waybill.functions.pay import STANDARD_PAY, PayRules
 from waybill.functions.times import instant
 from waybill.operators.joins import join_lookup
+from waybill.session import checkpointed_with
 from waybill.tables import ORDERS, RESTAURANT_DAY, RESTAURANTS, SALE_LINES, SETTLEMENTS, TIMESTAMPS, Table
 
+log = logging.getLogger(__name__)
+
 SALES_TABLES = (SALE_LINES, ORDERS, RESTAURANTS, TIMESTAMPS)
 
 MEASURES = [column for column in SETTLEMENTS.columns if column not in (*RESTAURANT_DAY, "restaurant_name")]
@@ -80,20 +84,28 @@ def daily_totals(amounts: DataFrame) -> DataFrame:
 def report_rows(
     totals: DataFrame, restaurants: DataFrame, as_of: datetime, rules: PayRules = STANDARD_PAY
 ) -> DataFrame:
-    """Turn ``daily_totals`` into the report rows of the restaurants that are active at ``as_of``."""
+    """Turn ``daily_totals`` into the report rows of the restaurants that are active at ``as_of``.
+
+    A measure too large for its column is null there, and is reported as an error in the log.
+    """
     active = restaurants.where(is_active(as_of)).select(F.col("id").alias("restaurant_id"), "restaurant_name")
     reward = share_of(F.col("rewarded_total"), 1 - rules.processing_fee) - F.col("rewarded_bonus")
-    return totals.join(active, "restaurant_id").select(
-        "restaurant_id",
-        "restaurant_name",
-        "settlement_date",
-        F.col("orders_count").try_cast("int").alias("orders_count"),
-        to_money(F.col("total_sum")).alias("orders_total_sum"),
-        to_money(F.col("bonus_payment")).alias("orders_bonus_payment_sum"),
-        to_money(F.col("bonus_grant")).alias("orders_bonus_granted_sum"),
-        to_money(share_of(F.col("total_sum"), rules.processing_fee)).alias("order_processing_fee"),
-        to_money(reward).alias("restaurant_reward_sum"),
-    )
+    exact = {
+        "orders_count": F.col("orders_count"),
+        "orders_total_sum": F.col("total_sum"),
+        "orders_bonus_payment_sum": F.col("bonus_payment"),
+        "orders_bonus_granted_sum": F.col("bonus_grant"),
+        "order_processing_fee": share_of(F.col("total_sum"), rules.processing_fee),
+        "restaurant_reward_sum": reward,
+    }
+    stored = {name: value.try_cast(SETTLEMENTS.types[name]) for name, value in exact.items()}
+    overflows = F.greatest(*(exact[name].isNotNull() & stored[name].isNull() for name in exact))
+    rows = totals.join(active, "restaurant_id").withColumns({**stored, "overflows": overflows})
+    day = F.when(F.col("overflows"), F.concat_ws(" on ", *RESTAURANT_DAY))
+    report, (count, first) = checkpointed_with(rows.select(*SETTLEMENTS.columns, "overflows"), F.count(day), F.min(day))
+    if count:
+        log.error("%s settlement rows have a total too large for its column, such as restaurant %s", count, first)
+    return report.drop("overflows")
 
 
 def daily_settlements(sales: Sales, as_of: datetime, rules: PayRules = STANDARD_PAY) -> DataFrame:
