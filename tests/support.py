@@ -109,9 +109,11 @@ def response(page_id: int, offset: int, body: list | str | None, **values) -> di
     return {"page_id": page_id, "page_offset": offset, "body": text, **usual, **values}
 
 
-def publish_feed(folder: Path, selection: Selection, records: list[dict], lanes: int = 8) -> str:
+def publish_feed(
+    folder: Path, selection: Selection, records: list[dict], lanes: int = 8, sort_field: str = "id"
+) -> str:
     """Write a feed as files that are named like the requests for its pages, and return their base URL."""
-    service = HttpService(folder.as_uri())
+    service = HttpService(folder.as_uri(), sort_field=sort_field)
     requests = [(offset, 50) for offset in range(0, len(records) + 50 * (lanes + 1), 50)]
     for offset, limit in [*requests, (len(records), 50 - len(records) % 50)]:
         name = unquote(service.url(selection, offset, limit).rpartition("/")[2])

@@ -2,12 +2,23 @@
 
 import pytest
 
-from tests.support import NOON, delivery_record, log_rows, publish_feed, tuples, write_tables
+from tests.support import (
+    NOON,
+    couriers,
+    delivery_record,
+    fact,
+    frame,
+    log_rows,
+    publish_feed,
+    response,
+    tuples,
+    write_tables,
+)
 from waybill.catalog import QUERIES
 from waybill.cli import main
 from waybill.plans.staging.fetching import range_selection, scheduled_selections
 from waybill.sources.warehouse import Warehouse
-from waybill.tables import FLAT_DELIVERIES, LEDGER
+from waybill.tables import FEED_PAGES, FLAT_DELIVERIES, LEDGER
 
 
 def test_from_the_feed_to_the_ledger(spark, tmp_path):
@@ -25,7 +36,7 @@ def test_from_the_feed_to_the_ledger(spark, tmp_path):
 
 
 def test_reloading_the_same_day_twice_keeps_each_row_once(spark, tmp_path):
-    url = publish_feed(tmp_path, range_selection(NOON.date(), NOON.date()), [delivery_record()])
+    url = publish_feed(tmp_path, range_selection(NOON.date(), NOON.date()), [delivery_record()], sort_field="order_ts")
     warehouse, day = Warehouse(spark, tmp_path / "warehouse"), NOON.date().isoformat()
     for _ in range(2):
         assert main(["reload", "--warehouse", warehouse.root, "--url", url, "--lanes", "2", day, day]) == 0
@@ -51,3 +62,33 @@ def test_queries_can_be_listed_and_written(spark, small_folder, tmp_path, capsys
     assert [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
     assert main(["query", "backlog_status", "--tables", small_folder, "--output", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 2
+
+
+def test_reports_read_what_the_loads_stored(spark, tmp_path):
+    backlog = log_rows(delivery_record("d1", sum=5000), delivery_record("d2", sum=3000))
+    facts = [fact(1), fact(3, "c2")]
+    tables = {"dm_couriers": couriers("c1", "c2"), "fct_deliveries": facts, "raw_deliveries": backlog}
+    warehouse = ["--warehouse", str(tmp_path / "warehouse")]
+    assert main(["init", *warehouse, "--tables", write_tables(tmp_path, **tables)]) == main(["load", *warehouse]) == 0
+
+    def query(name, *options):
+        assert main(["query", name, *warehouse, "--output", str(tmp_path / name), *options]) == 0
+        return spark.read.parquet(str(tmp_path / name))
+
+    assert tuples(query("delivery_payouts"), "delivery_id", "payout") == [("d1", 500), ("d2", 300), ("d3", 200)]
+    assert tuples(query("courier_ledger_monthly"), "courier_reward_sum") == [(200,), (800,)]
+    assert tuples(query("top_couriers_monthly", "--set", "places=1"), "courier_id") == [("c1",)]
+    with pytest.raises(SystemExit, match="it has: places"):
+        query("top_couriers_monthly", "--set", "place=1")
+
+
+def test_following_a_warehouse_takes_new_pages_through_to_the_ledger(spark, tmp_path):
+    warehouse, folder = Warehouse(spark, tmp_path / "warehouse"), write_tables(tmp_path, dm_couriers=couriers("c1"))
+    assert main(["init", "--warehouse", warehouse.root, "--tables", folder]) == 0
+    for fetch in (1, 2):
+        bodies = [[delivery_record(f"d{fetch}")], []]
+        pages = [response(2 * fetch + offset, offset, body, fetch_id=fetch) for offset, body in enumerate(bodies)]
+        with warehouse.transaction() as tx:
+            tx.append(FEED_PAGES, frame(spark, FEED_PAGES, pages))
+        assert main(["follow", "--warehouse", warehouse.root, "--once"]) == 0
+        assert tuples(warehouse.read(LEDGER), "orders_count") == [(fetch,)]

@@ -100,6 +100,7 @@ def test_resuming_fetches_only_what_is_missing(spark, tmp_path):
 
     version = warehouse.snapshot().version
     fetching.resume_fetches(warehouse, feed_of(420), datetime(2030, 1, 1), NOON, paging)
+    assert fetching.resume_fetches(warehouse, feed_of(420), datetime(2030, 1, 1), datetime(2030, 1, 2), paging) == 1
     assert warehouse.snapshot().version == version
 
     fetching.resume_fetches(warehouse, feed_of(420), NOON, NOON, paging)

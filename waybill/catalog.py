@@ -1,4 +1,4 @@
-"""The ready-made queries by name."""
+"""The ready-made queries, and the tables that need compacting from time to time, by name."""
 
 from __future__ import annotations
 
@@ -9,14 +9,20 @@ from pyspark.sql import DataFrame
 
 from waybill.plans.activity import queries as activity
 from waybill.plans.detail import queries as detail
+from waybill.plans.detail.quarantine import QUARANTINE
 from waybill.plans.extracts import queries as extracts
 from waybill.plans.finance import queries as finance
 from waybill.plans.history import queries as history
+from waybill.plans.history.changes import COMPACTED_LOG
 from waybill.plans.marts import queries as marts
+from waybill.plans.marts.restatement import ADJUSTMENTS
 from waybill.plans.models import queries as models
 from waybill.plans.quality import queries as quality
 from waybill.plans.staging import queries as staging
+from waybill.plans.staging.landing import COURIER_FEED, DELIVERY_FEED
 from waybill.streaming import queries as streaming
+from waybill.streaming.deliveries import COURIER_WAITS, DELIVERY_CHANGES, LATEST_DELIVERIES
+from waybill.tables import COURIERS, DELIVERIES, FEED_PAGES, Table
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -24,3 +30,12 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     for name, function in vars(area).items()
     if inspect.isfunction(function) and function.__module__ == area.__name__ and not name.startswith("_")
 }
+
+GROWING_TABLES: dict[str, Table] = {
+    table.name: table
+    for table in (
+        *(FEED_PAGES, COURIER_FEED.log, COURIER_FEED.journal, COMPACTED_LOG, DELIVERY_FEED.journal),
+        *(COURIERS, DELIVERIES, QUARANTINE, ADJUSTMENTS),
+        *(LATEST_DELIVERIES, DELIVERY_CHANGES, COURIER_WAITS),
+    )
+}

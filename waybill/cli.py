@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill import tables
-from waybill.catalog import QUERIES
+from waybill.catalog import GROWING_TABLES, QUERIES
 from waybill.plans.detail.loads import FAILED, load_couriers, load_detail_store
 from waybill.plans.detail.quarantine import load_deliveries_with_quarantine
 from waybill.plans.end_to_end import run_warehouse
@@ -27,12 +27,11 @@ from waybill.sources.feed_client import HttpService, Paging
 from waybill.sources.files import Files
 from waybill.sources.folders import table_path
 from waybill.sources.warehouse import Warehouse
+from waybill.streaming.batches import DEFAULT_INTERVAL
+from waybill.streaming.end_to_end import follow_warehouse
 
 _LEDGERS = {"monthly": monthly_ledger, "legacy": legacy_ledger}
 
-# Offsets shift as a feed grows, so only recent fetches are worth finishing.
-_RESUME_WITHIN = timedelta(hours=1)
-
 
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
@@ -64,7 +63,7 @@ def _init(args: argparse.Namespace) -> bool:
 
 
 def _service(args: argparse.Namespace) -> HttpService:
-    return HttpService(args.url, json.loads(args.headers.read_text()) if args.headers else {})
+    return HttpService(args.url, json.loads(args.headers.read_text()) if args.headers else {}, args.sort_by)
 
 
 def _report_fetches(responses: DataFrame) -> bool:
@@ -76,7 +75,9 @@ def _report_fetches(responses: DataFrame) -> bool:
 def _fetch(args: argparse.Namespace) -> bool:
     """Finish recent fetches that broke off, then pull the feeds into feed_pages."""
     warehouse, service, paging = _warehouse(args), _service(args), Paging(lanes=args.lanes)
-    fetching.resume_fetches(warehouse, service, args.as_of - _RESUME_WITHIN, args.as_of, paging)
+    since = args.as_of - timedelta(minutes=args.resume_minutes)
+    if given_up := fetching.resume_fetches(warehouse, service, since, args.as_of, paging):
+        print(f"{given_up} unfinished fetches began before {since} and are not resumed; see --resume-minutes")
     selections = fetching.scheduled_selections(args.as_of)
     return _report_fetches(fetching.fetch_feeds(warehouse, service, selections, args.as_of, paging))
 
@@ -117,9 +118,45 @@ def _run(args: argparse.Namespace) -> bool:
     return result.ledger is not None and _report_marts(result.ledger)
 
 
+def _follow(args: argparse.Namespace) -> bool:
+    """Keep staging, loading and refreshing the marts as fetches arrive, until stopped."""
+    follow_warehouse(_existing_warehouse(args), None if args.once else args.every).awaitTermination()
+    return True
+
+
+def _compact(args: argparse.Namespace) -> bool:
+    """Fold corrections and small folders into their tables, and list the folders that are then unused."""
+    warehouse = _existing_warehouse(args)
+    for table in (GROWING_TABLES[name] for name in args.table or GROWING_TABLES):
+        if warehouse.snapshot().is_scattered(table):
+            warehouse.compact(table)
+            print(f"Compacted {table.name}")
+        for path in (*warehouse.unused_folders(table), *warehouse.unused_folders(table.corrections)):
+            print(f"Unused: {path}")
+    return True
+
+
+def _parameter(text: str, default: object) -> object:
+    """Read a value of the same kind as a default: an ISO date or time, minutes, a number, or a list of these."""
+    if isinstance(default, list | tuple):
+        return [_parameter(part, default[0]) for part in text.split(",")]
+    if isinstance(default, date):
+        return type(default).fromisoformat(text)
+    if isinstance(default, timedelta):
+        return timedelta(minutes=float(text))
+    if callable(default):
+        return _LEDGERS[text]
+    return type(default)(text) if isinstance(default, int | float) else text
+
+
 def _query(args: argparse.Namespace) -> bool:
-    """Run a ready-made query on a folder of input tables."""
-    result = QUERIES[args.name](_session(), args.tables)
+    """Run a ready-made query on a folder of input tables, or on a warehouse, which it leaves unchanged."""
+    query, given = QUERIES[args.name], dict(setting.partition("=")[::2] for setting in args.set)
+    defaults = query.__kwdefaults__ or {}
+    if unknown := given.keys() - defaults.keys():
+        raise SystemExit(f"{args.name} has no parameter {min(unknown)}; it has: {', '.join(defaults) or 'none'}")
+    source = args.tables or _existing_warehouse(args).snapshot()
+    result = query(_session(), source, **{name: _parameter(text, defaults[name]) for name, text in given.items()})
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -152,8 +189,12 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("init", _init, warehouse, folder)
-    command("fetch", _fetch, warehouse, feed, clock)
-    reload = command("reload", _reload, warehouse, feed, clock)
+    fetch, reload = command("fetch", _fetch, warehouse, feed, clock), command("reload", _reload, warehouse, feed, clock)
+    fetch.add_argument(
+        "--resume-minutes", type=float, default=60, help="finish fetches up to this old; offsets shift as a feed grows"
+    )
+    for read, field in ((fetch, "id"), (reload, "order_ts")):
+        read.add_argument("--sort-by", default=field, help=f"the field that the service sorts by (default: {field})")
     for day in ("first_day", "last_day"):
         reload.add_argument(day, type=date.fromisoformat)
     command("stage", _stage, warehouse)
@@ -161,7 +202,16 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--quarantine", action="store_true", help="set aside deliveries that cannot be loaded, and go on")
     command("marts", _marts, warehouse, clock).add_argument("--ledger", choices=_LEDGERS, default="monthly")
     command("run", _run, warehouse, clock)
-    query = command("query", _query, folder)
+    follow = command("follow", _follow, warehouse)
+    follow.add_argument("--every", default=DEFAULT_INTERVAL, help="how often to look for new input")
+    follow.add_argument("--once", action="store_true", help="take in what has arrived, and stop")
+    compact = command("compact", _compact, warehouse)
+    compact.add_argument("--table", action="append", choices=GROWING_TABLES, help="only this table; may be repeated")
+    query = command("query", _query)
+    source = query.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="a folder of NAME.parquet input tables")
+    source.add_argument("--warehouse", help="a warehouse's root folder")
+    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help=_parameter.__doc__)
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--output", help="a new folder for the result as Parquet; without it, the first rows are shown")
     command("list", _list)

@@ -56,7 +56,7 @@ def _write_number(token: str) -> str:
 
 
 def _rewrite(text: str) -> bytes:
-    """Keep a stack of the open arrays and objects, each with its parts so far. Every other part of an object is a key."""
+    """Keep a stack of the open arrays and objects with their parts so far; in an object, keys and values alternate."""
     stack, bracket, parts = [], "[", []
     for token in _TOKEN.findall(text):
         if token[0] in "\"'":

@@ -6,6 +6,7 @@ Everything is a built-in expression on one row, so there is no shuffle and no Py
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +15,13 @@ from pyspark.sql import functions as F
 from waybill.functions.binding import bind
 from waybill.llm.columns import text_or_empty, with_fields
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# The named classes are ASCII only, and are matched several times faster than the same ranges written out.
+_WORD = r"\S+"
 _SENTENCE_END = r"""[.!?…]["'”’»)\]]*(?:\s|\z)|[。！？]|:\s*\z"""
-_NOT_PUNCTUATION = r"[^!-/:-@\[-`{-~]+"
-_MENU_SEPARATOR = r"[|›·•]| [>»/] "
+_NOT_PUNCTUATION = r"\P{Punct}+"
+
+_MENU_SEPARATORS = ("|", "›", "·", "•", " > ", " » ", " / ")
+_PLACE_BITS = 31
 
 # A shorter line may have as much punctuation as one of this length.
 _SHORT_LINE = 20
@@ -60,10 +64,9 @@ def failed_line_rule(line: Column, rules: QualityRules) -> Column:
     - ``punctuation``: no sentence ends in the line, or ASCII punctuation is over ``max_punctuation_percent`` of it.
     """
     chars = F.length(line)
-    is_menu = bind(
-        F.regexp_count(line, F.lit(_MENU_SEPARATOR)),
-        lambda separators: (separators >= 2) & (chars <= (separators + 1).cast("bigint") * rules.menu_item_chars),
-    )
+    has_separator = F.greatest(*(line.contains(separator) for separator in _MENU_SEPARATORS))
+    separators = F.regexp_count(line, F.lit("|".join(map(re.escape, _MENU_SEPARATORS)))).cast("bigint")
+    is_menu = has_separator & bind(separators, lambda n: (n >= 2) & (chars <= (n + 1) * rules.menu_item_chars))
     phrases = "|".join(re.escape(phrase.lower()) for phrase in rules.boilerplate) or "(?!)"
     marks = F.octet_length(F.regexp_replace(line, _NOT_PUNCTUATION, ""))
     too_many_marks = _is_over(marks, rules.max_punctuation_percent, F.greatest(chars, F.lit(_SHORT_LINE)))
@@ -124,14 +127,32 @@ def _measures(text: Column, words: Column, worded_lines: Column, passed_lines: C
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the runs of three words, and count the places that runs with an equal neighbour cover."""
+    """How many words lie in a run of three that occurs more than once.
+
+    Sorting hashes, each packed with its place into one number, rules out most runs cheaply. The rest are sorted and
+    compared as text.
+    """
+
+    def run(at: Column) -> list[Column]:
+        return [F.get(words, at), F.get(words, at + 1), F.get(words, at + 2)]
+
+    def hashed(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*run(at)), _PLACE_BITS).bitwiseOR(at)
+
+    def spelled(packed: Column) -> Column:
+        at = packed.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *run(at)).alias("run"), at.alias("at"))
+
+    hashes = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed)
+    candidates = _with_equal_neighbour(hashes, lambda packed: F.shiftright(packed, _PLACE_BITS))
+    starts = _with_equal_neighbour(F.transform(candidates, spelled), lambda each: each["run"])["at"]
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
+
 
-    def run_at(at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("run"), at.alias("at"))
+def _with_equal_neighbour(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that, in sorted order, stand beside one with the same key."""
 
-    def covered(runs: Column) -> Column:
-        again = F.filter(F.sequence(F.lit(1), F.size(runs) - 1), lambda n: runs[n]["run"] == runs[n - 1]["run"])
-        starts = F.array_distinct(F.flatten(F.transform(again, lambda n: F.array(runs[n - 1]["at"], runs[n]["at"]))))
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
+    def among(ordered: Column) -> Column:
+        return F.filter(ordered, lambda value, n: key(value).isin([key(F.get(ordered, n + side)) for side in (-1, 1)]))
 
-    return bind(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), run_at)), covered)
+    return bind(F.sort_array(values), among)

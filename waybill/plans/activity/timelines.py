@@ -66,10 +66,11 @@ def rolling_ratings(facts: DataFrame, period: timedelta, rules: PayRules = STAND
         F.col(name) + F.zeroifnull(f"earlier_{name}") + F.when(ties_go_on, F.col(f"tied_{name}")).otherwise(0)
         for name in steps
     )
+    around = F.broadcast(_totals_around_slices(events, steps))
     return (
         events.withColumns({name: F.sum(value).over(up_to_now) for name, value in steps.items()})
         .where(delivery.isNotNull())
-        .join(F.broadcast(_totals_around_slices(events, steps)), ["courier_id", SLICE], "left")
+        .join(around, F.col("courier_id").eqNullSafe(F.col("hot_id")) & (F.col(SLICE) == F.col("hot_slice")), "left")
         .select(
             "delivery_id",
             "courier_id",
@@ -97,11 +98,11 @@ def _totals_around_slices(events: DataFrame, steps: Mapping[str, Column]) -> Dat
     across = Window.partitionBy("courier_id").orderBy(SLICE)
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     tied = Window.partitionBy("courier_id", "first_moment").orderBy(F.desc(SLICE))
-    # A filter on an aggregate stays above the shuffle of the events, which is therefore read again and not redone.
+    # Neither this filter nor the null-safe join reaches the shuffle of the events, so it is reused and not redone.
     hot = slices.where(F.col(SLICE).isNotNull()).repartition("courier_id")
     return hot.withColumns({f"first_{name}": F.sum(f"first_{name}").over(tied) for name in steps}).select(
-        "courier_id",
-        SLICE,
+        F.col("courier_id").alias("hot_id"),
+        F.col(SLICE).alias("hot_slice"),
         F.lead("first_moment").over(across).alias("next_moment"),
         *(F.sum(name).over(earlier).alias(f"earlier_{name}") for name in steps),
         *(F.lead(f"first_{name}").over(across).alias(f"tied_{name}") for name in steps),

@@ -84,15 +84,21 @@ def fetch_feeds(
 
 def resume_fetches(
     warehouse: Warehouse, service: Service, since: datetime, run_ts: datetime, paging: Paging = DEFAULT_PAGING
-) -> None:
-    """Ask for the pages that fetches begun at or after ``since`` still lack, and for no others."""
+) -> int:
+    """Ask for the pages that fetches begun at or after ``since`` still lack, and for no others.
+
+    Returns the number of unfinished fetches that have become too old for that since the last run.
+    """
     with warehouse.transaction() as tx:
         responses = tx.read(FEED_PAGES)
         begun = responses.groupBy(*FETCH).agg(F.min("run_ts").alias("begun_ts"))
-        recent = checkpointed(begun.where(F.col("begun_ts") >= instant(since)).select(*FETCH))
-        spans = checkpointed(unread_spans(join_lookup(responses, recent, FETCH, "left_semi")))
-        if not spans.isEmpty():
-            _store(tx, read_spans(spans, service, paging), run_ts)
+        last_run = responses.agg(F.max("run_ts")).first()[0] or run_ts
+        begun = checkpointed(begun.where(F.col("begun_ts") >= instant(since - max(run_ts - last_run, timedelta(0)))))
+        spans = checkpointed(unread_spans(join_lookup(responses, begun, FETCH, "left_semi")))
+        spans, is_recent = join_lookup(spans, begun, FETCH), F.col("begun_ts") >= instant(since)
+        if not spans.where(is_recent).isEmpty():
+            _store(tx, read_spans(spans.where(is_recent).drop("begun_ts"), service, paging), run_ts)
+        return spans.where(~is_recent).select(*FETCH).distinct().count()
 
 
 def unread_spans(responses: DataFrame) -> DataFrame:
