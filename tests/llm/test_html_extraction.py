@@ -38,6 +38,9 @@ LAYOUTS = {
     "<div class=s><h2>More</h2><p>{teaser}</p></div>",
     "table": "<form><table><tr><td class=l>{links}<td class=m><h1>{title}</h1>{body}<td class=r>{advert}"
     "<tr><td class=z>{notice}</table></form>",
+    "bare": "<div>{links}</div><div><h2>{title}</h2>{body}</div><div>{comments}</div><div><p>{advert}</p></div>",
+    "boxed": "<h1>{title}</h1><div class=t>{boxes}</div><div class=s><p>{teaser}</p></div>",
+    "tagged": "<article class='post comments-open'><h1>{title}</h1>{body}{links}</article><div>{comments}</div>",
     "cells": "<table><tr><td>{links}</td><td><h1>{title}</h1>{body}</td><td>{advert}</td></tr></table>",
 }
 
@@ -49,6 +52,7 @@ def made_page(layout: str, number: int) -> dict:
     page = LAYOUTS[layout].format(
         title=blocks[0],
         body="".join(f"<p>{block}</p>" for block in blocks[1:]),
+        boxes="".join(f"<div class=box><p>{block}</p></div>" for block in blocks[1:]),
         links="<ul>" + "".join(f"<li><a href='/{n}'>{prose(f'{seed} link {n}', 2)}</a>" for n in range(5)) + "</ul>",
         comments="".join(comment.format(n, prose(f"{seed} comment {n}", 50)) for n in range(number % 3)),
         teaser=prose(f"{seed} teaser", 30),

@@ -56,7 +56,7 @@ class Page:
         self._prose_before = [0, *accumulate(len(token.text) - token.linked_chars for token in tokens)]
         self._landmarks_before = [0, *accumulate(token.tag in ("h1", "main") for token in tokens)]
         self._layout_before = [0, *accumulate(bool(token.tag) for token in tokens)]
-        self._siblings = Counter((token.parent, token.role) for token in tokens if token.tag in CONTAINERS)
+        self._siblings = Counter((token.parent, token.tag, token.names) for token in tokens if token.tag in CONTAINERS)
 
         root = tokens[0]
         self.slots: dict[Token, list[Token]] = {root: []}
@@ -83,14 +83,17 @@ class Page:
             return self.article({})
         headlines = [text for text in variable if text.parent.tag == "h1"]
         main = self._main_slot(template, variable, headlines)
-        region = self._article[main] or main
-        inside = [text for text in variable if region.place < text.place < region.end]
-        if not self._article[main]:
+        start, end = self._extent(main)
+        inside = [text for text in variable if start < text.place < end]
+        if self._article[main]:
+            inside = [text for text in inside if not (text.parent.tag == "li" and _is_menu_entry(text))]
+        else:
             inside = self._without_trimmings(main, inside, template)
         if not any(text.parent.tag == "h1" for text in inside):
-            before = [text for text in variable if text.place < region.place]
-            heading = [text for text in before[-1:] if text.parent.tag in HEADINGS]
-            inside = ([text for text in headlines if text.place < region.place][-1:] or heading) + inside
+            before = [text for text in variable if text.place < start]
+            is_headed = any(text.parent.tag in HEADINGS for text in inside[:1])
+            heading = [text for text in before[-1:] if text.parent.tag in HEADINGS and not is_headed]
+            inside = ([text for text in headlines if text.place < start][-1:] or heading) + inside
         return [text.text for text in inside]
 
     def _main_slot(self, template: dict[int, float], variable: list[Token], headlines: list[Token]) -> Token:
@@ -110,9 +113,16 @@ class Page:
 
         return max(self.slots, key=weight)
 
+    def _extent(self, main: Token) -> tuple[int, int]:
+        """The places of the article element around a slot, or else of the slot and its repetitions beside it."""
+        if article := self._article[main]:
+            return article.place, article.end
+        repetitions = [slot for slot in self.slots if slot.role == main.role and slot.parent is main.parent]
+        return repetitions[0].place, repetitions[-1].end
+
     def _without_trimmings(self, main: Token, texts: list[Token], template: dict[int, float]) -> list[Token]:
         """Leave out menu entries, and the template's other slots where they follow the main slot's last paragraph."""
-        last = max((text.place for text in texts if self._holder[text.parent] is main), default=main.end)
+        last = max((text.place for text in texts if self._holder[text.parent].role == main.role), default=main.end)
         return [
             text
             for text in texts
@@ -120,21 +130,24 @@ class Page:
         ]
 
     def _is_furniture(self, element: Token) -> bool:
-        """Judge by tag and names, but spare a wrapper that holds the headline and most of the page's prose."""
+        """Judge by tag and names, but spare the article's own header and whatever wraps the article."""
         is_header = element.tag == "header" or element.names == ("header",)
         if not (is_header or element.tag in _FURNITURE_TAGS or _FURNITURE_NAMES.intersection(element.names)):
             return False
         has_landmark = self._landmarks_before[element.end] > self._landmarks_before[element.place]
         prose = self._prose_before[element.end] - self._prose_before[element.place]
+        share = prose / max(self._prose_before[-1], 1)
         heads_the_article = is_header and (self._article[element.parent] is not None or element.parent.tag == "main")
-        return not (heads_the_article or (has_landmark and 2 * prose > self._prose_before[-1]))
+        wraps_the_article = has_landmark and (share > 0.5 or element.tag in ("article", "main"))
+        return not (heads_the_article or wraps_the_article or (element.tag == "form" and share > 0.9))
 
     def _is_slot(self, element: Token) -> bool:
         """A container is a slot, unless it merely stands for one of several paragraphs, cells or sections."""
         if element.tag not in CONTAINERS:
             return False
         holds_only_text = self._layout_before[element.end] == self._layout_before[element.place + 1]
-        return self._siblings[element.parent, element.role] == 1 or not (holds_only_text or element.tag == "section")
+        is_alone = self._siblings[element.parent, element.tag, element.names] == 1
+        return is_alone or not (holds_only_text or element.tag == "section")
 
 
 def _is_menu_entry(text: Token) -> bool:

@@ -1,7 +1,8 @@
 """Cutting HTML into the tokens from which templates are deduced: block elements, and the texts between their tags.
 
 A token's *role* is a hash of where it stands in the document tree and of what it is, so the same tag or sentence
-plays different roles in a menu and in an article. Broken markup is read leniently and never raises.
+plays different roles in a menu and in an article. Containers without a name are told apart by their order. Broken
+markup is read leniently and never raises.
 """
 
 from __future__ import annotations
@@ -64,7 +65,7 @@ class Token:
 def tokenize(page: str) -> list[Token]:
     """The tokens of a page in order, beginning with a root that holds all others."""
     tokens = [Token(0, 0, 1, None, "body")]
-    open_elements, open_tags = tokens[:], Counter()
+    open_elements, open_tags, nameless = tokens[:], Counter(), Counter()
     pieces, linked_chars, in_link = [], 0, False
 
     def add(identity: str, **fields: object) -> Token:
@@ -111,7 +112,10 @@ def tokenize(page: str) -> list[Token]:
                 while tag in _CLOSED_BY.get(open_elements[-1].tag, ()):
                     close()
                 names = _names(markup[3]) if markup[3] else ()
-                open_elements.append(add(f"<{tag} {' '.join(names)}>", tag=tag, names=names))
+                label = " ".join(names)
+                if tag in CONTAINERS and not names:
+                    label = nameless[open_elements[-1], tag] = nameless[open_elements[-1], tag] + 1
+                open_elements.append(add(f"<{tag} {label}>", tag=tag, names=names))
                 open_tags[tag] += 1
     end_text()
     while open_elements:
