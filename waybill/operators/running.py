@@ -79,6 +79,7 @@ def with_sum_before(rows: DataFrame, order: Sequence[str], name: str, value: Col
     """Add the sum of a value over all earlier rows. Rows that are measured to fit a broadcast are not sliced."""
     if fits_broadcast(rows):
         earlier = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(*_EARLIER)
+        # Spark would warn of a window without partitions if the slice were a constant.
         one_slice = rows.coalesce(1).withColumn(SLICE, F.spark_partition_id())
         return one_slice.withColumn(name, F.zeroifnull(F.sum(value).over(earlier))).drop(SLICE)
     return with_running(with_slices(rows, [], order), [], order, **{name: sum_before(value)}).drop(SLICE)
