@@ -21,6 +21,7 @@ SOUND = json.dumps(delivery_record())
 # Per key, JSON text to put in the place of its value.
 VALUES = {
     "delivery_id": ['""', '" d "', '"123"', "123", "true", "null", '["d"]', '{"a": 1}', '"\\u0416\\n"', "'it\\'s'"],
+    "order_id": ['"{}"', "'[\"a\"]'", '"~b5"', '"~s"', '"~bnull"', '"\\u007b\\""', '"a\\\\"', '"a\\"{"', "{}"],
     "order_ts": [
         '"2024-02-29T23:59:59.123456"',
         '"2023-02-29 10:00:00"',
@@ -76,7 +77,8 @@ WHOLE_TEXTS = [
     f"{SOUND},{SOUND}",
     f"{SOUND},{SOUND}]",
     SOUND + SOUND,
-    *(f'{SOUND},{{"{key}": "yes"}}] junk' for key in ("end", "\\u0065nd", "waybill: end of text")),
+    SOUND + ',{"waybill: end of text":"yes"}] junk',
+    *(f'{SOUND},{{"end": {value}}}] junk' for value in ('"~e"', "'~e'", '"\\u007ee"')),
     "{1: 2}",
     "{null: 2}",
     SOUND[:-1] + ', "serial": ' + "7" * 1001 + "}",

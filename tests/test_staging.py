@@ -29,7 +29,7 @@ def test_only_an_array_of_objects_is_a_good_page(spark):
     good = {"[]": 0, " [ ] ": 0, "[{}]": 1, '[{"a": 1, "a": [2]}, {"b": "]"}]': 2}
     # Made-up broken responses.
     bad = ["", "{}", "null", "[1]", '[""]', "[null]", "[[]]", '[{}, "{}"]', "[{},]", "[{}", "[{}] x", "[],[]"]
-    bad += ["[{'a': 1}]", '[{"a": NaN}]', "[]]", '[{}],[{"end": ""}]] x', None]
+    bad += ["[{'a': 1}]", '[{"a": NaN}]', "[]]", '[{}],[{"end": "~e"}]] x', None]
     expected = {**good, **dict.fromkeys(bad)}
     responses = frame(spark, FEED_PAGES, [response(number, 0, body) for number, body in enumerate(expected)])
     assert tuples(index_responses(responses), "page_id", "record_count") == list(enumerate(expected.values()))

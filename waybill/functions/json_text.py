@@ -1,10 +1,10 @@
 """Strict and exact reading of JSON text with Spark's own parser.
 
 Left alone, ``from_json`` passes numbers through a double, cannot tell ``"5"`` from ``5`` or a null from an absent key,
-and ignores whatever follows the first value. So the text is *tagged* before it is parsed: every string gets a letter
-in front, and every number or literal becomes a string of its own text behind another letter. The tagged text is then
-placed in an array before a closing marker, which is the second and last element only if the text was one complete
-value. The marker's key has no tag, so no text can forge it.
+and ignores whatever follows the first value. So the text is *tagged* before it is parsed. Every number or literal
+becomes a string of its own text behind one tag, and the rare string that could be mistaken for that, or for an
+object or array, gets another. The tagged text is then placed in an array before a closing marker, which is the second
+and last element only if the text was one complete value. The marker has a third tag, so no text can forge it.
 """
 
 from __future__ import annotations
@@ -17,57 +17,67 @@ from pyspark.sql import types as T
 
 from waybill.functions.binding import bind
 
-_STRING_TAG, _BARE_TAG = "s", "b"
+_TAG = "~"
+_STRING_TAG, _BARE_TAG, _END_TAG = f"{_TAG}s", f"{_TAG}b", f"{_TAG}e"
 
 _MARKER_KEY = "end"
-_MARKER = f'{{"{_MARKER_KEY}": ""}}'
+_MARKER = f'{{"{_MARKER_KEY}": "{_END_TAG}"}}'
 _MARKER_FIELD = T.StructField(_MARKER_KEY, T.StringType())
 
-# No quantifier in these patterns gives anything back, so matching takes linear time.
-_IN_DOUBLE, _IN_SINGLE = r'(?:[^"\\]++|\\.)*+', r"(?:[^'\\]++|\\.)*+"
-_ANY_STRING = rf"""(?s)(["'])((?<="){_IN_DOUBLE}"?|{_IN_SINGLE}'?)"""
+# No quantifier in these patterns gives anything back, so matching takes linear time. The first way to match a string
+# is a shortcut for those whose first quote inside is not escaped.
+_DOUBLE, _SINGLE = (rf"{quote}(?>[^{quote}]*+(?<!\\)|(?:[^{quote}\\]++|\\.)*+){quote}" for quote in "\"'")
+_MISLEADING_START = rf"""["'][{_TAG}{{\[\\]"""
+_MISLEADING_VALUE = rf"(?={_MISLEADING_START})(?:{_DOUBLE}|{_SINGLE})(?!\s*+:)"
+_UP_TO_MISLEADING_VALUE = (
+    rf"""(?s)\G((?:[^"']++|(?!{_MISLEADING_VALUE})(?:{_DOUBLE}|{_SINGLE}))*+(["']))((?:\\.|(?!\2).)*+\2)"""
+)
 _BARE_VALUE = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|true|false|null"
-_UP_TO_BARE_VALUE = rf"""(?s)\G((?:"{_IN_DOUBLE}"|[\s:,{{}}\[\]]++|'{_IN_SINGLE}')*+)({_BARE_VALUE})(?=\s*+[,}}\]])"""
-_UP_TO_BRACE = rf'(?s)\G(?:[^{{}}"]++|"{_IN_DOUBLE}")*+[{{}}]'
+_UP_TO_BARE_VALUE = rf"(?s)\G((?:{_DOUBLE}|: |, |{_SINGLE}|[\s:,{{}}\[\]])*+)({_BARE_VALUE})(?=\s*+[,}}\]])"
+_UP_TO_BRACE = rf'(?s)\G(?:{_DOUBLE}|[^{{}}"]++)*+[{{}}]'
 
 
 def _scan(text: Column, element: T.DataType, marker: str, single_quotes: bool) -> Column:
-    tagged = F.regexp_replace(text, _ANY_STRING, f"$1{_STRING_TAG}$2")
+    strings_tagged = F.regexp_replace(text, _UP_TO_MISLEADING_VALUE, f"$1{_STRING_TAG}$3")
+    tagged = F.when(text.rlike(_MISLEADING_START), strings_tagged).otherwise(text)
     tagged = F.regexp_replace(tagged, _UP_TO_BARE_VALUE, f'$1"{_BARE_TAG}$2"')
     options = {"allowSingleQuotes": str(single_quotes).lower(), "allowNonNumericNumbers": "false"}
     return F.from_json(F.concat(F.lit("["), tagged, F.lit(f",{marker}]")), T.ArrayType(element), options)
 
 
 def parse_object(text: Column, keys: Iterable[str], single_quotes: bool = True) -> Column:
-    """A struct from which ``value_of`` takes each of the keys, or null unless the text is exactly one object."""
+    """A struct with the last value of each key, or null unless the text is exactly one object.
+
+    A value is null only if its key is absent. The next three functions read it.
+    """
 
     def only_element(scan: Column) -> Column:
-        return F.when((F.array_size(scan) == 2) & F.get(scan, 1)[_MARKER_KEY].isNotNull(), F.get(scan, 0))
+        return F.when((F.array_size(scan) == 2) & (F.get(scan, 1)[_MARKER_KEY] == _END_TAG), F.get(scan, 0))
 
-    fields = T.StructType([*(T.StructField(_STRING_TAG + key, T.StringType()) for key in keys), _MARKER_FIELD])
+    fields = T.StructType([T.StructField(key, T.StringType()) for key in dict.fromkeys([*keys, _MARKER_KEY])])
     return bind(_scan(text, fields, _MARKER, single_quotes), only_element)
 
 
-def value_of(parsed: Column, key: str) -> Column:
-    """The last value of a key, which is null only if the key is absent. The next three functions read it."""
-    return parsed[_STRING_TAG + key]
-
-
 def string_text(value: Column) -> Column:
     """The content of a value that is a string."""
-    return F.when(value.startswith(_STRING_TAG), F.substr(value, F.lit(2)))
+    is_plain = ~(value.startswith(_TAG) | value.startswith("{") | value.startswith("["))
+    return F.when(is_plain, value).when(value.startswith(_STRING_TAG), _untagged(value))
 
 
 def number_text(value: Column) -> Column:
     """A value that is a number, exactly as it was written."""
     literals = [_BARE_TAG + word for word in ("true", "false", "null")]
-    return F.when(value.startswith(_BARE_TAG) & ~value.isin(literals), F.substr(value, F.lit(2)))
+    return F.when(value.startswith(_BARE_TAG) & ~value.isin(literals), _untagged(value))
 
 
 def is_json_null(value: Column) -> Column:
     return value == f"{_BARE_TAG}null"
 
 
+def _untagged(value: Column) -> Column:
+    return F.substr(value, F.lit(len(_BARE_TAG) + 1))
+
+
 def is_readable_object(text: Column) -> Column:
     """Whether the text is exactly one object, with its strings in double or single quotes."""
     return parse_object(text, []).isNotNull()
@@ -83,7 +93,7 @@ def count_objects(text: Column) -> Column:
 
     def length(scan: Column) -> Column:
         elements, marker = F.get(scan, 0), F.get(F.get(scan, 1), 0)[_MARKER_KEY]
-        is_whole = (F.array_size(scan) == 2) & marker.isNotNull()
+        is_whole = (F.array_size(scan) == 2) & (marker == _END_TAG)
         return F.when(is_whole & F.forall(elements, lambda element: element.isNotNull()), F.array_size(elements))
 
     return bind(_scan(text, T.ArrayType(T.StructType([_MARKER_FIELD])), f"[{_MARKER}]", single_quotes=False), length)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.json_text import is_json_null, parse_object, value_of
+from waybill.functions.json_text import is_json_null, parse_object
 from waybill.functions.values import ValueType
 from waybill.operators.layout import with_columns_once
 
@@ -49,11 +49,11 @@ def read_records(rows: DataFrame, record: Record) -> DataFrame:
     ``(field_name, problem)`` that is empty for a valid row. No row is dropped. Each text is parsed once, in the JVM.
     """
     parsed = F.col("_parsed")
-    texts = {f"_{field.column}": field.type.text_of(value_of(parsed, field.key)) for field in record.fields}
+    texts = {f"_{field.column}": field.type.text_of(parsed[field.key]) for field in record.fields}
     typed = {field.column: field.type.convert(F.col(f"_{field.column}")) for field in record.fields}
 
     def fault(field: Field) -> Column:
-        value = value_of(parsed, field.key)
+        value = parsed[field.key]
         reason = F.when(value.isNull(), "missing").when(is_json_null(value), "null")
         for name, has_fault in field.type.faults.items():
             reason = reason.when(has_fault(F.col(f"_{field.column}")), name)
