@@ -243,7 +243,7 @@ class Warehouse:
         """
         order = [_month_of(table), table.columns[0]] if table.dated_by else [table.columns[0]]
         with self.transaction() as tx:
-            tx.replace(table, tx.read(table).repartitionByRange(*order))
+            tx.replace(table, tx.read(table).repartitionByRange(*order, F.xxhash64(*table.columns)))
 
     def unused_folders(self, table: Table) -> list[str]:
         """The table's data folders that the newest commit does not name: old versions and those of stopped jobs.
