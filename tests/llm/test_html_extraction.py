@@ -120,7 +120,7 @@ def test_references_white_space_and_broken_markup():
         "<title>Tab</title><script>if (a<b) s = '</p>'</script><!-- <p>old --><ARTICLE data-x='a>b'>"
         "<p>Fish &amp;\n  chips&#33; 1 < 2 &lt;b&gt; <b>bo<i>ld</b><p>See <a href=x>this</a> one<br>Next&#"
         + "9" * 5000
-        + ";</div></span><p hidden>Unseen</p><ul><li>One<li>Two</ul><p>Cut <a href='"
+        + ";</div></span><p hidden>Unseen</p><ul><li>One<li>Two</ul><object><p>Cut <a href='"
     )
     assert alone(page) == ["Fish & chips! 1 < 2 <b> bold", "See this one", "Next\ufffd", "One", "Two", "Cut"]
 

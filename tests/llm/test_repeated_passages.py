@@ -86,5 +86,9 @@ def test_a_character_that_is_covered_in_part_stays(spark):
     assert dict(tuples(kept, "doc_id", "text"))[2] == "©è"
 
 
+def test_a_long_text_of_one_character_keeps_its_first(spark):
+    assert tuples(remove_repeated_passages(documents(spark, [(1, "a" * 1_200_000)])), "text") == [("a",)]
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []

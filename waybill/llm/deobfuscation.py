@@ -43,7 +43,7 @@ _CONTEXTS = _SYMBOLS ** (ORDER - 1)
 _LOWER_ORDER_SHARE = 0.02
 
 _ROWS_AT_ONCE, _BYTES_AT_ONCE = 256, 1 << 21
-_REMEMBERED_STRETCHES = 1 << 16
+_REMEMBERED_STRETCHES, _LONGEST_REMEMBERED = 1 << 16, 64
 
 # A stretch gets a lattice if it shows a sign of disguise: single characters in a row, or a word with a substitute
 # beside a letter, a separator inside, or one letter three times. All other text is read as it stands.
@@ -144,10 +144,14 @@ class Decoder:
         # No capital letter is left, so one can fence in the stretches.
         for fenced in pc.replace_substring_regex(lowered, _STRETCH, r"X\0X").to_pylist():
             parts = fenced.split("X")
-            parts[1::2] = [self._decode_once(part) if _LETTER.search(part) else part for part in parts[1::2]]
+            parts[1::2] = map(self._restore_stretch, parts[1::2])
             restored.append("".join(parts))
         return restored
 
+    def _restore_stretch(self, stretch: str) -> str:
+        decode = self._decode_once if len(stretch) <= _LONGEST_REMEMBERED else self.decode
+        return decode(stretch) if _LETTER.search(stretch) else stretch
+
     def decode(self, stretch: str) -> str:
         """The cheapest path through the lattice of a stretch that stands between spaces."""
         best = {0: {_SPACE: (0.0, None)}}

@@ -39,7 +39,7 @@ _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|<!--.*?(?:-->|\Z)|<[!?/][^>]*+>?""",
     re.DOTALL,
 )
-_END_TAGS = {tag: re.compile(rf"</{tag}\s*>|\Z", re.IGNORECASE) for tag in _UNSEEN}
+_END_TAGS = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in _UNSEEN}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DESCRIBES_A_STATE = re.compile(r"(?<![\w-])(?:has|is|no|with|tag|category)[-_][\w-]+")
@@ -87,7 +87,7 @@ def tokenize(page: str) -> list[Token]:
         open_tags[element.tag] -= 1
         return element.tag
 
-    at = 0
+    at, never_closed = 0, set()
     while at < len(page):
         markup = _MARKUP.search(page, at)
         if text := page[at : markup.start() if markup else None]:
@@ -99,7 +99,12 @@ def tokenize(page: str) -> list[Token]:
         if tag == "a":
             in_link = not is_end and "href" in markup[3].lower()
         elif tag in _END_TAGS and not is_end and not markup[3].endswith("/"):
-            at = _END_TAGS[tag].search(page, at).end()
+            if end_tag := tag not in never_closed and _END_TAGS[tag].search(page, at):
+                at = end_tag.end()
+            elif tag in ("script", "style"):
+                break
+            else:
+                never_closed.add(tag)
         elif tag in ("br", "hr"):
             end_text()
         elif tag in CONTAINERS or tag in _FLOW:

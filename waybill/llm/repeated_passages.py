@@ -184,37 +184,46 @@ def _sight_anchors(
 ) -> Iterator[pa.RecordBatch]:
     """List the anchors of each text, but for the frequent ones, which would be hot keys."""
     for batch in batches:
-        runs, text = anchored_runs(*_flat(batch["bytes"]), depth)
-        first = np.flatnonzero(changes(runs["route"], text))
-        anchors, keys = runs["route"][first], batch["key"].to_numpy()[text[first]]
-        seen = pa.record_batch({"anchor": anchors, "key": keys, "runs": np.diff(first, append=len(runs))})
-        yield seen if frequent is None else seen.filter(~is_among(anchors, frequent.value[0]))
+        for runs, text in anchored_runs(*_flat(batch["bytes"]), depth):
+            first = np.flatnonzero(changes(runs["route"], text))
+            anchors, keys = runs["route"][first], batch["key"].to_numpy()[text[first]]
+            seen = pa.record_batch({"anchor": anchors, "key": keys, "runs": np.diff(first, append=len(runs))})
+            yield seen if frequent is None else seen.filter(~is_among(anchors, frequent.value[0]))
 
 
 def _sort_within_batches(
     batches: Iterator[pa.RecordBatch], depth: int, frequent: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    """Sort the suffixes that share an anchor. Repeats leave without their bytes; first occurrences take them along."""
+    """Sort the suffixes whose anchor occurs again anywhere in the corpus."""
     known, crowded = frequent.value
     for batch in batches:
         data, offsets = _flat(batch["bytes"])
-        runs, text = anchored_runs(data, offsets, depth)
-        runs["rank"], runs["key"] = batch["rank"].to_numpy()[text], batch["key"].to_numpy()[text]
         shared = np.sort(batch["shared"].flatten().to_numpy())
-        runs = runs[is_among(runs["route"], shared) | is_among(runs["route"], known)]
-        runs = runs[np.argsort(runs["route"])]
-        for portion in portions(runs["windows"], _WINDOWS_AT_ONCE):
-            repeats, firsts = split_repeats(data, runs[portion], depth)
-            ends = firsts["at"] + firsts["windows"] + depth - 1
-            fragments = [data[at:end].tobytes() for at, end in zip(firsts["at"].tolist(), ends.tolist())]
-            yield pa.record_batch(
-                {
-                    **_ranges(np.concatenate([firsts, repeats])),
-                    "route": np.concatenate([firsts["route"], repeats["key"] ^ repeats["at"]]),
-                    "fragment": pa.array(fragments + [None] * len(repeats), pa.binary()),
-                    "is_crowded": np.pad(is_among(firsts["route"], crowded), (0, len(repeats))),
-                }
-            )
+        for runs, text in anchored_runs(data, offsets, depth):
+            runs["rank"], runs["key"] = batch["rank"].to_numpy()[text], batch["key"].to_numpy()[text]
+            runs = runs[is_among(runs["route"], shared) | is_among(runs["route"], known)]
+            runs = runs[np.argsort(runs["route"], kind="stable")]
+            for portion in portions(runs["windows"], _WINDOWS_AT_ONCE):
+                yield _fragments(data, *split_repeats(data, runs[portion], depth), depth, crowded)
+
+
+def _fragments(
+    data: np.ndarray, repeats: np.ndarray, firsts: np.ndarray, depth: int, crowded: np.ndarray
+) -> pa.RecordBatch:
+    """First occurrences take their bytes along. Repeats are decided, and go without them by any route."""
+    return pa.record_batch(
+        {
+            **_ranges(np.concatenate([firsts, repeats])),
+            "route": np.concatenate([firsts["route"], repeats["key"] ^ repeats["start"]]),
+            "fragment": pa.array(_bytes_of(data, firsts, depth) + [None] * len(repeats), pa.binary()),
+            "is_crowded": np.pad(is_among(firsts["route"], crowded), (0, len(repeats))),
+        }
+    )
+
+
+def _bytes_of(data: np.ndarray, runs: np.ndarray, depth: int) -> list[bytes]:
+    ends = runs["at"] + runs["windows"] + depth - 1
+    return [data[at:end].tobytes() for at, end in zip(runs["at"].tolist(), ends.tolist())]
 
 
 def _sort_across_batches(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
@@ -235,4 +244,4 @@ def _sort_across_batches(batches: Iterator[pa.RecordBatch], depth: int) -> Itera
             repeats, firsts = split_repeats(data, runs, depth)
             yield pa.record_batch(_ranges(repeats))
             carried = firsts[(firsts["route"] == runs["route"][-1]) & (portion.stop == len(routes))]
-            carried_bytes = [data[run["at"] : run["at"] + run["windows"] + depth - 1].tobytes() for run in carried]
+            carried_bytes = _bytes_of(data, carried, depth)

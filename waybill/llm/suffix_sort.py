@@ -6,6 +6,8 @@ equal windows have equal anchors. Neighbouring windows mostly share one, and are
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from waybill.llm.arrays import changes, expand, has_company
@@ -18,16 +20,20 @@ RUN = np.dtype([("route", "i8"), ("rank", "i8"), ("key", "i8"), ("start", "i4"),
 _BLOCK_BYTES = 1 << 15
 _PLACE_BITS = 24
 _ANCHOR_BITS = 48
+_RUNS_AT_ONCE = 1 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 MAX_DEPTH = (1 << _PLACE_BITS) - _BLOCK_BYTES
 
 
-def anchored_runs(data: np.ndarray, offsets: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """All windows of the texts ``data[offsets[i]:offsets[i + 1]]`` as runs routed by anchor, and each run's ``i``."""
+def anchored_runs(data: np.ndarray, offsets: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All windows of the texts ``data[offsets[i]:offsets[i + 1]]`` as runs routed by anchor, and each run's ``i``.
+
+    They come in portions, because a text of one repeated character has a run for every byte.
+    """
     edges = np.sort(np.concatenate([offsets, offsets - depth + 1]))
-    blocks = [np.zeros(0, RUN)]
-    for low in range(offsets[0], offsets[-1] - depth + 1, _BLOCK_BYTES):
+    lows, blocks, held = range(offsets[0], offsets[-1] - depth + 1, _BLOCK_BYTES), [], 0
+    for low in lows:
         block = data[low : min(low + _BLOCK_BYTES + depth - 1, offsets[-1])]
         hashes, places = _anchor_places(block, depth)
         opens = changes(places)
@@ -37,10 +43,12 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, depth: int) -> tuple[np
         runs["route"] = hashes[places[first]] & ((1 << _ANCHOR_BITS) - 1)
         runs["at"], runs["windows"] = first + low, np.diff(first, append=len(places))
         blocks.append(runs[runs["at"] + depth <= offsets[np.searchsorted(offsets, runs["at"], "right")]])
-    runs = np.concatenate(blocks)
-    text = np.searchsorted(offsets, runs["at"], "right") - 1
-    runs["start"] = runs["at"] - offsets[text]
-    return runs, text
+        held += len(blocks[-1])
+        if held >= _RUNS_AT_ONCE or low == lows[-1]:
+            runs, blocks, held = np.concatenate(blocks), [], 0
+            text = np.searchsorted(offsets, runs["at"], "right") - 1
+            runs["start"] = runs["at"] - offsets[text]
+            yield runs, text
 
 
 def _anchor_places(block: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
