@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.operators.skew import hot_keys
-from waybill.session import size_of
+from waybill.session import known_size, size_of
 
 _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
@@ -30,6 +30,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit >= 0 and size_of(rows).bytes <= limit
 
 
+def is_known_to_be_small(rows: DataFrame) -> bool:
+    """Like ``fits_broadcast``, but false for rows that would have to be read to find out."""
+    return known_size(rows) is not None and fits_broadcast(rows)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark rows for broadcast if they are measured to fit, and otherwise for a shuffle."""
     return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")

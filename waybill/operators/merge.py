@@ -7,8 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.joins import fits_broadcast, join_batch
-from waybill.session import checkpointed, known_size, part_of
+from waybill.operators.joins import is_known_to_be_small, join_batch
+from waybill.session import checkpointed, part_of
 
 
 def _one_per_key(
@@ -34,7 +34,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: str, *extras: Colu
 
 def _only_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The key columns. They need no measuring of their own if the whole rows are known to fit a broadcast."""
-    return part_of(rows, rows.select(*keys)) if known_size(rows) and fits_broadcast(rows) else rows.select(*keys)
+    return part_of(rows, rows.select(*keys)) if is_known_to_be_small(rows) else rows.select(*keys)
 
 
 def matching(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -55,7 +55,7 @@ def upsert_facts(tx: Transaction, versions: DataFrame) -> FactChanges:
     )
 
     new = part_of(compared, compared.where(is_inserted).select("log_id", *DELIVERY_COLUMNS), rows=inserted)
-    corrected = compared.where(is_updated).select("stored.id", *DELIVERY_COLUMNS)
+    corrected = part_of(compared, compared.where(is_updated).select("stored.id", *DELIVERY_COLUMNS), rows=updated)
     if inserted:
         tx.append(DELIVERIES, number_rows(new, ["log_id"], "id", after=tx.reserve_ids(DELIVERIES, inserted)))
     if updated:

@@ -18,6 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.operators.joins import is_known_to_be_small
 from waybill.operators.merge import last_per_key, without
 from waybill.session import new_run_folder
 from waybill.sources.files import Files
@@ -129,12 +130,12 @@ class Transaction(Snapshot):
 
     def correct(self, table: Table, rows: DataFrame) -> None:
         """Replace the stored rows that agree with ``rows`` in the table's first column, which must be unique."""
-        self._add_corrections(table, rows.withColumn("is_removed", F.lit(False)))
+        self._add_corrections(table, rows, {"is_removed": F.lit(False)})
 
     def remove(self, table: Table, rows: DataFrame) -> None:
         """Remove the stored rows that agree with ``rows`` in the table's first column, which must be unique."""
         blanks = dict.fromkeys(table.columns[1:], F.lit(None))
-        self._add_corrections(table, rows.withColumns({**blanks, "is_removed": F.lit(True)}))
+        self._add_corrections(table, rows, {**blanks, "is_removed": F.lit(True)})
 
     def rewrite(self, table: Table, months_of: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Pass the stored rows of some months through ``change``; the files of other months stay as they are.
@@ -161,9 +162,10 @@ class Transaction(Snapshot):
         """An unused path for data that belongs to this transaction."""
         return f"{self._root}/{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
 
-    def _add_corrections(self, table: Table, rows: DataFrame) -> None:
+    def _add_corrections(self, table: Table, rows: DataFrame, values: dict[str, Column]) -> None:
+        gathered = rows.coalesce(1) if is_known_to_be_small(rows) else rows.hint("rebalance")
         number = F.lit(len(self.folders(table.corrections)))
-        self.append(table.corrections, rows.withColumn("correction_no", number).hint("rebalance"))
+        self.append(table.corrections, gathered.withColumns({**values, "correction_no": number}))
 
     def _write(self, table: Table, rows: DataFrame, gather_months: bool = False) -> list[Folder]:
         path = self.new_path(table.name)
