@@ -93,7 +93,8 @@ def resume_fetches(
         responses = tx.read(FEED_PAGES)
         begun = responses.groupBy(*FETCH).agg(F.min("run_ts").alias("begun_ts"))
         last_run = responses.agg(F.max("run_ts")).first()[0] or run_ts
-        begun = checkpointed(begun.where(F.col("begun_ts") >= instant(since - max(run_ts - last_run, timedelta(0)))))
+        was_recent = F.col("begun_ts") + F.lit(max(run_ts - last_run, timedelta(0))) >= instant(since)
+        begun = checkpointed(begun.where(was_recent))
         spans = checkpointed(unread_spans(join_lookup(responses, begun, FETCH, "left_semi")))
         spans, is_recent = join_lookup(spans, begun, FETCH), F.col("begun_ts") >= instant(since)
         if not spans.where(is_recent).isEmpty():
