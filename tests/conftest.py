@@ -36,7 +36,7 @@ def no_broadcasts(spark):
 
 def sample_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {name}", pytrace=False)
+        pytest.skip(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {name}")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
