@@ -115,6 +115,16 @@ def test_shared_paragraphs_and_copied_articles_are_no_template(spark):
     assert_extracted(pages(spark, [*quoting, *[article("copying", "Title", NOTICE)] * 6]))
 
 
+def test_copies_of_the_only_article_with_a_quotation_are_no_template(spark):
+    def page(number: int) -> dict:
+        blocks = [prose(number, 4), prose(-number)] if number > 5 else ["Copied", NOTICE]
+        tag = "p" if number > 5 else "blockquote"
+        markup = f"<div class=a><h1>{blocks[0]}</h1><{tag}>{blocks[1]}</div><div class=b>{prose(number, 9)}</div>"
+        return {"url": "x://host", "html": markup, "expected": "\n".join(blocks)}
+
+    assert_extracted(pages(spark, list(map(page, range(12)))))
+
+
 def test_references_white_space_and_broken_markup():
     page = (
         "<title>Tab</title><script>if (a<b) s = '</p>'</script><!-- <p>old --><ARTICLE data-x='a>b'>"

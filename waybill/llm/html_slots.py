@@ -27,7 +27,8 @@ def nest_classes(tokens: list[Token], classes: Sequence[EquivalenceClass]) -> di
     """The members of the classes that are valid on this page, where each class must agree with those before it.
 
     A class is *ordered* if its tokens come as whole repetitions of its members. It is *nested* if no repetition
-    crosses one of another class: it begins and ends in the same gap of the template so far.
+    crosses one of another class: it begins and ends in the same gap of the template so far. A class that has a
+    headline's text but is not on every page is an article with many copies, and is left out.
     """
     class_of = {role: number for number, members in enumerate(classes) for role, _ in members}
     occurrences = defaultdict(list)
@@ -40,7 +41,9 @@ def nest_classes(tokens: list[Token], classes: Sequence[EquivalenceClass]) -> di
         roles = [role for role, _ in classes[number]]
         repetitions = [found[start : start + len(roles)] for start in range(0, len(found), len(roles))]
         is_ordered = all([token.role for token in each] == roles for each in repetitions)
-        if is_ordered and all(gap_at[each[0].place] == gap_at[each[-1].place] for each in repetitions):
+        is_nested = all(gap_at[each[0].place] == gap_at[each[-1].place] for each in repetitions)
+        is_article = found[0] is not tokens[0] and any(token.parent.tag == "h1" for token in found)
+        if is_ordered and is_nested and not is_article:
             template.update(classes[number])
             for before, after in (pair for each in repetitions for pair in pairwise(each)):
                 inside, outer = slice(before.place + 1, after.place), gap_at[before.place]
@@ -130,7 +133,7 @@ class Page:
         ]
 
     def _is_furniture(self, element: Token) -> bool:
-        """Judge by tag and names, but spare the article's own header and whatever wraps the article."""
+        """Go by tag and names, but spare the article's own header and whatever wraps the article."""
         is_header = element.tag == "header" or element.names == ("header",)
         if not (is_header or element.tag in _FURNITURE_TAGS or _FURNITURE_NAMES.intersection(element.names)):
             return False
