@@ -26,9 +26,10 @@ from waybill.functions.binding import bind
 from waybill.llm.arrays import changes, is_among, portions
 from waybill.llm.columns import text_bytes, unused_name, with_fields
 from waybill.llm.suffix_sort import MAX_DEPTH, RUN, anchored_runs, split_repeats
-from waybill.session import checkpointed
+from waybill.session import checkpointed, size_of
 
 _SIGHTINGS = "anchor bigint, key bigint, runs bigint"
+_CONTEXTS = "anchor bigint, context binary"
 _RANGES = "rank bigint, key bigint, start int, windows int"
 _FRAGMENTS = f"{_RANGES}, route bigint, fragment binary, is_crowded boolean"
 _RANGE_FIELDS = ("rank", "key", "start", "windows")
@@ -42,13 +43,16 @@ _PROBED_SHARE = 1 / 32
 _FREQUENT_IN_PROBE = 8
 _MOST_FREQUENT = 1 << 21
 
+# A task holds only first occurrences and lets copies stream past, so it can take this many times more of those.
+_COPIES_PER_CONTEXT = 100
+
 
 def find_repeated_passages(documents: DataFrame, min_bytes: int = 100, crowd: int = 30_000) -> DataFrame:
     """Add ``repeated_spans``: the maximal byte ranges ``[start, end)`` of ``text`` that repeat earlier text.
 
     A byte is in a span if it lies in a string of ``min_bytes`` UTF-8 bytes that also starts in a document with a
     smaller ``doc_id``, or earlier in the same one. Matches may overlap but never cross documents. The windows of an
-    anchor that occurs over ``crowd`` times are spread over tasks one by one, which does not change the result.
+    anchor with over ``crowd`` different contexts are spread over tasks one by one, which does not change the result.
 
     Null, empty and short texts have no spans, and long ones are read whole. Rows without an id come last. Rows
     with the same id and text are one document and get the same spans; different texts under one id are ordered by
@@ -144,13 +148,18 @@ def _whole_characters(data: Column, span: Column) -> Column:
 
 def _frequent_anchors(texts: DataFrame, depth: int, crowd: int) -> Broadcast:
     """Two sorted arrays: the anchors that are known to repeat without counting them, and the crowded among them."""
-    probe = texts.sample(_PROBED_SHARE, seed=0).mapInArrow(partial(_sight_anchors, depth=depth), _SIGHTINGS)
-    counted = checkpointed(probe.groupBy("anchor").count().where(F.col("count") >= _FREQUENT_IN_PROBE))
-    if counted.count() > _MOST_FREQUENT:
+    probe = texts.sample(_PROBED_SHARE, seed=0).mapInArrow(partial(_sight_contexts, depth=depth), _CONTEXTS)
+    counted = checkpointed(
+        probe.groupBy("anchor")
+        .agg(F.count("*").alias("count"), F.count_distinct(F.xxhash64("context")).alias("contexts"))
+        .where(F.col("count") >= _FREQUENT_IN_PROBE)
+    )
+    if size_of(counted).rows > _MOST_FREQUENT:
         counted = counted.orderBy(F.desc("count"), "anchor").limit(_MOST_FREQUENT)
     found = counted.toArrow().sort_by("anchor")
-    anchors, counts = found["anchor"].to_numpy(), found["count"].to_numpy()
-    return texts.sparkSession.sparkContext.broadcast((anchors, anchors[counts > crowd * _PROBED_SHARE]))
+    anchors, counts, contexts = (column.to_numpy() for column in found.columns)
+    is_crowded = np.maximum(contexts, counts / _COPIES_PER_CONTEXT) > crowd * _PROBED_SHARE
+    return texts.sparkSession.sparkContext.broadcast((anchors, anchors[is_crowded]))
 
 
 def _spread_crowds(fragments: DataFrame, depth: int) -> DataFrame:
@@ -179,16 +188,24 @@ def _ranges(runs: np.ndarray) -> dict[str, np.ndarray]:
     return {field: np.ascontiguousarray(runs[field]) for field in _RANGE_FIELDS}
 
 
-def _sight_anchors(
-    batches: Iterator[pa.RecordBatch], depth: int, frequent: Broadcast | None = None
-) -> Iterator[pa.RecordBatch]:
+def _sight_contexts(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
+    """List the anchors of each text with the bytes of their runs."""
+    for batch in batches:
+        data, offsets = _flat(batch["bytes"])
+        for runs, text in anchored_runs(data, offsets, depth):
+            runs = runs[changes(runs["route"], text)]
+            for some in (runs[portion] for portion in portions(runs["windows"], _WINDOWS_AT_ONCE)):
+                yield pa.record_batch({"anchor": some["route"].copy(), "context": _bytes_of(data, some, depth)})
+
+
+def _sight_anchors(batches: Iterator[pa.RecordBatch], depth: int, frequent: Broadcast) -> Iterator[pa.RecordBatch]:
     """List the anchors of each text, but for the frequent ones, which would be hot keys."""
     for batch in batches:
         for runs, text in anchored_runs(*_flat(batch["bytes"]), depth):
             first = np.flatnonzero(changes(runs["route"], text))
             anchors, keys = runs["route"][first], batch["key"].to_numpy()[text[first]]
             seen = pa.record_batch({"anchor": anchors, "key": keys, "runs": np.diff(first, append=len(runs))})
-            yield seen if frequent is None else seen.filter(~is_among(anchors, frequent.value[0]))
+            yield seen.filter(~is_among(anchors, frequent.value[0]))
 
 
 def _sort_within_batches(
