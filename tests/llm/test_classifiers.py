@@ -67,6 +67,21 @@ def test_examples_are_whole_and_within_both_bounds(spark):
     assert list(map(len, sample_examples(corpus, labels, "mark", max_bytes=399).texts)) == [100] * 3
 
 
+def test_a_rare_label_is_not_crowded_out_of_the_sample(spark):
+    corpus = spark.range(5000).selectExpr("id AS doc_id", "lpad(id, 10, '0') AS text", "int(id < 10) AS mark")
+    by_rows = sample_examples(corpus, corpus, "mark", max_rows=30)
+    assert (by_rows.labels.sum(), len(by_rows.texts), by_rows.oversampling) == (10, 30, 4990 / 20)
+    by_bytes = sample_examples(corpus, corpus.withColumn("mark", 1 - F.col("mark")), "mark", max_bytes=80)
+    assert (by_bytes.labels.sum(), len(by_bytes.texts), by_bytes.oversampling) == (4, 8, 10 / 4990)
+
+
+def test_oversampling_does_not_raise_the_odds_of_toxicity(spark):
+    texts, labels = [*map(insulting, range(20)), *map(prose, range(20))], np.repeat([1.0, 0.0], 20)
+    corpus = documents(spark, enumerate(texts))
+    even, skewed = (fit_toxicity(corpus, Examples(texts, labels, times)).lexicon for times in (1, 50))
+    assert even.weights == skewed.weights and np.exp(even.bias - skewed.bias) == pytest.approx(50)
+
+
 @pytest.mark.parametrize("size", [4, 191, 192, 193, 381, 382, 1000])
 def test_chunks_cover_every_position_of_a_filter(size):
     text, width = random.Random(size).randbytes(size), byte_network.FILTER_BYTES

@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain, zip_longest
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from waybill.llm.columns import readable_text
-from waybill.session import checkpointed
+from waybill.session import checkpointed, checkpointed_with
 from waybill.sources.folders import literal_rows
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Distinct whole texts, each with the share of its labels that are 1."""
+    """Distinct whole texts, each with the share of its labels that are 1.
+
+    ``oversampling`` says how many times likelier a document with label 1 was to be chosen than one with label 0.
+    """
 
     texts: list[str]
     labels: np.ndarray
+    oversampling: float = 1.0
 
     @property
     def prior_logit(self) -> float:
@@ -40,33 +45,49 @@ def sample_examples(
 ) -> Examples:
     """Collect at most ``max_rows`` labelled documents, whole, and at most ``max_bytes`` of text in all.
 
-    The choice follows a hash of ``doc_id`` and so does not depend on partitioning. Rows of ``labels`` without an id,
-    a document or a ``label`` of 0 or 1 are ignored. Conflicting labels of an id or a text are averaged. A null text
-    is empty, and of several texts under one id the first in sort order counts.
+    Where the bounds do not admit all, each label gets half of the rows and whatever the other cannot fill, so a rare
+    label is not crowded out. The choice follows a hash of ``doc_id`` and does not depend on partitioning.
+
+    Rows of ``labels`` without an id, a document or a ``label`` of 0 or 1 are ignored. Conflicting labels of an id or
+    a text are averaged. A null text is empty, and of several texts under one id the first in sort order counts.
     """
-    chosen = (
+    is_one = F.col("label") > 0.5
+    labelled, (ones, zeros) = checkpointed_with(
         labels.where(F.col(label).isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg(label).alias("label"))
         .join(documents.select("doc_id"), "doc_id", "left_semi")
-        .withColumn("draw", F.xxhash64("doc_id"))
-        .orderBy("draw")
-        .limit(max_rows)
+        .withColumn("draw", F.xxhash64("doc_id")),
+        F.count_if(is_one),
+        F.count_if(~is_one),
     )
+    rows_for_ones = min(ones, max(max_rows // 2, max_rows - zeros))
+    chosen_ones = labelled.where(is_one).orderBy("draw").limit(rows_for_ones)
+    chosen_zeros = labelled.where(~is_one).orderBy("draw").limit(max_rows - rows_for_ones)
     candidates = checkpointed(
         documents.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
+        .join(F.broadcast(chosen_ones.unionByName(chosen_zeros)), "doc_id")
         .groupBy("draw")
         .agg(F.min(readable_text()).alias("text"), F.avg("label").alias("label"))
     )
-    fitting, room = [], max_bytes
-    for draw, size in sorted(candidates.select("draw", F.octet_length("text")).collect()):
-        if size <= room:
-            fitting.append({"draw": draw})
-            room -= size
-    sample = candidates.join(F.broadcast(literal_rows(documents.sparkSession, fitting, "draw bigint")), "draw")
+    sizes = candidates.select("draw", is_one.alias("is_one"), F.octet_length("text").alias("size"))
+    fitting = _fitting_in_turns(sorted(sizes.collect()), max_bytes)
+    draws = literal_rows(documents.sparkSession, [row.asDict() for row in fitting], "draw bigint")
     labels_of: dict[str, list[float]] = {}
-    for row in sample.toArrow().to_pylist():
+    for row in candidates.join(F.broadcast(draws), "draw").toArrow().to_pylist():
         labels_of.setdefault(row["text"], []).append(row["label"])
-    texts = sorted(labels_of)
-    return Examples(texts, np.array([np.mean(labels_of[text]) for text in texts]))
+    texts, taken_ones = sorted(labels_of), sum(row.is_one for row in fitting)
+    taken_zeros = len(fitting) - taken_ones
+    oversampling = taken_ones * zeros / (taken_zeros * ones) if taken_ones and taken_zeros else 1.0
+    return Examples(texts, np.array([np.mean(labels_of[text]) for text in texts]), oversampling)
+
+
+def _fitting_in_turns(candidates: list[Row], room: int) -> list[Row]:
+    """The candidates that still fit into ``room`` bytes when the two labels take turns."""
+    turns = zip_longest(*([row for row in candidates if row.is_one == is_one] for is_one in (True, False)))
+    fitting = []
+    for row in filter(None, chain.from_iterable(turns)):
+        if row.size <= room:
+            fitting.append(row)
+            room -= row.size
+    return fitting

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -26,13 +27,14 @@ class ToxicityModel:
 def fit_toxicity(documents: DataFrame, examples: Examples) -> ToxicityModel:
     """Count the character model over all ``documents``, and learn the lexicon from the restored ``examples``.
 
-    Unless the examples show both labels, the lexicon is empty and every text gets their prior probability.
+    The bias is corrected for oversampling, so that scores hold for the labels' true shares. Unless the examples show
+    both labels, the lexicon is empty and every text gets their prior probability.
     """
     characters = character_model(documents)
     if not examples.has_both_labels:
         return ToxicityModel(characters, Lexicon({}, examples.prior_logit))
-    restored = Decoder(characters).restore(examples.texts)
-    return ToxicityModel(characters, learn_lexicon(restored, examples.labels, examples.prior_logit))
+    lexicon = learn_lexicon(Decoder(characters).restore(examples.texts), examples.labels, examples.prior_logit)
+    return ToxicityModel(characters, Lexicon(lexicon.weights, lexicon.bias - math.log(examples.oversampling)))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, keep_restored: bool = False) -> DataFrame:
