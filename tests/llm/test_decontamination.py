@@ -1,3 +1,6 @@
+from pathlib import Path
+from urllib.parse import urlsplit
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -6,6 +9,7 @@ from tests.llm.corpus import documents, prose, stored_rows
 from tests.support import tuples
 from waybill.llm import queries
 from waybill.llm.decontamination import ItemSearch, drop_contaminated, find_benchmark_items, least_distance, plain_words
+from waybill.session import shared_folder
 
 WORDS = st.lists(st.sampled_from(["a", "b", "ab", "c"]), min_size=1, max_size=90)
 
@@ -58,6 +62,16 @@ def test_edited_items_are_found_in_whole_texts_whatever_the_block(spark):
         assert matches == {1: [(1, 0)], 2: [(1, 5)], 3: [], 4: [(None, 0), (1, 2)], 5: [(3, 0)], 6: [], 7: [], 8: []}
 
 
+def test_a_benchmark_of_many_blocks_stores_no_copy_of_the_corpus(spark, no_broadcasts):
+    items = [(number, prose(f"item {number}", 20)) for number in range(4)]
+    texts = [prose(key, 20_000) for key in range(20)] + [" ".join(text for _, text in items)] * 500
+    corpus, folder = documents(spark, enumerate(texts)), Path(urlsplit(shared_folder(spark)).path)
+    before = set(folder.rglob("part-*"))
+    found = find_benchmark_items(corpus, benchmark(spark, items), block_bytes=1)
+    assert tuples(found.groupBy(F.size("matches")).count()) == [(0, 20), (4, 500)]
+    assert 0 < sum(file.stat().st_size for file in set(folder.rglob("part-*")) - before) < sum(map(len, texts)) / 4
+
+
 def test_the_report_flags_exactly_the_documents_that_quote_an_item(spark, medium_folder):
     items = [row["text"] for row in stored_rows(medium_folder, "benchmark")]
     quoting = {row["doc_id"] for row in stored_rows(medium_folder, "documents") if any(i in row["text"] for i in items)}

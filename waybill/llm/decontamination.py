@@ -2,7 +2,7 @@
 
 An item with a budget of ``k`` edits is cut into ``k + 1`` pieces. A passage within the budget must contain one piece
 unchanged, so one pass for exact pieces finds every candidate. Myers' bit-parallel edit distance then verifies the
-words around each hit. The benchmark is broadcast in blocks of bounded size, and the corpus is never shuffled.
+words around each hit. The benchmark is broadcast in blocks of bounded size, each searched where the corpus lies.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import unicodedata
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import ahocorasick
@@ -20,7 +20,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.columns import readable_text, unused_name, with_computed
+from waybill.llm.columns import readable_text, text_bytes, unused_name, with_computed
+from waybill.operators.joins import join_lookup
 from waybill.session import checkpointed
 
 _MATCHES = "array<struct<item_id: bigint, distance: int>>"
@@ -41,20 +42,31 @@ def find_benchmark_items(
 
     Texts are compared as words, without case or punctuation. An item of ``n`` words matches any passage that is at
     most ``n * error_rate`` word edits away. Items of fewer than ``min_words`` words are common phrases rather than
-    evidence of a leak, and match nothing. The corpus is read once for every ``block_bytes`` of benchmark text.
+    evidence of a leak, and match nothing. The corpus is read once for every ``block_bytes`` of benchmark text; for
+    blocks after the first, only their hits are stored, and are joined back by a digest of the text.
 
     Null and empty texts match nothing, and long ones are searched whole. Ids may be null or repeat; a repeated item
     is listed once. An empty benchmark matches nothing, and an empty corpus gives an empty result.
     """
     if not 0 <= error_rate < 1 or min_words < 1:
         raise ValueError("error_rate must be at least 0 and below 1, and min_words positive")
-    found = unused_name(documents, "found")
-    rows = documents.withColumn("matches", F.array().cast(_MATCHES))
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        prepare = partial(_prepare_search, documents.sparkSession.sparkContext.broadcast(block), error_rate, min_words)
-        rows = with_computed(checkpointed(rows) if number else rows, [readable_text()], f"{found} {_MATCHES}", prepare)
-        rows = rows.withColumn("matches", F.sort_array(F.array_union("matches", found))).drop(found)
-    return rows
+    key, found = unused_name(documents, "key"), unused_name(documents, "found")
+    digest = F.sha2(text_bytes(), 256).alias(key)
+
+    def searched(rows: DataFrame, block: list[tuple[int | None, str]]) -> DataFrame:
+        prepare = partial(_prepare_search, rows.sparkSession.sparkContext.broadcast(block), error_rate, min_words)
+        return with_computed(rows, [readable_text()], f"matches {_MATCHES}", prepare)
+
+    def hits_of(block: list[tuple[int | None, str]]) -> DataFrame:
+        return checkpointed(searched(documents, block).select(digest, F.explode("matches").alias(found)))
+
+    blocks = _blocks(benchmark, block_bytes)
+    first_block, rows = next(blocks, []), documents.withColumn(found, F.lit(None).cast(_MATCHES))
+    if hits := list(map(hits_of, blocks)):
+        by_text = checkpointed(reduce(DataFrame.unionByName, hits).groupBy(key).agg(F.collect_set(found).alias(found)))
+        rows = join_lookup(documents.select("*", digest), by_text, [key])
+    matches = F.sort_array(F.array_union("matches", F.coalesce(found, F.array())))
+    return searched(rows, first_block).withColumn("matches", matches).drop(key, found)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
