@@ -12,6 +12,7 @@ from tests.support import (
     couriers,
     delivery_record,
     fact,
+    frame,
     log_rows,
     run_sql,
     tuples,
@@ -26,9 +27,10 @@ from waybill.sources.files import Files
 from waybill.sources.folders import stream_table
 from waybill.sources.warehouse import Warehouse
 from waybill.streaming import deliveries, queries
+from waybill.streaming.arrivals import arrivals
 from waybill.streaming.loads import halting_row
 from waybill.streaming.marts import follow_ledger
-from waybill.tables import RAW_DELIVERIES
+from waybill.tables import INPUT_TABLES, RAW_DELIVERIES, SALE_LINES
 
 # The tables that each stream follows, and whether their rows may come in any order.
 STREAMS = {
@@ -77,6 +79,63 @@ def test_three_batches_with_a_stop_before_and_after_a_commit(spark, tmp_path, mo
     assert_same(result, run_sql(statement(name), str(folder)))
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_follows_what_is_appended_to_a_warehouse(spark, tmp_path, name):
+    tables = awkward_tables(seed=2)
+    halves = {table: len(tables[table]) // 2 for table in STREAMS[name][0]}
+    source = warehouse_with(spark, tmp_path, **{table: rows[: halves.get(table)] for table, rows in tables.items()})
+    QUERIES[name](spark, source.snapshot(), root=str(tmp_path / "stream"))
+    with source.transaction() as tx:
+        for table in (table for table in INPUT_TABLES if table.name in halves):
+            tx.append(table, frame(spark, table, tables[table.name][halves[table.name] :]))
+    result = QUERIES[name](spark, source.snapshot(), root=str(tmp_path / "stream"))
+    assert_same(result, run_sql(statement(name), write_tables(tmp_path / "whole", **tables)))
+    assert not list((tmp_path / "stream").glob("*_inbox"))
+
+
+def test_a_followed_log_gives_each_committed_row_once_across_compactions(spark, tmp_path, monkeypatch):
+    source = Warehouse(spark, tmp_path / "source, with a comma")
+
+    def append(tx, log_id):
+        tx.append(RAW_DELIVERIES, frame(spark, RAW_DELIVERIES, log_rows(delivery_record(), first_id=log_id)))
+
+    def commit(*log_ids):
+        with source.transaction() as tx:
+            for log_id in log_ids:
+                append(tx, log_id)
+
+    def streamed():
+        latest = queries.stream_fact_upsert(spark, source.snapshot(), root=str(tmp_path / "stream"))
+        return tuples(latest, "log_id", "log_rows")
+
+    assert streamed() == []
+    commit(1)
+    append(source.transaction(), 99)
+    assert streamed() == [(1, 1)]
+
+    commit(2)
+    source.compact(RAW_DELIVERIES)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Files, "publish_text", stopping(after_commit=True))
+        streamed()
+    commit(3)
+    assert streamed() == [(3, 3)]
+
+    commit(4, 5)
+    with source.transaction() as tx:
+        tx.remove(RAW_DELIVERIES, spark.range(5, 6))
+    assert streamed() == streamed() == [(4, 4)]
+
+
+def test_a_rewritten_table_without_ids_is_not_streamed_twice(spark, tmp_path):
+    source = warehouse_with(spark, tmp_path, fct_product_sales=[{"order_id": 1}])
+    follower = Warehouse(spark, tmp_path / "stream")
+    arrivals(follower, source.snapshot(), SALE_LINES)
+    source.compact(SALE_LINES)
+    with pytest.raises(ValueError, match="was rewritten"):
+        arrivals(follower, source.snapshot(), SALE_LINES)
+
+
 def test_a_courier_alone_releases_waiting_deliveries_up_to_an_invalid_row(spark, tmp_path):
     folder, warehouse = tmp_path / "input", Warehouse(spark, tmp_path / "warehouse")
     records = [delivery_record("d1"), delivery_record("d2", "late"), "not a record", delivery_record("d4")]

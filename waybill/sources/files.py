@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,12 @@ class Files:
         """The names of the files and folders that match a glob pattern, ascending."""
         return [status.getPath().getName() for status in self._system.globStatus(self._path(pattern)) or []]
 
+    def pattern_of(self, paths: Sequence[str]) -> str:
+        """One glob pattern that matches all of these paths. Raises if one lies on another file system."""
+        top = self._system.makeQualified(self._path("/")).toString()
+        below_top = (self._system.makeQualified(self._path(path)).toUri().getPath()[1:] for path in paths)
+        return top + "{" + ",".join(path.replace(",", r"\,") for path in below_top) + "}"
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest of ``names``, without fetching the others."""
         found = self._system.globStatus(self._path(pattern))

@@ -32,8 +32,6 @@ def read_table(spark: SparkSession, folder: str | StoredTables, table: Table) ->
 
 def stream_table(spark: SparkSession, folder: str, table: Table, **options: str | int) -> DataFrame:
     """The table's files as a stream. ``options`` go to the file source, for example ``maxBytesPerTrigger``."""
-    if isinstance(folder, StoredTables):
-        raise TypeError("This stream reads a folder of input tables; follow_warehouse keeps a warehouse current")
     # The file source takes no plain path to a single file, but it takes a pattern that matches one.
     pattern = f"{str(folder).rstrip('/')}/{{{table.name}.parquet}}"
     return spark.readStream.schema(table.schema).options(**options).parquet(pattern)

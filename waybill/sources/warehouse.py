@@ -113,6 +113,10 @@ class Transaction(Snapshot):
         else:
             self._tables[table.name] = [Folder(self._files.absolute(table_path(source, table)))]
 
+    def point_to(self, table: Table, folders: Sequence[Folder]) -> None:
+        """Make folders that already exist the table's content. Their files are read in place."""
+        self._tables[table.name] = list(folders)
+
     def clear(self, table: Table) -> None:
         """Leave the table without rows."""
         self._tables[table.name] = []

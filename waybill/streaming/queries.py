@@ -1,7 +1,8 @@
-"""Ready-made streams. Each takes in the files that have arrived in ``folder``, stops, and returns its table.
+"""Ready-made streams. Each takes in the rows that have arrived in ``folder``, stops, and returns its table.
 
 The tables and the stream's progress are kept in the warehouse at ``root``, by default a new one. Calling a function
-again with the same ``root`` takes in only what has arrived since.
+again with the same ``root`` takes in only what has arrived since. The snapshot of another warehouse can stand in for
+``folder``.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ from waybill.operators.joins import join_lookup
 from waybill.plans.marts.running_ledger import RUNNING_LEDGER
 from waybill.plans.period import AS_OF
 from waybill.plans.staging.landing import DELIVERY_FEED, landed_records
-from waybill.sources.folders import stream_table
 from waybill.sources.warehouse import Warehouse
 from waybill.streaming import deliveries, loads, marts, monitors
+from waybill.streaming.arrivals import arrivals
 from waybill.tables import (
     COURIERS,
     DELIVERIES,
@@ -34,21 +35,21 @@ from waybill.tables import (
 )
 
 
-def _both_logs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return stream_table(spark, folder, RAW_COURIERS), stream_table(spark, folder, RAW_DELIVERIES)
+def _both_logs(warehouse: Warehouse, folder: str) -> tuple[DataFrame, DataFrame]:
+    return arrivals(warehouse, folder, RAW_COURIERS), arrivals(warehouse, folder, RAW_DELIVERIES)
 
 
 def stream_stage_deliveries(spark: SparkSession, folder: str, *, root: str | None = None) -> DataFrame:
     """Fill a raw delivery log from a stream of feed responses, and list the records landed."""
     warehouse = Warehouse(spark, root)
-    loads.follow_feed(warehouse, DELIVERY_FEED, stream_table(spark, folder, FEED_PAGES), every=None).awaitTermination()
+    loads.follow_feed(warehouse, DELIVERY_FEED, arrivals(warehouse, folder, FEED_PAGES), every=None).awaitTermination()
     return landed_records(warehouse.snapshot(), DELIVERY_FEED).drop("id")
 
 
 def stream_loads(spark: SparkSession, folder: str, *, root: str | None = None) -> DataFrame:
     """Load the dimension and the facts from streams of both raw logs, and return the facts with courier names."""
     warehouse = Warehouse.over(spark, folder, [WORKFLOW_SETTINGS, COURIERS, DELIVERIES], root)
-    loads.follow_logs(warehouse, *_both_logs(spark, folder), every=None).awaitTermination()
+    loads.follow_logs(warehouse, *_both_logs(warehouse, folder), every=None).awaitTermination()
     names = warehouse.read(COURIERS).select("courier_id", "courier_name")
     return join_lookup(warehouse.read(DELIVERIES), names, ["courier_id"]).select(*DELIVERY_COLUMNS, "courier_name")
 
@@ -56,28 +57,28 @@ def stream_loads(spark: SparkSession, folder: str, *, root: str | None = None) -
 def stream_fact_upsert(spark: SparkSession, folder: str, *, root: str | None = None) -> DataFrame:
     """The newest valid version of each delivery in a stream of raw rows, with how often it was seen."""
     warehouse = Warehouse(spark, root)
-    deliveries.follow_latest(warehouse, stream_table(spark, folder, RAW_DELIVERIES), every=None).awaitTermination()
+    deliveries.follow_latest(warehouse, arrivals(warehouse, folder, RAW_DELIVERIES), every=None).awaitTermination()
     return warehouse.read(deliveries.LATEST_DELIVERIES)
 
 
 def stream_delivery_changes(spark: SparkSession, folder: str, *, root: str | None = None) -> DataFrame:
     """The change feed of a stream of raw rows: first versions and corrections, without the refetched copies."""
     warehouse = Warehouse(spark, root)
-    deliveries.follow_changes(warehouse, stream_table(spark, folder, RAW_DELIVERIES), every=None).awaitTermination()
+    deliveries.follow_changes(warehouse, arrivals(warehouse, folder, RAW_DELIVERIES), every=None).awaitTermination()
     return warehouse.read(deliveries.DELIVERY_CHANGES)
 
 
 def stream_courier_wait(spark: SparkSession, folder: str, *, root: str | None = None) -> DataFrame:
     """For each streamed delivery of a new courier, when that courier was first landed and how long that took."""
     warehouse = Warehouse.over(spark, folder, [COURIERS], root)
-    deliveries.follow_courier_waits(warehouse, *_both_logs(spark, folder), every=None).awaitTermination()
+    deliveries.follow_courier_waits(warehouse, *_both_logs(warehouse, folder), every=None).awaitTermination()
     return warehouse.read(deliveries.COURIER_WAITS)
 
 
 def stream_courier_ledger(spark: SparkSession, folder: str, *, root: str | None = None) -> DataFrame:
     """The provisional monthly ledger of the stored facts and a stream of new deliveries and corrections."""
     warehouse = Warehouse.over(spark, folder, [COURIERS, DELIVERIES], root)
-    marts.follow_ledger(warehouse, stream_table(spark, folder, RAW_DELIVERIES), every=None).awaitTermination()
+    marts.follow_ledger(warehouse, arrivals(warehouse, folder, RAW_DELIVERIES), every=None).awaitTermination()
     return warehouse.read(RUNNING_LEDGER).select(LEDGER_COLUMNS)
 
 
@@ -86,19 +87,19 @@ def stream_settlement_report(
 ) -> DataFrame:
     """The daily settlement report built up from a stream of sale lines."""
     warehouse = Warehouse.over(spark, folder, [ORDERS, RESTAURANTS, TIMESTAMPS], root)
-    marts.follow_settlements(warehouse, stream_table(spark, folder, SALE_LINES), as_of, every=None).awaitTermination()
+    marts.follow_settlements(warehouse, arrivals(warehouse, folder, SALE_LINES), as_of, every=None).awaitTermination()
     return warehouse.read(SETTLEMENTS)
 
 
 def stream_intake_windows(spark: SparkSession, folder: str, *, root: str | None = None) -> DataFrame:
     """The volume and health of the streamed delivery log per quarter of an hour."""
     warehouse = Warehouse(spark, root)
-    monitors.follow_intake(warehouse, stream_table(spark, folder, RAW_DELIVERIES), every=None).awaitTermination()
+    monitors.follow_intake(warehouse, arrivals(warehouse, folder, RAW_DELIVERIES), every=None).awaitTermination()
     return warehouse.read(monitors.INTAKE_WINDOWS)
 
 
 def stream_low_rating_alerts(spark: SparkSession, folder: str, *, root: str | None = None) -> DataFrame:
     """The couriers and sliding weeks in which streamed deliveries average a rating in the lowest pay tier."""
     warehouse = Warehouse(spark, root)
-    monitors.follow_ratings(warehouse, stream_table(spark, folder, DELIVERIES), every=None).awaitTermination()
+    monitors.follow_ratings(warehouse, arrivals(warehouse, folder, DELIVERIES), every=None).awaitTermination()
     return warehouse.read(monitors.RATING_ALERTS)
