@@ -127,7 +127,9 @@ class ItemSearch:
         for number, likely in starts.items():
             item_id, pattern, budget = self._items[number]
             regions = _union((max(start - budget, 0), start + len(pattern) + budget) for start in sorted(likely))
-            distance = min(least_distance(pattern, words[start:end]) for start, end in regions)
+            passages = (words[start:end] for start, end in regions)
+            distances = (least_distance(pattern, each) for each in passages if _missing_words(pattern, each) <= budget)
+            distance = min(distances, default=budget + 1)
             if distance <= budget:
                 found.append((item_id, distance))
         return found
@@ -143,6 +145,11 @@ class ItemSearch:
         return starts
 
 
+def _missing_words(pattern: Sequence[str], passage: Iterable[str]) -> int:
+    """A cheap lower bound of ``least_distance``, which rules out most hits of a phrase that many items share."""
+    return len(pattern) - sum(map(set(passage).__contains__, pattern))
+
+
 def _union(ascending: Iterable[tuple[int, int]]) -> list[list[int]]:
     regions: list[list[int]] = []
     for start, end in ascending:
