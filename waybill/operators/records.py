@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,15 @@ class Field:
     type: ValueType
 
 
+class Steps(NamedTuple):
+    """The columns that reading a record adds, each step computed from those before it."""
+
+    parsed: dict[str, Column]
+    texts: dict[str, Column]
+    typed: dict[str, Column]
+    findings: dict[str, Column]
+
+
 @dataclass(frozen=True)
 class Record:
     """The fields to read from a record. Its other keys are ignored."""
@@ -32,6 +43,11 @@ class Record:
     def columns(self) -> list[str]:
         return [field.column for field in self.fields]
 
+    @cached_property
+    def steps(self) -> Steps:
+        """Built once, since that takes many calls to the JVM, and every load and micro-batch needs the same."""
+        return _steps_of(self)
+
     def only(self, *columns: str) -> Record:
         """The same record with fewer fields to read and to validate."""
         return Record([field for field in self.fields if field.column in columns])
@@ -48,6 +64,13 @@ def read_records(rows: DataFrame, record: Record) -> DataFrame:
     Also adds ``is_valid``, which tells whether all fields were usable, and ``problems``, an array of
     ``(field_name, problem)`` that is empty for a valid row. No row is dropped. Each text is parsed once, in the JVM.
     """
+    steps = record.steps
+    for step in (steps.parsed, steps.texts, steps.typed):
+        rows = with_columns_once(rows, step)
+    return rows.withColumns(steps.findings).drop(*steps.parsed, *steps.texts)
+
+
+def _steps_of(record: Record) -> Steps:
     parsed = F.col("_parsed")
     texts = {f"_{field.column}": field.type.text_of(parsed[field.key]) for field in record.fields}
     typed = {field.column: field.type.convert(F.col(f"_{field.column}")) for field in record.fields}
@@ -65,6 +88,4 @@ def read_records(rows: DataFrame, record: Record) -> DataFrame:
         "problems": F.when(parsed.isNotNull(), faults).otherwise(F.array(problem("payload", "unreadable"))),
     }
     keys = [field.key for field in record.fields]
-    for step in ({"_parsed": parse_object(F.col("object_value"), keys)}, texts, typed):
-        rows = with_columns_once(rows, step)
-    return rows.withColumns(findings).drop("_parsed", *texts)
+    return Steps({"_parsed": parse_object(F.col("object_value"), keys)}, texts, typed, findings)
