@@ -20,9 +20,10 @@ from tests.support import (
 from waybill.functions.pay import STANDARD_PAY, Tier
 from waybill.plans.detail import loads
 from waybill.plans.marts import refresh
-from waybill.plans.marts.ledger import legacy_ledger, monthly_ledger
+from waybill.plans.marts.ledger import courier_months, legacy_ledger, monthly_ledger
 from waybill.plans.marts.running_ledger import RUNNING_LEDGER, refresh_running_ledger
 from waybill.plans.marts.settlement import Sales, daily_settlements
+from waybill.session import checkpointed
 from waybill.tables import COURIERS, DELIVERIES, LEDGER, LEDGER_COLUMNS, ORDERS, RESTAURANTS, SALE_LINES, SETTLEMENTS
 
 AS_OF = datetime(2024, 1, 1)
@@ -116,6 +117,19 @@ def test_other_pay_rules(spark):
     assert tuples(ledger, "courier_order_sum", "courier_reward_sum") == [(505, 555)]
 
 
+@pytest.mark.parametrize(("definition", "count"), [(monthly_ledger, 15), (legacy_ledger, 11)])
+def test_shared_months_give_the_same_ledger_with_nulls_and_repeats(spark, no_broadcasts, definition, count):
+    equal_strangers = [fact(9, "ghost"), fact(10, "shade"), fact(11, None)]
+    blank = {"id": 12, "courier_id": "c5"}
+    facts = frame(spark, DELIVERIES, [*FACTS, FACTS[0], *equal_strangers, fact(13, "other", rate=1), blank])
+    renamed, without_id = {**KNOWN[1], "courier_name": "Other"}, {**KNOWN[2], "id": None}
+    dimension = frame(spark, COURIERS, [*KNOWN, KNOWN[0], renamed, without_id, {"id": 99}])
+
+    ledger = definition(facts, dimension, months=checkpointed(courier_months(facts, dimension)))
+    assert_same(ledger, definition(facts, dimension).toArrow())
+    assert ledger.count() == count
+
+
 def test_settlement_report(spark, tmp_path):
     report = daily_settlements(Sales.read(warehouse_with(spark, tmp_path, **SALES).read), AS_OF)
     assert tuples(report) == [

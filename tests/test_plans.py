@@ -21,6 +21,21 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def checkpoint_plans(spark, monkeypatch, plan_of):
+    """The plans by which checkpoints were written during the test."""
+    kind, plans = type(spark.range(0)), []
+    checkpoint = kind.checkpoint
+
+    def recording(rows):
+        stored = checkpoint(rows)
+        plans.append(plan_of(rows).partition("Initial Plan")[0])
+        return stored
+
+    monkeypatch.setattr(kind, "checkpoint", recording)
+    return plans
+
+
 def test_the_ledger_reads_five_fact_columns_once_and_shuffles_only_sums(spark, small_folder, plan_of):
     ledger = monthly_ledger(read_table(spark, small_folder, DELIVERIES), read_table(spark, small_folder, COURIERS))
     plan = plan_of(ledger, "formatted")
@@ -29,6 +44,14 @@ def test_the_ledger_reads_five_fact_columns_once_and_shuffles_only_sums(spark, s
     assert plan.count("hashpartitioning(") == 1 and "partial_sum" in plan and "Window" not in plan
 
 
+def test_both_ledgers_are_checked_from_one_scan_and_one_join(spark, awkward_folder, plan_of, checkpoint_plans):
+    counting = plan_of(QUERIES["check_ledger_constraints"](spark, awkward_folder))
+    stored = "".join(checkpoint_plans)
+    assert stored.count("FileScan") == 2 and stored.count("LeftOuter") == 1 and "FileScan" not in counting
+    (distinct,) = re.findall("Exchange hashpartitioning.*?Scan", counting, re.DOTALL)
+    assert re.search("Filter .*listings", distinct)
+
+
 def test_a_payload_is_parsed_once_and_only_above_the_cursor(spark, small_folder, plan_of):
     versions = valid_deliveries(backlog(read_table(spark, small_folder, RAW_DELIVERIES), cursor=42))
     plan = plan_of(versions.where("rate > 3 AND order_sum > 0"), "formatted")

@@ -80,6 +80,23 @@ def test_all_broken_constraints_are_listed_in_order(spark, folder):
     ]
 
 
+def test_equal_rows_of_unknown_couriers_are_one_violation_in_the_legacy_ledger(spark, tmp_path):
+    facts = [fact(1), fact(2, "c2"), fact(3, "ghost"), fact(4, "shade"), fact(5, None)]
+    tables = write_tables(tmp_path, fct_deliveries=facts, dm_couriers=couriers("c1", "c2", "c2"))
+    assert tuples(queries.check_ledger_constraints(spark, tables).where("violating_rows > 0")) == [
+        ("as_coded", "not_null:courier_id", 3, 1),
+        ("as_coded", "not_null:courier_name", 3, 1),
+        ("monthly", "not_null:courier_id", 6, 1),
+        ("monthly", "not_null:courier_name", 6, 3),
+        ("monthly", "unique_key", 6, 2),
+    ]
+
+
+def test_empty_ledgers_are_listed_under_every_rule(spark, tmp_path):
+    counts = queries.check_ledger_constraints(spark, write_tables(tmp_path))
+    assert tuples(counts, "checked_rows", "violating_rows") == [(0, 0)] * 42
+
+
 def test_unknown_couriers_count_invalid_rows_too(spark, folder):
     assert tuples(queries.unknown_courier_report(spark, folder)) == [
         ("ghost", 1, 0, 4, NOON + timedelta(minutes=4), False),

Make both ledgers of check_ledger_constraints from one set of sums

Symptom: check_ledger_constraints shuffled 2.4 MB for 128 thousand deliveries and 33.0 MB for 1.28 million, 13.7 times as much.
Evidence: Each ledger scanned and summed the deliveries and joined the couriers on its own, and the legacy one shuffled all of its finished rows again (7.5 MB) to drop a few equal ones.
Fix: Sum and name the courier-months once, checkpoint them and derive both ledgers from that; only rows of unknown or repeated couriers go through the distinct.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 335 -> 262 s, shuffle 0.28 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 111 -> 70 MB; at 6 GB of input CPU 883 -> 625 s, shuffle 2.12 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 1.08 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 239 -> 151 MB; with hot keys, at 1 GB of input CPU 365 -> 323 s, shuffle 0.28 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 111 -> 70 MB.

@@ -24,5 +24,5 @@ def ledger_rules() -> Rules:
 
 
 def with_key_repeats(ledger: DataFrame) -> DataFrame:
-    """Add a ``row_count`` to the rows of a checkpointed ledger that share their courier and month."""
+    """Add a ``row_count`` to the rows that share their courier and month. The ledger should rest on a checkpoint."""
     return join_lookup(ledger, checkpointed(repeated_keys(ledger, COURIER_MONTH)), COURIER_MONTH)

@@ -55,13 +55,8 @@ def _measures(payout: Column, reward: Column, rules: PayRules) -> list[Column]:
     ]
 
 
-def monthly_ledger(facts: DataFrame, couriers: DataFrame, rules: PayRules = STANDARD_PAY) -> DataFrame:
-    """Pay each delivery by the tier of its courier's mean rating that month, and pass on tips less the transfer fee.
-
-    The tier is known only once the month is complete. Rather than join it back to the deliveries, the month is
-    priced under every tier at once and the right price is picked afterwards. So the facts are read once and only
-    partial sums are shuffled, however many deliveries one courier has.
-    """
+def _priced_months(facts: DataFrame, rules: PayRules) -> DataFrame:
+    """The ``_totals`` of each courier and month, with the exact ``payout`` under the written rules."""
 
     def payout_under(tier: Tier) -> Column:
         is_raised = F.col("order_sum") < tier.break_even
@@ -70,36 +65,68 @@ def monthly_ledger(facts: DataFrame, couriers: DataFrame, rules: PayRules = STAN
 
     totals = _totals()
     payout = rules.by_tier(rules.tier(totals["rate_sum"], totals["deliveries"]), payout_under)
+    return _per_courier_month(facts, {**totals, "payout": payout})
+
+
+def _with_courier(months: DataFrame, couriers: DataFrame) -> DataFrame:
+    """Add the courier's all-time totals, and their ``id``, name and number of ``listings`` in the dimension."""
+    # The window runs over a courier's months, not over the deliveries. The join needs the same partitions and order.
+    courier = Window.partitionBy("courier_id")
+    all_time = {f"all_time_{name}": F.sum(name).over(courier) for name in _totals()}
+    listed = couriers.select("id", "courier_id", "courier_name", F.count("*").over(courier).alias("listings"))
+    return months.withColumns(all_time).join(listed, "courier_id", "left")
+
+
+def courier_months(facts: DataFrame, couriers: DataFrame, rules: PayRules = STANDARD_PAY) -> DataFrame:
+    """The sums and names from which both ledgers are made.
+
+    To get both from one pass over the facts, give each a checkpoint of these as ``months``, beside the same arguments.
+    """
+    return _with_courier(_priced_months(facts, rules), couriers)
+
+
+def monthly_ledger(
+    facts: DataFrame, couriers: DataFrame, rules: PayRules = STANDARD_PAY, months: DataFrame | None = None
+) -> DataFrame:
+    """Pay each delivery by the tier of its courier's mean rating that month, and pass on tips less the transfer fee.
+
+    The tier is known only once the month is complete. Rather than join it back to the deliveries, the month is
+    priced under every tier at once and the right price is picked afterwards. So the facts are read once and only
+    partial sums are shuffled, however many deliveries one courier has. For ``months``, see ``courier_months``.
+    """
+    if months is None:
+        months = _priced_months(facts, rules).join(couriers.select("courier_id", "courier_name"), "courier_id", "left")
     reward = F.col("payout") + share_of(F.col("tip_total"), 1 - rules.transfer_fee)
-    return (
-        _per_courier_month(facts, {**totals, "payout": payout})
-        .join(couriers.select("courier_id", "courier_name"), "courier_id", "left")
-        .select("courier_id", "courier_name", *SETTLEMENT_PERIOD, *_measures(F.col("payout"), reward, rules))
-    )
+    return months.select("courier_id", "courier_name", *SETTLEMENT_PERIOD, *_measures(F.col("payout"), reward, rules))
 
 
-def legacy_ledger(facts: DataFrame, couriers: DataFrame, rules: PayRules = STANDARD_PAY) -> DataFrame:
+def legacy_ledger(
+    facts: DataFrame, couriers: DataFrame, rules: PayRules = STANDARD_PAY, months: DataFrame | None = None
+) -> DataFrame:
     """The ledger by the legacy formula, with all of its departures from the written rules.
 
     Every month repeats the courier's all-time measures. One floor on the total stands in for the minimums per
     order. The transfer fee also comes off the payout. A mean rating of exactly 4.9 gives a null payout. A courier
-    missing from the dimension has a null id, and equal rows of such couriers appear once.
+    missing from the dimension has a null id, and equal rows of such couriers appear once. For ``months``, see
+    ``courier_months``.
     """
     totals = _totals()
-    # The window runs over a courier's months, not over the deliveries.
-    all_time = {name: F.sum(name).over(Window.partitionBy("courier_id")) for name in totals}
     rate_sum, deliveries = F.col("rate_sum"), F.col("deliveries")
     by_share = share_of(F.col("order_total"), rules.share(rules.tier(rate_sum, deliveries)))
     payout = F.when(rate_sum != deliveries * _LEGACY_UNPAID_RATING, F.greatest(by_share, F.lit(_LEGACY_FLOOR)))
     reward = (payout + F.col("tip_total").cast(NARROW_TOTAL)) * (1 - rules.transfer_fee)
     known_id = F.when(F.col("id").isNotNull(), F.col("courier_id")).alias("courier_id")
-    return (
-        _per_courier_month(facts, totals)
-        .withColumns(all_time)
-        .join(couriers.select("id", "courier_id", "courier_name"), "courier_id", "left")
-        .select(known_id, "courier_name", *SETTLEMENT_PERIOD, *_measures(payout, reward, rules))
-        .distinct()
-    )
+
+    def entries(rows: DataFrame) -> DataFrame:
+        all_time = rows.withColumns({name: F.col(f"all_time_{name}") for name in totals})
+        return all_time.select(known_id, "courier_name", *SETTLEMENT_PERIOD, *_measures(payout, reward, rules))
+
+    if months is None:
+        return entries(_with_courier(_per_courier_month(facts, totals), couriers)).distinct()
+    # The rows of a courier who is listed once differ from all others. A checkpoint is cheap to read twice, so they
+    # can stay out of the shuffle that compares whole rows.
+    is_listed_once = F.col("id").isNotNull() & (F.col("listings") == 1)
+    return entries(months.where(is_listed_once)).unionByName(entries(months.where(~is_listed_once)).distinct())
 
 
 def monthly_tiers(facts: DataFrame, rules: PayRules = STANDARD_PAY) -> DataFrame:

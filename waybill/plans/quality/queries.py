@@ -12,7 +12,7 @@ from waybill.functions.canonical import canonical_object
 from waybill.operators.constraints import count_orphans, count_violations, key_conflicts
 from waybill.operators.layout import spread
 from waybill.plans.marts.constraints import ledger_rules, with_key_repeats
-from waybill.plans.marts.ledger import legacy_ledger, monthly_ledger
+from waybill.plans.marts.ledger import courier_months, legacy_ledger, monthly_ledger
 from waybill.plans.quality import checks, reconcile
 from waybill.session import checkpointed
 from waybill.sources.folders import read_table
@@ -78,8 +78,9 @@ def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
 def check_ledger_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """For both ledger definitions, how many rows break each constraint of the ledger table."""
     facts, couriers = read_table(spark, folder, DELIVERIES), read_table(spark, folder, COURIERS)
+    months = checkpointed(courier_months(facts, couriers))
     counts = {
-        name: count_violations(with_key_repeats(checkpointed(definition(facts, couriers))), ledger_rules())
+        name: count_violations(with_key_repeats(definition(facts, couriers, months=months)), ledger_rules())
         for name, definition in (("monthly", monthly_ledger), ("as_coded", legacy_ledger))
     }
     return _stacked("ledger_name", counts)
