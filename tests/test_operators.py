@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from waybill.operators.graph import connected_components, count_partners
 from waybill.operators.joins import fits_broadcast, join_batch, join_lookup
 from waybill.operators.paging import sorted_page
 from waybill.operators.skew import SLICE, hot_keys, with_slices
-from waybill.session import checkpointed
+from waybill.session import checkpointed, checkpointed_by_key
 
 ROWS = 30_000
 
@@ -93,6 +94,12 @@ def test_the_filter_holds_back_nearly_all_rows_outside_the_batch(spark, skewed):
     assert 1000 <= candidates.count() < 1000 + ROWS / 100
 
 
+def test_a_checkpoint_by_key_leaves_adaptive_execution_on_even_if_it_fails(spark, skewed):
+    with pytest.raises(SparkRuntimeException, match="stopped by the test"):
+        checkpointed_by_key(skewed.select(F.raise_error("stopped by the test")))
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_keys_of_different_types_are_refused(spark, skewed):
     with pytest.raises(TypeError, match="join key id"):
         join_lookup(skewed, spark.range(3).select(F.col("id").cast("int")), ["id"])

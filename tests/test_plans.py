@@ -52,6 +52,13 @@ def test_both_ledgers_are_checked_from_one_scan_and_one_join(spark, awkward_fold
     assert re.search("Filter .*listings", distinct)
 
 
+def test_streamed_order_totals_are_joined_where_they_lie(spark, awkward_folder, no_broadcasts, checkpoint_plans):
+    QUERIES["stream_settlement_report"](spark, awkward_folder)
+    (join,) = (plan for plan in checkpoint_plans if "SortMergeJoin [order_id" in plan)
+    totals = join.rpartition("Sort [order_id")[2]
+    assert "total_sum" in totals and "Exchange" not in totals
+
+
 def test_a_payload_is_parsed_once_and_only_above_the_cursor(spark, small_folder, plan_of):
     versions = valid_deliveries(backlog(read_table(spark, small_folder, RAW_DELIVERIES), cursor=42))
     plan = plan_of(versions.where("rate > 3 AND order_sum > 0"), "formatted")

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward_tables import awkward_tables
 from tests.support import (
+    FAR_FUTURE,
     NOON,
     assert_same,
     couriers,
@@ -181,6 +182,27 @@ def test_the_streamed_ledger_exists_before_any_row_arrives(spark, tmp_path):
     assert tuples(warehouse.read(RUNNING_LEDGER), "courier_id", "orders_count") == [("c1", 1)]
 
 
+def test_settlements_too_large_to_broadcast_keep_their_nulls_and_repeats(spark, tmp_path, no_broadcasts):
+    def arrive(part, *lines, **tables):
+        rows = [dict(zip(SALE_LINES.columns, line, strict=True)) for line in lines]
+        folder = write_tables(tmp_path / "input", part, fct_product_sales=rows, **tables)
+        report = queries.stream_settlement_report(spark, folder, root=str(tmp_path / "warehouse"))
+        return tuples(report, "restaurant_id", "orders_count", "orders_total_sum", "restaurant_reward_sum")
+
+    dimensions = {
+        "dm_orders": [
+            {"id": order_id, "restaurant_id": restaurant_id, "timestamp_id": 1, "order_status": "CLOSED"}
+            for order_id, restaurant_id in [(1, 1), (2, 2), (2, 2), (3, 3), (4, None), (None, 1)]
+        ],
+        "dm_restaurants": [{"id": number, "active_to": FAR_FUTURE} for number in (1, 2, 3)],
+        "dm_timestamps": [{"id": 1, "order_date": NOON.date()}],
+    }
+    usual = [(order_id, 100, 10, 0) for order_id in (1, 1, 2, 4, 77, None)]
+    assert arrive(0, **dimensions) == []
+    assert arrive(1, *usual, (3, None, 5, None)) == [(1, 1, 200, 130), (2, 2, 200, 130), (3, 1, None, None)]
+    assert arrive(2, (1, 40, None, 0), (3, 8, 1, 0)) == arrive(3) == [(1, 1, 240, 130), (2, 2, 200, 130), (3, 1, 8, 5)]
+
+
 def test_a_late_good_rating_withdraws_an_alert(spark, tmp_path):
     def arrive(part, *rates):
         rows = [fact(10 * part + number, order_ts=NOON, rate=rate) for number, rate in enumerate(rates)]

Shuffle the order totals of stream_settlement_report once

Symptom: stream_settlement_report shuffled 75.2 MB for 18 MB of input (974 thousand sale lines).
Evidence: The totals per order were shuffled by order_id to be summed (17.1 MB) and again to be joined (17.1 MB), because the checkpoint of an adaptive plan forgets its partitioning.
Fix: Write that one checkpoint without adaptive execution, in the stream's own session, so that the join reads the totals where they lie.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 469 -> 516 s, shuffle 0.78 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 1282 -> 1131 s, shuffle 4.71 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 447 -> 456 s, shuffle 0.69 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 134 -> 117 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 # These settings affect speed and disk use only; results are the same in any session.
 RECOMMENDED_SETTINGS = {
@@ -76,6 +77,21 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return checkpointed_with(rows)[0]
 
 
+def checkpointed_by_key(groups: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, for an aggregate that is then joined on its keys without being shuffled again.
+
+    The checkpoint of an adaptive plan forgets how it is partitioned, so adaptive execution is off in the session of
+    ``groups`` during the write. A stream's batches have a session of their own.
+    """
+    settings = groups.sparkSession.conf
+    before = settings.get(_ADAPTIVE)
+    settings.set(_ADAPTIVE, "false")
+    try:
+        return checkpointed(groups)
+    finally:
+        settings.set(_ADAPTIVE, before)
+
+
 def checkpointed_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
     """Like ``checkpointed``, with some aggregate numbers or texts. They and the size are taken during the write."""
     context = rows.sparkSession.sparkContext

@@ -19,7 +19,7 @@ from waybill.operators.merge import matching
 from waybill.plans.detail.writes import upsert_facts
 from waybill.plans.marts import settlement
 from waybill.plans.marts.running_ledger import refresh_running_ledger
-from waybill.session import checkpointed
+from waybill.session import checkpointed, checkpointed_by_key
 from waybill.sources.warehouse import Transaction, Warehouse
 from waybill.streaming.batches import DEFAULT_INTERVAL, fold_into, start_stream
 from waybill.streaming.deliveries import LATEST_DELIVERIES, upsert_latest
@@ -66,7 +66,7 @@ def follow_settlements(
     restaurants = stored.read(RESTAURANTS)
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
-        sold = checkpointed(settlement.order_totals(batch))
+        sold = checkpointed_by_key(settlement.order_totals(batch))
         amounts = _count_each_order_once(tx, checkpointed(join_batch(orders, sold, ["order_id"], "inner")))
         totals = fold_into(tx, _EXACT_TOTALS, amounts, RESTAURANT_DAY, settlement.daily_totals)
         tx.upsert(SETTLEMENTS, settlement.report_rows(totals, restaurants, as_of), RESTAURANT_DAY, replacing=totals)
