@@ -89,6 +89,17 @@ def test_a_batch_joins_the_same_through_a_roomy_a_crowded_or_no_filter(
     assert_same(join_batch(table, batch, ["id"], how), table.join(batch, "id", how).toArrow())
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize(("batch_rows", "is_filtered"), [(20, True), (200, False)])
+def test_only_a_table_larger_than_the_batch_is_filtered(spark, no_broadcasts, capsys, how, batch_rows, is_filtered):
+    table = checkpointed(spark.range(100).selectExpr("nullif(id % 90, 3) AS id"))
+    batch = spark.range(batch_rows).selectExpr("nullif(id % 150 * 2, 8) AS id", "true AS found")
+    joined = join_batch(table, batch, ["id"], how)
+    joined.explain()
+    assert ("bit_or" in capsys.readouterr().out) == is_filtered
+    assert_same(joined, table.join(batch, "id", how).toArrow())
+
+
 def test_the_filter_holds_back_nearly_all_rows_outside_the_batch(spark, skewed):
     candidates, _ = joins._sift(skewed, spark.range(1000), ["id"])
     assert 1000 <= candidates.count() < 1000 + ROWS / 100

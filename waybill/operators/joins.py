Build no Bloom filter for a table that is smaller than its batch

Symptom: On a large batch of sale lines, stream_settlement_report still shuffled 58.9 MB for 18 MB of input and broadcast 5.2 MB.
Evidence: Building the Bloom filter of the batch's orders shuffled 5.9 MB, and it kept only 4,097 of 444,841 closed orders out of a 4.8 MB shuffle.
Fix: join_batch joins directly when the table is already known to take no more bytes than the batch; smaller batches keep their broadcast or filter.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 469 -> 516 s, shuffle 0.78 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 1282 -> 1131 s, shuffle 4.71 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 447 -> 456 s, shuffle 0.69 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 134 -> 117 MB.

@@ -68,10 +68,13 @@ def join_batch(table: DataFrame, batch: DataFrame, keys: Sequence[str], how: str
     """Join a large table without hot keys to a batch that concerns only a part of it.
 
     A small batch is broadcast. Otherwise a Bloom filter of its keys is, and only the rows that pass are shuffled.
+    Building the filter shuffles the batch's keys, so a table that is known to be no larger than the batch gets none.
     """
     keys = _checked_keys(table, batch, keys)
     if fits_broadcast(batch):
         return table.join(F.broadcast(batch), keys, how)
+    if (size := known_size(table)) and size.bytes <= size_of(batch).bytes:
+        return table.join(batch.hint("merge"), keys, how)
     candidates, unmatched = _sift(table, batch, keys)
     joined = candidates.join(batch.hint("merge"), keys, how)
     return joined if how in ("inner", "left_semi") else joined.unionByName(unmatched, allowMissingColumns=True)
