@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from waybill.catalog import QUERIES
 from waybill.plans.detail.cursors import backlog
@@ -59,6 +60,19 @@ def test_streamed_order_totals_are_joined_where_they_lie(spark, awkward_folder,
     assert "total_sum" in totals and "Exchange" not in totals
 
 
+def test_streamed_daily_totals_are_stored_without_a_shuffle(spark, awkward_folder, monkeypatch, plan_of):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        if "/settlement_totals/" in path:
+            plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    QUERIES["stream_settlement_report"](spark, awkward_folder)
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
 def test_a_payload_is_parsed_once_and_only_above_the_cursor(spark, small_folder, plan_of):
     versions = valid_deliveries(backlog(read_table(spark, small_folder, RAW_DELIVERIES), cursor=42))
     plan = plan_of(versions.where("rate > 3 AND order_sum > 0"), "formatted")

Store a stream's first daily totals without a shuffle

Symptom: stream_settlement_report still shuffled 53.0 MB for 18 MB of input.
Evidence: Its first batch shuffled the finished daily totals by month (7.1 MB) only to write fewer files, although later batches rewrite those months without doing so.
Fix: fold_into writes the first batch of such a table from where its rows lie, as it does every later one; tables that are appended to still gather their months.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 469 -> 516 s, shuffle 0.78 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 1282 -> 1131 s, shuffle 4.71 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 447 -> 456 s, shuffle 0.69 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 134 -> 117 MB.

@@ -64,13 +64,16 @@ def fold_into(
     the key is the table's first column, only the rows of the batch's keys are written.
     """
     arrived = checkpointed(reduce_rows(rows))
+    is_rewritten = list(keys) != table.columns[:1]
     if not tx.folders(table):
-        tx.append(table, arrived)
+        # Appending shuffles the rows into few files per month, which is wasted on months that later batches rewrite.
+        store = tx.replace if is_rewritten else tx.append
+        store(table, arrived)
         return arrived
     months = arrived if table.dated_by in keys else None
     stored = checkpointed(matching(tx.read(table, months), arrived, keys))
     merged = checkpointed(reduce_rows(arrived.unionByName(stored)))
-    if list(keys) != table.columns[:1]:
+    if is_rewritten:
         tx.upsert(table, merged, keys, replacing=stored)
         return merged
     tx.append(table, without(merged, stored, keys))
