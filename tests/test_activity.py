@@ -2,6 +2,8 @@
 
 from datetime import timedelta
 
+import pytest
+
 from tests.support import NOON, fact, tuples, write_tables
 from waybill.plans.activity import queries
 
@@ -46,6 +48,36 @@ def test_a_pause_of_exactly_60_minutes_continues_the_shift(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("longest_break", [0 * MINUTE, 7 * MINUTE, 60 * MINUTE])
+def test_the_longest_pause_is_exact_at_every_minute_of_the_clock(spark, tmp_path, longest_break):
+    pauses = {"kept": longest_break, "split": longest_break + TICK}
+    facts = [
+        fact(minute, f"{name} {minute}", NOON + minute * MINUTE + delay)
+        for minute in range(120)
+        for name, pause in pauses.items()
+        for delay in (0 * MINUTE, 30 * MINUTE + pause)
+    ]
+    shifts = queries.courier_shifts(spark, write_tables(tmp_path, fct_deliveries=facts), longest_break=longest_break)
+    assert [count for _, count in tuples(shifts, "courier_id", "deliveries")] == [2] * 120 + [1] * 240
+
+
+def test_shifts_keep_repeated_rows_and_rows_with_nulls(spark, tmp_path):
+    late, end = NOON + 45 * MINUTE, NOON + 75 * MINUTE
+    facts = [
+        *[fact(1, order_ts=late, tip_sum=5)] * 2,
+        fact(2, order_ts=late, delivery_ts=None, order_sum=None),
+        {**fact(3, "c2", late), "order_ts": None},
+        {"id": 4, "courier_id": "c2"},
+        fact(5, None, late, tip_sum=None),
+    ]
+    assert tuples(queries.courier_shifts(spark, write_tables(tmp_path, fct_deliveries=facts))) == [
+        (None, late, end, 1, 1000, None),
+        ("c1", late, end, 3, 2000, 10),
+        ("c2", None, end, 2, 1000, 0),
+    ]
+    assert queries.courier_shifts(spark, write_tables(tmp_path / "empty")).isEmpty()
+
+
 def test_deliveries_that_touch_do_not_overlap(spark, tmp_path):
     starts = [NOON, NOON + 30 * MINUTE, NOON + 60 * MINUTE - TICK, NOON + 70 * MINUTE]
     facts = [*(fact(n, order_ts=start) for n, start in enumerate(starts)), fact(9, delivery_ts=NOON)]

@@ -1,10 +1,12 @@
 """The properties of query plans on which running at scale depends."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tests.support import NOON, fact, write_tables
 from waybill.catalog import QUERIES
 from waybill.plans.detail.cursors import backlog
 from waybill.plans.marts.ledger import monthly_ledger
@@ -97,6 +99,14 @@ def test_shifts_read_the_facts_once_and_run_windows_only_over_sums(spark, awkwar
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan)
 
 
+def test_shifts_add_up_deliveries_of_neighbouring_hours_before_the_shuffle(spark, tmp_path, plan_of):
+    facts = [fact(hour, order_ts=NOON + timedelta(hours=hour, minutes=45)) for hour in range(40)]
+    shifts = QUERIES["courier_shifts"](spark, write_tables(tmp_path, fct_deliveries=facts))
+    assert [shift.deliveries for shift in shifts.collect()] == [40]
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=(\d+)", plan_of(shifts, "formatted"))
+    assert max(map(int, shuffled)) <= 21
+
+
 def test_the_rolling_rating_shuffles_its_events_once(spark, awkward_folder, plan_of):
     ratings = QUERIES["courier_rolling_rating"](spark, awkward_folder)
     ratings.collect()

@@ -112,15 +112,14 @@ def _totals_around_slices(events: DataFrame, steps: Mapping[str, Column]) -> Dat
 def shifts(facts: DataFrame, longest_break: timedelta) -> DataFrame:
     """Each courier's runs of deliveries between pauses longer than ``longest_break``, with span and amounts.
 
-    Orders within one stretch of that length always share a shift, so they are added up first. The windows then see
-    at most one row per stretch, however many deliveries a courier has.
+    Deliveries that are under way in one stretch of that length always share a shift, so they are added up first. The
+    windows then see at most one row per stretch, however many deliveries a courier has.
     """
     start, end = F.col("shift_start"), F.col("shift_end")
-    stretch_micros = max(longest_break // timedelta(microseconds=1), 1)
-    micros = micros_between(F.col("order_ts"), instant(END_OF_TIME))
-    stretches = facts.groupBy("courier_id", micros - F.pmod(micros, F.lit(stretch_micros))).agg(
-        F.min("order_ts").alias("shift_start"),
-        F.max(F.greatest("order_ts", "delivery_ts")).alias("shift_end"),
+    ordered, ended = F.col("order_ts"), F.greatest("order_ts", "delivery_ts")
+    stretches = facts.groupBy("courier_id", _stretch(ordered, ended, longest_break)).agg(
+        F.min(ordered).alias("shift_start"),
+        F.max(ended).alias("shift_end"),
         F.count("*").alias("deliveries"),
         F.sum("order_sum").alias("orders_total_sum"),
         F.sum("tip_sum").alias("tips_sum"),
@@ -139,6 +138,20 @@ def shifts(facts: DataFrame, longest_break: timedelta) -> DataFrame:
     )
 
 
+def _stretch(ordered: Column, ended: Column, length: timedelta) -> Column:
+    """A stretch of ``length`` in which a delivery is under way, counted back from the end of time.
+
+    A delivery that runs on from its first stretch into the next takes whichever of the two is even. So neighbours
+    tend to meet in one, and there are fewer sums to shuffle.
+    """
+    tick = timedelta(microseconds=1)
+    step = max(length // tick, 1)
+    micros = micros_between(ordered, instant(END_OF_TIME))
+    left_in_stretch = F.pmod(micros, F.lit(step))
+    runs_on = ended - ordered > left_in_stretch * F.lit(tick)
+    return micros - F.when(runs_on, F.pmod(micros, F.lit(2 * step))).otherwise(left_in_stretch)
+
+
 def peak_loads(facts: DataFrame) -> DataFrame:
     """The greatest number of deliveries that each courier had open at once, and when that was first reached."""
     opens = F.struct(F.col("order_ts").alias("moment"), F.lit(1).alias("step"))
